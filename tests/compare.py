@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -27,9 +28,19 @@ def _norm(v):
     return v
 
 
+def _as_date(v):
+    """A midnight timestamp as a date, so DATE columns compare across engines."""
+    if isinstance(v, dt.datetime) and v.time() == dt.time(0):
+        return v.date()
+    return v
+
+
 def _close(a, b, rel: float, abs_: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, dt.date) != isinstance(b, dt.date) or (
+            type(a) is dt.date) != (type(b) is dt.date):
+        return _as_date(a) == _as_date(b)
     if isinstance(a, float) or isinstance(b, float):
         try:
             fa, fb = float(a), float(b)
