@@ -50,37 +50,56 @@ def _series_starts(pdf: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
     return start
 
 
-def _ewm(values: np.ndarray, group: np.ndarray, span: int, state):
-    """Exponential mean per group; ``state`` continues group 0 from an earlier batch.
-
-    ``state`` is ``(y, gap)``: the last mean and the bars seen since the last
-    observation.  It is replayed as one observation ``y`` followed by ``gap``
-    missing bars, which puts pandas' recursion in exactly the state it had.
-    Returns the means and the state at the end of the last group.
+def _ewm(values: np.ndarray, group: np.ndarray, span: int, states: dict):
+    """Exponential mean per group (groups are contiguous, numbered from 0).
+
+    ``states`` maps a group number to ``(y, gap)``: the mean it continues
+    from and the bars seen since that mean's last observation.  It is
+    replayed as one observation ``y`` followed by ``gap`` missing bars, which
+    puts pandas' recursion in exactly the state it had.  Returns the means
+    and the ``(y, gap)`` state at the end of the last group (None before any
+    observation).
     """
     n = len(values)
-    if state is not None:
-        y, gap = state
-        prefix = np.concatenate([[y], np.full(gap, np.nan)])
-        vals = np.concatenate([prefix, values])
-        grp = np.concatenate([np.zeros(len(prefix), dtype=group.dtype), group])
-    else:
-        vals, grp = values, group
-    out = (
-        pd.Series(vals).groupby(grp, sort=False).ewm(span=span, adjust=False).mean().to_numpy()
-    )
-    out = out[len(vals) - n:]
-    # State of the last group: its last mean and the bars since its last observation.
-    last_grp = grp[-1]
-    in_last = np.flatnonzero(grp == last_grp)
-    observed = in_last[~np.isnan(vals[in_last])]
-    if len(observed) == 0:
-        end_state = None
+    if states:
+        starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+        ends = np.r_[starts[1:], n]
+        parts_v, parts_g, keep = [], [], []
+        for g, (a, b) in enumerate(zip(starts, ends)):
+            st = states.get(int(group[a]))
+            if st is not None:
+                y, gap = st
+                parts_v.append(np.concatenate([[y], np.full(int(gap), np.nan)]))
+                parts_g.append(np.full(int(gap) + 1, group[a]))
+                keep.append(np.zeros(int(gap) + 1, dtype=bool))
+            parts_v.append(values[a:b])
+            parts_g.append(group[a:b])
+            keep.append(np.ones(b - a, dtype=bool))
+        vals, grp, mask = np.concatenate(parts_v), np.concatenate(parts_g), np.concatenate(keep)
     else:
-        end_state = (float(out[-1]) if n else float(vals[-1]), int(in_last[-1] - observed[-1]))
+        vals, grp, mask = values, group, None
+    full = pd.Series(vals).groupby(grp, sort=False).ewm(span=span, adjust=False).mean().to_numpy()
+    out = full if mask is None else full[mask]
+    last = np.flatnonzero(grp == grp[-1])
+    observed = last[~np.isnan(vals[last])]
+    end_state = None if len(observed) == 0 else (float(full[-1]), int(last[-1] - observed[-1]))
     return out, end_state
 
 
+def _seed_states(pdf: pd.DataFrame, starts: np.ndarray, group: np.ndarray, name: str) -> dict:
+    """Per-group starting states from the ``_seed_{name}`` / ``_seedgap_{name}`` columns."""
+    ycol, gcol = f"_seed_{name}", f"_seedgap_{name}"
+    if ycol not in pdf.columns:
+        return {}
+    out = {}
+    for i in np.flatnonzero(starts):
+        y = pdf[ycol].iloc[i]
+        if y is not None and not pd.isna(y):
+            gap = pdf[gcol].iloc[i]
+            out[int(group[i])] = (float(y), 0 if pd.isna(gap) else int(gap))
+    return out
+
+
 def _scan_factory(keys: Sequence[str], source: str, spans: dict[str, int], macd):
     keys = list(keys)
 
@@ -94,19 +113,26 @@ def _scan_factory(keys: Sequence[str], source: str, spans: dict[str, int], macd)
             group = np.cumsum(starts) - 1
             first_key = tuple(pdf[k].iloc[0] for k in keys)
             continues = carry_key is not None and first_key == carry_key
+
+            def initial(name: str) -> dict:
+                states = _seed_states(pdf, starts, group, name)
+                if continues:
+                    states.pop(0, None)
+                    if carry.get(name) is not None:
+                        states[0] = carry[name]
+                return states
+
             x = pdf[source].to_numpy(dtype="float64", na_value=np.nan)
             new_carry: dict[str, tuple] = {}
             outputs: dict[str, np.ndarray] = {}
             for name, span in spans.items():
-                outputs[name], new_carry[name] = _ewm(x, group, span, carry.get(name) if continues else None)
+                outputs[name], new_carry[name] = _ewm(x, group, span, initial(name))
             if macd is not None:
                 (fast, slow, sig), (line_name, sig_name, hist_name) = macd
-                f_out, new_carry["_fast"] = _ewm(x, group, fast, carry.get("_fast") if continues else None)
-                s_out, new_carry["_slow"] = _ewm(x, group, slow, carry.get("_slow") if continues else None)
+                f_out, new_carry["_fast"] = _ewm(x, group, fast, initial("_fast"))
+                s_out, new_carry["_slow"] = _ewm(x, group, slow, initial("_slow"))
                 line = f_out - s_out
-                sig_out, new_carry["_signal"] = _ewm(
-                    line, group, sig, carry.get("_signal") if continues else None
-                )
+                sig_out, new_carry["_signal"] = _ewm(line, group, sig, initial("_signal"))
                 outputs[line_name] = line
                 outputs[sig_name] = sig_out
                 outputs[hist_name] = line - sig_out
@@ -120,16 +146,22 @@ def _scan_factory(keys: Sequence[str], source: str, spans: dict[str, int], macd)
 def with_emas(df: DataFrame, spans: Sequence[int] | dict[str, int] = STANDARD_SPANS,
               macd: tuple[int, int, int] | None = STANDARD_MACD, source: str = "close",
               keys: Sequence[str] = SERIES_KEYS, ts: str = "ts",
-              macd_names: tuple[str, str, str] = ("macd", "macd_signal", "macd_hist")) -> DataFrame:
+              macd_names: tuple[str, str, str] = ("macd", "macd_signal", "macd_hist"),
+              seeds: DataFrame | None = None) -> DataFrame:
     """Add ``ema{span}`` columns (or the names given) and, unless ``macd`` is None,
     the MACD line, its signal line and histogram.
 
     The input is put in series-and-time order with a window over the series
     (free when the input already comes from such a window) and a sort within
     partitions (removed by the planner when the order is already there).
+
+    ``seeds`` (one row per series, from :func:`ema_states`) continues each
+    series from a saved state instead of starting it afresh.
     """
     span_map = spans if isinstance(spans, dict) else {f"ema{s}": int(s) for s in spans}
     new_cols = list(span_map) + (list(macd_names) if macd is not None else [])
+    if seeds is not None:
+        df = df.join(seeds, list(keys), "left")
     staged = (
         df.withColumn("_bar_no", F.row_number().over(Window.partitionBy(*keys).orderBy(ts)))
         .sortWithinPartitions(*keys, ts)
@@ -138,4 +170,39 @@ def with_emas(df: DataFrame, spans: Sequence[int] | dict[str, int] = STANDARD_SP
         list(staged.schema.fields) + [T.StructField(c, T.DoubleType(), True) for c in new_cols]
     )
     fn = _scan_factory(keys, source, span_map, (macd, macd_names) if macd is not None else None)
-    return staged.mapInPandas(fn, schema).drop("_bar_no")
+    out = staged.mapInPandas(fn, schema).drop("_bar_no")
+    if seeds is not None:
+        out = out.drop(*[c for c in seeds.columns if c not in keys])
+    return out
+
+
+def ema_states(emas: DataFrame, spans: dict[str, int], macd: tuple[int, int, int] | None = STANDARD_MACD,
+               source: str = "close", keys: Sequence[str] = SERIES_KEYS, ts: str = "ts",
+               fast_slow: tuple[str, str] = ("_fast", "_slow"),
+               macd_names: tuple[str, str, str] = ("macd", "macd_signal", "macd_hist")) -> DataFrame:
+    """Per series, the state every recurrence ends in: ``_seed_{name}`` (last mean) and
+    ``_seedgap_{name}`` (bars since its input was last observed).
+
+    ``emas`` must carry the span columns named in ``spans`` and, with MACD,
+    the fast and slow means under ``fast_slow`` as well as the MACD columns.
+    One aggregation keyed by series.
+    """
+    w = Window.partitionBy(*keys).orderBy(ts)
+    base = emas.withColumn("_no", F.row_number().over(w)).withColumn(
+        "_obs_no", F.when(F.col(source).isNotNull(), F.col("_no")))
+    named = dict(spans)
+    if macd is not None:
+        named[fast_slow[0]] = macd[0]
+        named[fast_slow[1]] = macd[1]
+    last = [F.max_by(F.col(n), F.col(ts)).alias(f"_seed_{n}") for n in named]
+    aggs = last + [F.max("_no").alias("_n"), F.max("_obs_no").alias("_last_obs")]
+    if macd is not None:
+        aggs.append(F.max_by(F.col(macd_names[1]), F.col(ts)).alias("_seed__signal"))
+    out = base.groupBy(*keys).agg(*aggs)
+    gap = (F.col("_n") - F.col("_last_obs")).cast("long")
+    cols = [*keys]
+    for n in named:
+        cols += [f"_seed_{n}", gap.alias(f"_seedgap_{n}")]
+    if macd is not None:
+        cols += ["_seed__signal", F.lit(0).cast("long").alias("_seedgap__signal")]
+    return out.select(*cols)

@@ -321,3 +321,7 @@ SELECT {KEYS}, CAST(fast AS INTEGER) AS fast, CAST(slow AS INTEGER) AS slow,
        count(*) FILTER (WHERE signal = 'BUY') AS n_buy, count(*) FILTER (WHERE signal = 'SELL') AS n_sell,
        count(*) FILTER (WHERE signal = 'HOLD') AS n_hold
 FROM labelled GROUP BY ALL"""
+
+INCREMENTAL_INDICATOR_REFRESH = _FULL + f"""
+SELECT {KEYS}, ts, ema10, ema20, ema50, rsi14, mom10, macd, macd_signal, atr14, signal FROM signals
+WHERE ts > TIMESTAMP '2025-03-01 00:00:00'"""
