@@ -170,24 +170,26 @@ def run_signal_report(spark: SparkSession, base: str, out_dir: str | None = None
     """
     out_dir = out_dir or job_dir(spark, "run_signals", base)
     runs = read_table(spark, base, "fetch_runs")
-    bars = dedup_page_bars(spark, base)
-    signals = S.signal_table(bars, keys=["run_id"])
-    sig_path = posixpath.join(out_dir, "signal_files")
-    sinks.write_series_csv(
-        signals.withColumn("datetime", F.date_format("ts", sinks.TIME_TEXT_FORMAT)),
-        sig_path, ["run_id"], "ts",
-        ["open", "high", "low", "close", "volume", "amount", "datetime", *S.INDICATOR_COLUMNS,
-         "trailing_stop", "signal"])
-    sinks.write_series_csv(
-        bars.withColumn("datetime", F.date_format("ts", sinks.TIME_TEXT_FORMAT)),
-        posixpath.join(out_dir, "bar_files"), ["run_id"], "ts",
-        ["open", "high", "low", "close", "volume", "amount", "datetime"])
-    report = S.signal_report(signals, keys=["run_id"])
-    out = runs.select("run_id", *K).join(report, "run_id", "left").select(
-        "run_id", *K,
-        F.coalesce(F.col("n_bars"), F.lit(0).cast("long")).alias("n_bars"),
-        "ts", F.coalesce(F.col("signal"), F.lit(S.NO_DATA)).alias("signal"),
-        "close", "atr14", "trailing_stop", "qty")
-    table = posixpath.join(out_dir, "report")
-    sinks.write_table(out, table)
-    return spark.read.parquet(table)
+    bars = dedup_page_bars(spark, base).persist()
+    signals = S.signal_table(bars, keys=["run_id"]).persist()
+    try:
+        sinks.write_series_csv(
+            signals.withColumn("datetime", F.date_format("ts", sinks.TIME_TEXT_FORMAT)),
+            posixpath.join(out_dir, "signal_files"), ["run_id"], "ts",
+            ["open", "high", "low", "close", "volume", "amount", "datetime", *S.INDICATOR_COLUMNS,
+             "trailing_stop", "signal"])
+        sinks.write_series_csv(
+            bars.withColumn("datetime", F.date_format("ts", sinks.TIME_TEXT_FORMAT)),
+            posixpath.join(out_dir, "bar_files"), ["run_id"], "ts",
+            ["open", "high", "low", "close", "volume", "amount", "datetime"])
+        report = S.signal_report(signals, keys=["run_id"])
+        out = runs.select("run_id", *K).join(report, "run_id", "left").select(
+            "run_id", *K,
+            F.coalesce(F.col("n_bars"), F.lit(0).cast("long")).alias("n_bars"),
+            "ts", F.coalesce(F.col("signal"), F.lit(S.NO_DATA)).alias("signal"),
+            "close", "atr14", "trailing_stop", "qty")
+        sinks.write_table(out, posixpath.join(out_dir, "report"))
+    finally:
+        signals.unpersist()
+        bars.unpersist()
+    return spark.read.parquet(posixpath.join(out_dir, "report"))
