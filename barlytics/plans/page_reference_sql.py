@@ -162,3 +162,78 @@ SELECT p.page_id, p.run_id, p.page_no,
        ELSE p.keyb = ({_cursor('q.j.output2', 'q.interval_min')}) AND p.next_value = q.next END AS chain_ok
 FROM pages p LEFT JOIN fetch_runs r USING (run_id)
 LEFT JOIN pages q ON q.run_id = p.run_id AND q.page_no = p.page_no - 1"""
+
+
+_INGESTED = """
+SELECT exchange, symbol, interval_min, ts, open, high, low, close, volume, amount, run_id FROM (
+  SELECT b.*, row_number() OVER (PARTITION BY b.exchange, b.symbol, b.interval_min, b.ts
+                                 ORDER BY r.started_at DESC, b.run_id DESC, b.page_no, b.pos) AS rn
+  FROM record_bars b JOIN fetch_runs r USING (run_id)
+  WHERE b.ts IS NOT NULL)
+WHERE rn = 1"""
+
+
+_FINITE = ", ".join(f"CASE WHEN isfinite({c}) THEN {c} END AS {c}"
+                    for c in ("open", "high", "low", "close", "volume", "amount"))
+
+BAR_STORE_UPSERT = _with(PAGES, BARS, f"""
+incoming AS ({_INGESTED}),
+stored AS (
+  SELECT exchange, symbol, interval_min, ts, {_FINITE}, source
+  FROM (SELECT *, row_number() OVER (PARTITION BY exchange, symbol, interval_min, ts
+                                     ORDER BY loaded_at DESC, row_id DESC) AS rn_ FROM bar_history)
+  WHERE rn_ = 1
+)""") + """
+SELECT exchange, symbol, interval_min, ts, open, high, low, close, volume, amount, 'pages' AS source FROM incoming
+UNION ALL
+SELECT s.* FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE i.exchange = s.exchange AND i.symbol = s.symbol
+                  AND i.interval_min = s.interval_min AND i.ts = s.ts)"""
+
+UNION_BAR_SOURCES_TEMPLATE = """
+SELECT 'pages' AS origin, exchange, symbol, interval_min, ts, open, high, low, close, volume, amount,
+       CAST(NULL AS BIGINT) AS ticks, run_id FROM incoming
+UNION ALL
+SELECT 'ticks', exchange, symbol, interval_min, ts, open, high, low, close, volume, amount, ticks,
+       CAST(NULL AS BIGINT) FROM tick_bars
+UNION ALL
+SELECT 'store', exchange, symbol, interval_min, ts, {finite}, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT)
+FROM bar_history"""
+
+UNCOVERED_INSTRUMENTS = """
+SELECT instrument_id, exchange, symbol FROM instruments i
+WHERE NOT EXISTS (SELECT 1 FROM bar_history b WHERE b.exchange = i.exchange AND b.symbol = i.symbol)
+  AND NOT EXISTS (SELECT 1 FROM ticks t WHERE t.exchange = i.exchange AND t.symbol = i.symbol)
+  AND NOT EXISTS (SELECT 1 FROM quote_pages q WHERE q.exchange = i.exchange AND q.symbol = i.symbol)"""
+
+WATCHLIST_VALIDATION = """
+SELECT w.watch_id, upper(trim(w.exchange)) AS norm_exchange, upper(trim(w.symbol)) AS norm_symbol, w.interval_min,
+       EXISTS (SELECT 1 FROM instruments i WHERE i.exchange = upper(trim(w.exchange))
+                                          AND i.symbol = upper(trim(w.symbol))) AS listed,
+       EXISTS (SELECT 1 FROM watchlist v WHERE v.watch_id < w.watch_id AND v.interval_min = w.interval_min
+               AND upper(trim(v.exchange)) = upper(trim(w.exchange))
+               AND upper(trim(v.symbol)) = upper(trim(w.symbol))) AS duplicate,
+       greatest(w.pages, 1) AS pages_effective
+FROM watchlist w"""
+
+
+def _run_signal_report() -> str:
+    """Each run's own deduplicated bars through the indicator plan, keyed by run (carried in ``exchange``)."""
+    from barlytics.plans.reference_sql import EMAS, INDICATORS, WINDOWED, _qty
+
+    run_bars = """
+bars AS (
+  SELECT CAST(run_id AS VARCHAR) AS exchange, '' AS symbol, 0 AS interval_min, ts,
+         open, high, low, close, volume, amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY run_id, ts ORDER BY page_no, pos) AS rn FROM record_bars
+        WHERE ts IS NOT NULL)
+  WHERE rn = 1
+)"""
+    return _with(PAGES, BARS, run_bars, WINDOWED, EMAS, INDICATORS) + f"""
+SELECT r.run_id, r.exchange, r.symbol, r.interval_min, coalesce(l.n_bars, 0) AS n_bars, l.ts,
+       coalesce(l.signal, 'NO_DATA') AS signal, l.close, l.atr14, l.trailing_stop,
+       CASE WHEN l.signal = 'BUY' THEN {_qty("l.close", "l.atr14")} END AS qty
+FROM fetch_runs r LEFT JOIN latest l ON l.exchange = CAST(r.run_id AS VARCHAR)"""
+
+
+RUN_SIGNAL_REPORT = _run_signal_report()

@@ -63,8 +63,11 @@ def _ema_step(y: str, w: str, x: str, span: int) -> str:
     return value + ",\n      " + weight
 
 
-def _emas_cte(spans: dict[str, int]) -> str:
+def _emas_cte(spans: dict[str, int], keys: tuple[str, ...] = ("exchange", "symbol", "interval_min")) -> str:
     """Recursive CTE ``emas`` over ``windowed``: the named EMAs of close and MACD (12, 26, 9)."""
+    key_list = ", ".join(keys)
+    key_sel = ", ".join(f"n.{k}" for k in keys)
+    key_join = " AND ".join(f"n.{k} = e.{k}" for k in keys)
     allspans = dict(spans)
     allspans.update({"f12_": 12, "s26_": 26})
     seed_cols = ",\n      ".join(f"close AS {n}, 1.0::DOUBLE AS w_{n}" for n in allspans)
@@ -74,20 +77,19 @@ def _emas_cte(spans: dict[str, int]) -> str:
     return f"""
 emas AS (
   WITH RECURSIVE r AS (
-    SELECT exchange, symbol, interval_min, bar_no,
+    SELECT {key_list}, bar_no,
       {seed_cols},
       CASE WHEN close IS NULL THEN NULL ELSE 0.0::DOUBLE END AS sig_, 1.0::DOUBLE AS w_sig_
     FROM windowed WHERE bar_no = 1
     UNION ALL
-    SELECT exchange, symbol, interval_min, bar_no,
+    SELECT {key_list}, bar_no,
       {", ".join(f"{n}, w_{n}" for n in allspans)},
       {sig_step.replace("n_f12", "f12_").replace("n_s26", "s26_")}
     FROM (
-      SELECT n.exchange, n.symbol, n.interval_min, n.bar_no, e.sig_, e.w_sig_,
+      SELECT {key_sel}, n.bar_no, e.sig_, e.w_sig_,
       {step_cols}
       FROM r e JOIN windowed n
-        ON n.exchange = e.exchange AND n.symbol = e.symbol AND n.interval_min = e.interval_min
-       AND n.bar_no = e.bar_no + 1
+        ON {key_join} AND n.bar_no = e.bar_no + 1
     ) e
   )
   SELECT * FROM r
@@ -325,3 +327,12 @@ FROM labelled GROUP BY ALL"""
 INCREMENTAL_INDICATOR_REFRESH = _FULL + f"""
 SELECT {KEYS}, ts, ema10, ema20, ema50, rsi14, mom10, macd, macd_signal, atr14, signal FROM signals
 WHERE ts > TIMESTAMP '2025-03-01 00:00:00'"""
+
+_SIGNAL_FILE_SELECT = """open, high, low, close, volume AS evol, amount AS eamt,
+       strftime(ts, '%Y-%m-%d %H:%M:%S') AS datetime, ema10 AS EMA10, ema20 AS EMA20, ema50 AS EMA50,
+       rsi14 AS RSI14, mom10 AS MOM10, bb_mid AS BB_MID, bb_upper AS BB_UPPER, bb_lower AS BB_LOWER,
+       macd AS MACD, macd_signal AS MACD_SIGNAL, macd_hist AS MACD_HIST, atr14 AS ATR, atr14 AS ATR14,
+       trailing_stop, signal"""
+
+EXPORT_SIGNAL_FILES = _FULL + f"SELECT {KEYS}, {_SIGNAL_FILE_SELECT} FROM signals"
+

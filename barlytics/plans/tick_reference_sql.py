@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the trade-feed jobs return."""
 
+from barlytics.plans.page_reference_sql import _INGESTED, BARS, PAGES, UNION_BAR_SOURCES_TEMPLATE, _FINITE
 from barlytics.plans.reference_sql import EMAS, INDICATORS, WINDOWED, _qty
 
 # One row per trade: the copy received first (ties broken by the copy's values).
@@ -83,3 +84,6 @@ bars AS (SELECT exchange, symbol, interval_min, ts, open, high, low, close, volu
 SELECT exchange, symbol, n_bars, ts, signal, close, atr14, trailing_stop,
        CASE WHEN signal = 'BUY' THEN {_qty("close", "atr14")} END AS qty
 FROM latest"""
+
+UNION_BAR_SOURCES = _with(PAGES, BARS, f"incoming AS ({_INGESTED})", TRADES, TICK_BARS) + \
+    UNION_BAR_SOURCES_TEMPLATE.format(finite=_FINITE)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from barlytics.plans import page_jobs as P
+from barlytics.plans import reference_sql as R
+from barlytics.plans import store_jobs as S
 from barlytics.plans import page_reference_sql as PR
 from barlytics.plans import tick_jobs as T
 from barlytics.plans import tick_reference_sql as TR
@@ -33,6 +35,13 @@ CASES = {
     "tick_quality_summary": (T.tick_quality_summary, TR.TICK_QUALITY_SUMMARY, ["exchange", "symbol", "day"]),
     "approx_top_symbols": (T.approx_top_symbols, TR.APPROX_TOP_SYMBOLS, ["day", "rank"]),
     "tick_signal_report": (T.tick_signal_report, TR.TICK_SIGNAL_REPORT, ["exchange", "symbol"]),
+    "uncovered_instruments": (T.uncovered_instruments, PR.UNCOVERED_INSTRUMENTS, ["instrument_id"]),
+    "watchlist_validation": (T.watchlist_validation, PR.WATCHLIST_VALIDATION, ["watch_id"]),
+    "union_bar_sources": (T.union_bar_sources, TR.UNION_BAR_SOURCES,
+                          ["origin"] + SERIES + ["ts", "open", "high", "low", "close", "volume", "run_id"]),
+    "bar_store_upsert": (S.bar_store_upsert, PR.BAR_STORE_UPSERT, SERIES + ["ts"]),
+    "export_signal_files": (S.export_signal_files, R.EXPORT_SIGNAL_FILES, SERIES + ["datetime"]),
+    "run_signal_report": (P.run_signal_report, PR.RUN_SIGNAL_REPORT, ["run_id"]),
 }
 
 
