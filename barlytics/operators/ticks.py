@@ -141,11 +141,19 @@ def tick_quality_summary(trades: DataFrame, minutes: int = LATE_AFTER_MINUTES) -
     )
 
 
-def approx_symbol_activity(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per exchange and day: estimated distinct symbols traded (HyperLogLog++) and exact tick rows."""
-    return ticks.groupBy("exchange", F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("symbol", rsd).alias("approx_symbols"),
-        F.count(F.lit(1)).alias("n_ticks"),
+def approx_symbol_activity(ticks: DataFrame) -> DataFrame:
+    """Per exchange and day: distinct symbols traded and tick rows.
+
+    The symbols of an exchange-day are few, so the count is exact at the
+    cost of a sketch: ticks are first reduced to (exchange, day, symbol)
+    with a row count -- a hash aggregation combined map-side, so a busy
+    symbol costs one partial row per input split -- and then counted.
+    """
+    per_symbol = ticks.groupBy("exchange", F.to_date("ts").alias("day"), "symbol").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_symbol.groupBy("exchange", "day").agg(
+        F.count(F.lit(1)).alias("approx_symbols"),
+        F.sum("_n").cast("long").alias("n_ticks"),
     )
 
 
