@@ -93,13 +93,13 @@ def roll_up(bars: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 
 def ticks_to_bars(trades: DataFrame, widths: Sequence[int] = BAR_WIDTHS) -> DataFrame:
-    """OHLCV bars at every width in ``widths`` (each a divisor of 60) from deduplicated trades."""
-    one = minute_bars(trades, 1)
-    coarser = [w for w in widths if w != 1]
-    out = roll_up(one, coarser) if coarser else None
-    if 1 in widths:
-        out = one if out is None else one.unionByName(out)
-    return out
+    """OHLCV bars at every width in ``widths`` (each a divisor of 60) from deduplicated trades.
+
+    One pipeline: trades -> one-minute bars -> one roll-up into every width
+    (the one-minute width included), so the trades are read and aggregated
+    once whatever the number of widths.
+    """
+    return roll_up(minute_bars(trades, 1), widths)
 
 
 def daily_summary(trades: DataFrame) -> DataFrame:
