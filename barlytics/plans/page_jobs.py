@@ -129,7 +129,7 @@ def ingest_quote_pages(spark: SparkSession, base: str, out_dir: str | None = Non
                       posixpath.join(out_dir, "quarantine"))
     bars = G.latest_run_bars(P.record_bars(records), runs)
     table = posixpath.join(out_dir, "bars")
-    sinks.write_partitioned(bars, table, K)
+    sinks.write_partitioned(bars, table, K, order_by=["ts"])
     written = qp.select(*K).distinct()
     return sinks.read_partitioned(spark, table, INGESTED_BAR).join(written, K, "left_semi").select(
         *INGESTED_BAR.fieldNames())

@@ -31,9 +31,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], order_by: Sequence[str] = (),
+                      fmt: str = "parquet") -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only the
-    partitions present in ``df``."""
+    partitions present in ``df``.
+
+    With ``order_by``, rows are first range-partitioned by (partition
+    columns, order columns) and sorted: each partition folder gets a few
+    files holding consecutive ranges (good min / max statistics for later
+    range filters), and a very large partition is split over several tasks
+    instead of one.  Without it, every task would write a file into every
+    partition it holds.
+    """
+    if order_by:
+        keys = [*partition_by, *order_by]
+        df = df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).format(fmt).save(path))
 

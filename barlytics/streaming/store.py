@@ -53,9 +53,17 @@ def _apply_bars(out_dir: str):
         if stored is not None:
             rows = rows.unionByName(stored.join(touched, K, "left_semi").select(*STORED_BAR.fieldNames()))
         merged = latest_revision(rows).select(*STORED_BAR.fieldNames()).checkpoint()
-        sinks.write_partitioned(merged, store_path, K)
-        latest = S.latest_signal(S.signal_table(merged)).checkpoint()
-        sinks.write_partitioned(latest, latest_path, K)
+        sinks.write_partitioned(merged, store_path, K, order_by=["ts"])
+        fresh = S.latest_signal(S.signal_table(merged))
+        # One row per series: partitioned by (exchange, interval), and only the
+        # partitions holding touched series are rewritten.
+        groups = ["exchange", "interval_min"]
+        previous = _stored(spark, latest_path, LATEST)
+        if previous is not None:
+            kept = previous.join(touched.select(*groups).distinct(), groups, "left_semi").join(
+                touched, K, "left_anti")
+            fresh = kept.unionByName(fresh.select(*LATEST.fieldNames()))
+        sinks.write_partitioned(fresh.checkpoint(), latest_path, groups)
 
     return apply
 
@@ -102,7 +110,7 @@ def _apply_pages(out_dir: str, fetch_runs: DataFrame):
         series_pages = _stored(spark, landed_path, LANDED).join(touched, K, "left_semi").drop("batch")
         usable = P.usable_pages(P.decode_pages(series_pages), fetch_runs)
         bars = latest_run_bars(P.record_bars(P.page_records(usable)), fetch_runs).checkpoint()
-        sinks.write_partitioned(bars, bars_path, K)
+        sinks.write_partitioned(bars, bars_path, K, order_by=["ts"])
 
     return apply
 
