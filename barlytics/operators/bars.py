@@ -1,10 +1,10 @@
 """Bar-table operators: the clean store view, positions, changes, gaps,
 resampling, appends and watchlist lookups.
 
-Every per-series window here uses the same specification, partitioned by the
-series keys and ordered by ``ts``, so chained operators share one shuffle and
-one sort: the store reduction below already leaves its output clustered by
-series and sorted by time.
+Per-series work in time order is either one window per series (a single
+shuffle and sort shared by chained operators) or, with ``split``, runs over
+time blocks of each series (see :mod:`barlytics.operators.blocks`) so that no
+series, however long, is one task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from barlytics import SERIES_KEYS
+from barlytics.operators.blocks import block_keys, block_offsets, per_block, with_blocks
 from barlytics.functions.numeric import finite_or_null
 from barlytics.schemas import PRICE_COLUMNS
 
@@ -30,45 +31,73 @@ def trailing(n: int, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts") -> Windo
     return series_window(keys, ts).rowsBetween(-(n - 1), 0)
 
 
-def latest_revision(bar_history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def latest_revision(bar_history: DataFrame, keys: Sequence[str] = SERIES_KEYS, split: bool = False) -> DataFrame:
     """One bar per series and ``ts``: the latest load wins, ties by higher ``row_id``.
 
-    NaN and infinite prices or volumes become NULL.  The reduction is a window
-    over the series ordered by ``(ts, loaded_at desc, row_id desc)`` keeping
-    the first row of each ``ts``; its output is clustered by series and
-    sorted by ``ts``, which is exactly what the per-series indicator windows
-    need, so they add no further shuffle or sort.
+    NaN and infinite prices or volumes become NULL.  With ``split`` the
+    reduction is an aggregate keyed by ``(series, ts)`` keeping the row with
+    the greatest ``(loaded_at, row_id)``: it combines map-side, so replayed
+    copies collapse before the shuffle, and a series spreads over many
+    tasks.  Without it, a window over the series ordered by
+    ``(ts, loaded_at desc, row_id desc)`` keeps the first row of each ``ts``;
+    its output is clustered by series and sorted by ``ts``, which the
+    per-series indicator windows then reuse with no further shuffle.
     """
+    kept = (*PRICE_COLUMNS, "source", "loaded_at", "row_id")
+    if split:
+        winner = F.max_by(F.struct(*kept), F.struct("loaded_at", "row_id")).alias("_w")
+        return bar_history.groupBy(*keys, "ts").agg(winner).select(
+            *keys, "ts",
+            *[finite_or_null(F.col("_w")[c]).alias(c) for c in PRICE_COLUMNS],
+            *[F.col("_w")[c].alias(c) for c in kept[len(PRICE_COLUMNS):]],
+        )
     order = Window.partitionBy(*keys).orderBy(
         F.col("ts"), F.col("loaded_at").desc(), F.col("row_id").desc()
     )
-    prev_ts = F.lag("ts").over(order)
     return (
-        bar_history.withColumn("_prev_ts", prev_ts)
+        bar_history.withColumn("_prev_ts", F.lag("ts").over(order))
         .where(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts")))
         .select(
             *keys, "ts",
             *[finite_or_null(c).alias(c) for c in PRICE_COLUMNS],
-            "source", "loaded_at", "row_id",
+            *kept[len(PRICE_COLUMNS):],
         )
     )
 
 
-def store_bars(bar_history: DataFrame) -> DataFrame:
+def store_bars(bar_history: DataFrame, split: bool = False) -> DataFrame:
     """The clean bar view of a stored bar table (see :func:`latest_revision`)."""
-    return latest_revision(bar_history)
+    return latest_revision(bar_history, split=split)
 
 
-def bar_positions(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts") -> DataFrame:
-    """0-based position of each bar in time order within its series."""
-    return bars.withColumn("pos", (F.row_number().over(series_window(keys, ts)) - 1).cast("long"))
+def bar_positions(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts",
+                  split: bool = False) -> DataFrame:
+    """0-based position of each bar in time order within its series.
+
+    With ``split``, numbered within time blocks, then offset by the bars of
+    the series' earlier blocks (a table of one row per block).
+    """
+    if not split:
+        return bars.withColumn("pos", (F.row_number().over(series_window(keys, ts)) - 1).cast("long"))
+    staged = with_blocks(bars, ts)
+    bk = block_keys(keys)
+    within = F.row_number().over(Window.partitionBy(*bk).orderBy(ts))
+    offsets = block_offsets(staged, keys).select(*bk, "_off")
+    return (
+        staged.withColumn("_rn", within).join(offsets, bk, "left")
+        .withColumn("pos", (F.col("_off") + F.col("_rn") - 1).cast("long"))
+        .drop("_rn", "_off", bk[-1])
+    )
 
 
 def bar_changes(bars: DataFrame, col: str = "close", n: int = 1,
-                keys: Sequence[str] = SERIES_KEYS, ts: str = "ts") -> DataFrame:
+                keys: Sequence[str] = SERIES_KEYS, ts: str = "ts", split: bool = False) -> DataFrame:
     """The value ``n`` bars back and the change since then (``prev_close``, ``close_change``)."""
-    prev = F.lag(col, n).over(series_window(keys, ts))
-    return bars.withColumn(f"prev_{col}", prev).withColumn(f"{col}_change", F.col(col) - F.col(f"prev_{col}"))
+    def change(d: DataFrame, k: Sequence[str]) -> DataFrame:
+        prev = F.lag(col, n).over(series_window(k, ts))
+        return d.withColumn(f"prev_{col}", prev).withColumn(f"{col}_change", F.col(col) - F.col(f"prev_{col}"))
+
+    return per_block(bars, n, change, keys, ts, split)
 
 
 def micros_between(start, end) -> Column:
@@ -78,17 +107,18 @@ def micros_between(start, end) -> Column:
     return F.timestamp_diff("MICROSECOND", s, e)
 
 
-def bar_gaps(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts") -> DataFrame:
+def bar_gaps(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts", split: bool = False) -> DataFrame:
     """Holes inside a trading day: consecutive bars further apart than one interval.
 
     ``missing`` is the number of whole intervals that fit in the hole.  Pairs
     on different calendar dates (overnight, weekends) are not gaps.
     """
-    prev_ts = F.lag(ts).over(series_window(keys, ts))
     step = F.col("interval_min").cast("long") * F.lit(60_000_000)
     d = micros_between("prev_ts", ts)
+    pairs = per_block(bars.select(*keys, ts), 1,
+                      lambda b, k: b.withColumn("prev_ts", F.lag(ts).over(series_window(k, ts))), keys, ts, split)
     return (
-        bars.select(*keys, ts, prev_ts.alias("prev_ts"))
+        pairs
         .where(F.col("prev_ts").isNotNull()
                & (F.to_date("prev_ts") == F.to_date(ts))
                & (d > step))

@@ -1,0 +1,135 @@
+"""Time blocks: per-series work that no single series can overload.
+
+A series may hold a large share of all bars, so per-series windows are not
+partitioned by the series alone.  Each bar gets a block number
+``floor(minutes since epoch / (interval_min * block_bars))``: a block spans
+``block_bars`` bar intervals, so it holds at most about that many bars of
+one series however long the series is.  Work is then partitioned by
+``(series, block)``.
+
+Trailing windows that look back ``lookback`` bars get a *halo*: copies of the
+last ``lookback`` bars before each block, found from per-block counts (a
+small table, one row per block), so every bar sees exactly the rows its
+window would see over the whole series.  Only the halo rows move between
+blocks; the bars themselves are shuffled once, on ``(series, block)``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from barlytics import SERIES_KEYS
+
+BLOCK = "_blk"
+HOME = "_home"
+# Bar intervals per block; frames without an interval column count minutes.
+BLOCK_BARS = 100_000
+# Rows of one series that one task still handles comfortably in a sequential
+# pass; longer series are split into blocks.
+LONG_SERIES_ROWS = 2_000_000
+
+
+def block_number(ts: str | Column, width_minutes: Column) -> Column:
+    """Block of a timestamp for blocks ``width_minutes`` wide."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    minutes = F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t.cast("timestamp_ntz"))
+    return F.floor(minutes / F.greatest(width_minutes, F.lit(1)))
+
+
+def with_blocks(df: DataFrame, ts: str = "ts", interval: str = "interval_min",
+                block_bars: int | None = None) -> DataFrame:
+    """Add the block column; the width follows the series' bar interval when there is one.
+
+    ``block_bars`` defaults to the module's ``BLOCK_BARS`` at call time.
+    """
+    block_bars = BLOCK_BARS if block_bars is None else block_bars
+    if interval in df.columns:
+        width = F.coalesce(F.col(interval).cast("long"), F.lit(1)) * F.lit(block_bars)
+    else:
+        width = F.lit(block_bars)
+    return df.withColumn(BLOCK, F.coalesce(block_number(ts, width), F.lit(0)))
+
+
+def block_keys(keys: Sequence[str]) -> list[str]:
+    return [*keys, BLOCK]
+
+
+def block_offsets(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Per ``(series, block)``: its bar count ``_n`` and ``_off``, the bars in earlier blocks.
+
+    An aggregate with map-side combining (one row per block leaves each
+    task), then a window over the blocks of each series: the block table is
+    ``block_bars`` times smaller than the bars.
+    """
+    counts = df.groupBy(*block_keys(keys)).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
+
+
+def with_halo(df: DataFrame, lookback: int, keys: Sequence[str] = SERIES_KEYS,
+              ts: str = "ts", with_position: bool = False) -> DataFrame:
+    """Bars marked ``_home`` plus, for each block, copies of the ``lookback`` bars before it.
+
+    ``df`` must carry the block column.  A copy has ``_home`` false and the
+    block number of the block that needs it; blocks too short to supply a
+    full halo on their own pass on bars from further back, so every bar sees
+    its whole ``lookback`` however the series is spread over blocks.  With
+    ``with_position`` the result also carries ``_pos``, the bar's 1-based
+    position in its whole series.
+    """
+    bk = block_keys(keys)
+    offsets = block_offsets(df, keys)
+    within = Window.partitionBy(*bk).orderBy(ts)
+    ranked = (
+        df.withColumn("_rn", F.row_number().over(within))
+        .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*bk)))
+    )
+    home = ranked.withColumn(HOME, F.lit(True))
+    if with_position:
+        home = home.join(offsets.select(*bk, "_off"), bk, "left").withColumn(
+            "_pos", F.col("_off") + F.col("_rn")).drop("_off")
+    following = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(1, max(int(lookback), 1))
+    targets = offsets.withColumn(
+        "_next", F.collect_list(F.struct(F.col(BLOCK).alias("b"), F.col("_off").alias("o"))).over(following)
+    ).select(*bk, "_off", "_next")
+    tail = ranked.where(F.col("_cnt") - F.col("_rn") < F.lit(lookback))
+    halo = (
+        tail.join(targets, bk, "inner")
+        .withColumn("_j", F.col("_off") + F.col("_rn") - F.lit(1))
+        .withColumn("_to", F.explode(F.filter("_next", lambda x: x["o"] - F.lit(lookback) <= F.col("_j"))))
+        .withColumn(BLOCK, F.col("_to")["b"])
+    )
+    if with_position:
+        halo = halo.withColumn("_pos", F.col("_j") + F.lit(1))
+    halo = halo.drop("_off", "_next", "_j", "_to").withColumn(HOME, F.lit(False))
+    return home.unionByName(halo).drop("_rn", "_cnt")
+
+
+def home_rows(df: DataFrame) -> DataFrame:
+    """Only the block's own bars, without the block helper columns."""
+    return df.where(F.col(HOME)).drop(HOME, BLOCK)
+
+
+def series_are_long(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, limit: int | None = None) -> bool:
+    """Whether any series has more than ``limit`` rows (default ``LONG_SERIES_ROWS``).
+
+    A count per series combined map-side, reading only the key columns; a
+    single number reaches the driver.  Jobs use it to choose between one
+    sequential pass per series (fewest stages) and the block-split plan.
+    """
+    limit = LONG_SERIES_ROWS if limit is None else limit
+    top = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
+    return top is not None and top["m"] is not None and int(top["m"]) > limit
+
+
+def per_block(df: DataFrame, lookback: int, fn, keys: Sequence[str] = SERIES_KEYS,
+              ts: str = "ts", split: bool = True) -> DataFrame:
+    """Apply ``fn(frame, keys)`` -- trailing windows over at most ``lookback`` earlier bars --
+    block by block, with halos, and keep each block's own bars.  Without
+    ``split`` it is ``fn`` over whole series."""
+    if not split:
+        return fn(df, list(keys))
+    staged = with_halo(with_blocks(df, ts), lookback, keys, ts)
+    return home_rows(fn(staged, block_keys(keys)))

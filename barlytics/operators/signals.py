@@ -18,7 +18,8 @@ from barlytics.functions.rules import (
     position_size, signal_label, trailing_stop,
 )
 from barlytics.operators.bars import normalize_request, series_window
-from barlytics.operators.indicators import with_window_indicators
+from barlytics.operators.blocks import BLOCK
+from barlytics.operators.indicators import blocked_window_indicators, with_window_indicators
 from barlytics.operators.smoothing import STANDARD_MACD, STANDARD_SPANS, with_emas
 from barlytics.schemas import PRICE_COLUMNS
 
@@ -28,19 +29,25 @@ INDICATOR_COLUMNS = (
 )
 
 
-def indicator_table(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def indicator_table(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, split: bool = False) -> DataFrame:
     """The standard indicator set on every bar, each over the whole series.
 
     EMA 10/20/50, RSI14, MOM10, Bollinger (20, 2), MACD (12, 26, 9) and ATR14.
     Input bar columns pass through.  Window indicators come first so the EMA
-    scan reuses their shuffle and sort.
+    scan reuses their shuffle and sort.  With ``split`` series are cut into
+    time blocks: the window indicators run per block with halos and the EMA
+    runs block-parallel on the same ``(series, block)`` partitioning.
     """
     cols = [*keys, "ts", *PRICE_COLUMNS]
-    staged = with_window_indicators(bars.select(*cols), keys)
-    out = with_emas(staged, STANDARD_SPANS, STANDARD_MACD, keys=keys)
+    staged = _window_stage(bars.select(*cols), keys, split)
+    out = with_emas(staged, STANDARD_SPANS, STANDARD_MACD, keys=keys, split=split).drop(BLOCK)
     return out.select(*cols, *INDICATOR_COLUMNS)
 
 
+def _window_stage(bars: DataFrame, keys: Sequence[str], split: bool) -> DataFrame:
+    return blocked_window_indicators(bars, keys) if split else with_window_indicators(bars, keys)
+
+
 def with_signals(indicators: DataFrame, multiplier: float = STOP_MULTIPLIER) -> DataFrame:
     """Add ``trailing_stop`` (close - multiplier * ATR14) and the BUY / SELL / HOLD ``signal``."""
     return indicators.withColumn("trailing_stop", trailing_stop("close", "atr14", multiplier)).withColumn(
@@ -48,9 +55,9 @@ def with_signals(indicators: DataFrame, multiplier: float = STOP_MULTIPLIER) ->
     )
 
 
-def signal_table(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def signal_table(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, split: bool = False) -> DataFrame:
     """Every bar with its indicators, stop and label."""
-    return with_signals(indicator_table(bars, keys))
+    return with_signals(indicator_table(bars, keys, split))
 
 
 def with_position_size(df: DataFrame, capital: float = CAPITAL, risk: float = RISK_PER_TRADE,
@@ -206,17 +213,17 @@ def timeframe_agreement(latest: DataFrame, fast: int = 15, slow: int = 30) -> Da
 
 
 def span_sweep(bars: DataFrame, fast_spans: Sequence[int] = (5, 10, 20),
-               slow_spans: Sequence[int] = (20, 50, 100), keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+               slow_spans: Sequence[int] = (20, 50, 100), keys: Sequence[str] = SERIES_KEYS,
+               split: bool = False) -> DataFrame:
     """Label counts per series when the fast / slow EMA pair of the rule is swapped for each grid pair.
 
     All spans come out of one EMA scan; the grid is unpivoted into rows
-    before a single count per (series, fast, slow), which keeps the series
-    clustering.
+    before a single count per (series, fast, slow), combined map-side.
     """
     spans = sorted(set(fast_spans) | set(slow_spans))
     cols = [*keys, "ts", *PRICE_COLUMNS]
-    staged = with_window_indicators(bars.select(*cols), keys)
-    emas = with_emas(staged, {f"_e{s}": s for s in spans}, STANDARD_MACD, keys=keys)
+    staged = _window_stage(bars.select(*cols), keys, split)
+    emas = with_emas(staged, {f"_e{s}": s for s in spans}, STANDARD_MACD, keys=keys, split=split).drop(BLOCK)
     pairs = [(f, s) for f in fast_spans for s in slow_spans if f < s]
     grid = F.explode(F.array(*[
         F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow"),

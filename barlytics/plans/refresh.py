@@ -15,10 +15,11 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barlytics import SERIES_KEYS
-from barlytics.operators.indicators import with_window_indicators
+from barlytics.operators.blocks import BLOCK
+from barlytics.operators.indicators import blocked_window_indicators, with_window_indicators
 from barlytics.operators.signals import with_signals
 from barlytics.operators.smoothing import STANDARD_MACD, STANDARD_SPANS, ema_states, with_emas
-from barlytics.plans.store_jobs import load_store_bars
+from barlytics.plans.store_jobs import load_store_bars, split_series
 from barlytics.schemas import PRICE_COLUMNS
 from barlytics.session import job_dir
 from barlytics.sources import sinks
@@ -35,35 +36,38 @@ def _cutoff(cutoff: str):
     return F.lit(cutoff).cast("timestamp_ntz")
 
 
-def state_at(bars: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+def state_at(bars: DataFrame, cutoff: str, split: bool = False) -> tuple[DataFrame, DataFrame]:
     """(tail bars, EMA states) of every series as of ``cutoff`` (bars at or before it)."""
     before = bars.where(F.col("ts") <= _cutoff(cutoff)).select(*K, "ts", *PRICE_COLUMNS)
     newest = Window.partitionBy(*K).orderBy(F.col("ts").desc())
     tail = before.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= TAIL_BARS).drop("_r")
     spans = {f"ema{s}": s for s in STANDARD_SPANS}
     emas = with_emas(before.select(*K, "ts", "close"), {**spans, "_fast": STANDARD_MACD[0],
-                                                          "_slow": STANDARD_MACD[1]}, STANDARD_MACD)
+                                                          "_slow": STANDARD_MACD[1]}, STANDARD_MACD, split=split)
     return tail, ema_states(emas, spans, STANDARD_MACD)
 
 
-def saved_state(spark: SparkSession, bars: DataFrame, cutoff: str, state_dir: str) -> tuple[DataFrame, DataFrame]:
+def saved_state(spark: SparkSession, bars: DataFrame, cutoff: str, state_dir: str,
+                split: bool = False) -> tuple[DataFrame, DataFrame]:
     """The state at ``cutoff``, computed and saved on first use, read back afterwards."""
     tag = cutoff.replace("-", "").replace(":", "").replace(" ", "")
     root = posixpath.join(state_dir, f"cutoff={tag}")
     tail_path, ema_path = posixpath.join(root, "tail"), posixpath.join(root, "emas")
     if not sinks.path_exists(spark, posixpath.join(ema_path, "_SUCCESS")):
-        tail, states = state_at(bars, cutoff)
+        tail, states = state_at(bars, cutoff, split)
         sinks.write_table(tail, tail_path)
         sinks.write_table(states, ema_path)
     return spark.read.parquet(tail_path), spark.read.parquet(ema_path)
 
 
-def refresh_after(bars: DataFrame, tail: DataFrame, states: DataFrame, cutoff: str) -> DataFrame:
+def refresh_after(bars: DataFrame, tail: DataFrame, states: DataFrame, cutoff: str,
+                  split: bool = False) -> DataFrame:
     """Indicators and labels of the bars after ``cutoff``, continuing from the saved state."""
     new = bars.where(F.col("ts") > _cutoff(cutoff)).select(*K, "ts", *PRICE_COLUMNS)
-    staged = with_window_indicators(tail.select(*K, "ts", *PRICE_COLUMNS).unionByName(new))
+    recent = tail.select(*K, "ts", *PRICE_COLUMNS).unionByName(new)
+    staged = blocked_window_indicators(recent) if split else with_window_indicators(recent)
     after = staged.where(F.col("ts") > _cutoff(cutoff))
-    out = with_signals(with_emas(after, STANDARD_SPANS, STANDARD_MACD, seeds=states))
+    out = with_signals(with_emas(after, STANDARD_SPANS, STANDARD_MACD, seeds=states, split=split).drop(BLOCK))
     return out.select(*K, "ts", *REFRESH_COLUMNS)
 
 
@@ -71,6 +75,7 @@ def incremental_indicator_refresh(spark: SparkSession, base: str, cutoff: str =
                                   out_dir: str | None = None) -> DataFrame:
     """Indicators and labels for stored bars after ``cutoff`` from saved per-series state."""
     out_dir = out_dir or job_dir(spark, "indicator_refresh", base)
-    bars = load_store_bars(spark, base)
-    tail, states = saved_state(spark, bars, cutoff, posixpath.join(out_dir, "state"))
-    return refresh_after(bars, tail, states, cutoff)
+    split = split_series(spark, base)
+    bars = load_store_bars(spark, base, split)
+    tail, states = saved_state(spark, bars, cutoff, posixpath.join(out_dir, "state"), split)
+    return refresh_after(bars, tail, states, cutoff, split)

@@ -1,0 +1,51 @@
+"""The block-split plan for long series gives the same rows as one pass per series.
+
+The test tables hold short series, so the split is forced: every series is
+treated as long and cut into blocks of 7 bar intervals, fewer bars than the
+20-bar windows look back, so halos must reach across several blocks and the
+EMA carry must pass through many of them.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from barlytics.operators import blocks
+from barlytics.plans import refresh
+from barlytics.plans import store_jobs as J
+from tests.compare import assert_same_rows
+from tests.conftest import data_dir
+
+QUERIES = [
+    "bar_positions", "bar_changes", "bar_gaps", "sma_close", "rolling_stddev", "rsi14", "momentum10",
+    "bollinger_bands", "true_range", "atr14", "trailing_stop", "ema_close", "macd", "indicator_table",
+    "bar_signals", "signal_report", "top_momentum", "volatility_rank", "ema_span_sweep",
+]
+
+
+def _rows(df):
+    return df.toPandas()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_split_plan_matches_series_plan(spark, monkeypatch, scale, name):
+    base = data_dir(scale)
+    job = getattr(J, name)
+    monkeypatch.setattr(blocks, "LONG_SERIES_ROWS", 10**12)
+    whole = _rows(job(spark, base))
+    monkeypatch.setattr(blocks, "LONG_SERIES_ROWS", 0)
+    monkeypatch.setattr(blocks, "BLOCK_BARS", 7)
+    assert J.split_series(spark, base)
+    split = _rows(job(spark, base))
+    assert_same_rows(split, whole, rel=1e-9, abs_=1e-9)
+
+
+def test_split_refresh_matches_series_refresh(spark, monkeypatch, tmp_path):
+    base = data_dir("sf0.01")
+    monkeypatch.setattr(blocks, "LONG_SERIES_ROWS", 10**12)
+    whole = _rows(refresh.incremental_indicator_refresh(spark, base, out_dir=str(tmp_path / "whole")))
+    monkeypatch.setattr(blocks, "LONG_SERIES_ROWS", 0)
+    monkeypatch.setattr(blocks, "BLOCK_BARS", 7)
+    split = _rows(refresh.incremental_indicator_refresh(spark, base, out_dir=str(tmp_path / "split")))
+    assert_same_rows(split, whole, rel=1e-9, abs_=1e-9)
