@@ -10,8 +10,9 @@ one series however long the series is.  Work is then partitioned by
 Trailing windows that look back ``lookback`` bars get a *halo*: copies of the
 last ``lookback`` bars before each block, found from per-block counts (a
 small table, one row per block), so every bar sees exactly the rows its
-window would see over the whole series.  Only the halo rows move between
-blocks; the bars themselves are shuffled once, on ``(series, block)``.
+window would see over the whole series.  Finding the last bars of each block
+ranks the bars within their block (one shuffle on ``(series, block)``); the
+bars and their halo copies then meet in a second one.
 """
 
 from __future__ import annotations

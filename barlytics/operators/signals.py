@@ -18,7 +18,7 @@ from barlytics.functions.rules import (
     position_size, signal_label, trailing_stop,
 )
 from barlytics.operators.bars import normalize_request, series_window
-from barlytics.operators.blocks import BLOCK
+from barlytics.operators.blocks import BLOCK, block_keys, per_block, with_blocks
 from barlytics.operators.indicators import blocked_window_indicators, with_window_indicators
 from barlytics.operators.smoothing import STANDARD_MACD, STANDARD_SPANS, with_emas
 from barlytics.schemas import PRICE_COLUMNS
@@ -123,29 +123,46 @@ def watchlist_orders(watchlist: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
-def signal_changes(signals: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def _with_previous(signals: DataFrame, keys: Sequence[str], split: bool) -> DataFrame:
+    """Labels with the previous bar's ``prev_ts`` and ``prev_signal`` (a one-bar halo when split)."""
+    def previous(d: DataFrame, k: Sequence[str]) -> DataFrame:
+        w = series_window(k)
+        return d.withColumn("prev_ts", F.lag("ts").over(w)).withColumn("prev_signal", F.lag("signal").over(w))
+
+    return per_block(signals.select(*keys, "ts", "signal"), 1, previous, keys, split=split)
+
+
+def signal_changes(signals: DataFrame, keys: Sequence[str] = SERIES_KEYS, split: bool = False) -> DataFrame:
     """Every bar whose label differs from the previous bar's label."""
-    w = series_window(keys)
     return (
-        signals.select(*keys, "ts", "signal",
-                       F.lag("ts").over(w).alias("prev_ts"),
-                       F.lag("signal").over(w).alias("prev_signal"))
+        _with_previous(signals, keys, split)
         .where(F.col("prev_signal").isNotNull() & (F.col("prev_signal") != F.col("signal")))
         .select(*keys, "ts", "prev_ts", "prev_signal", "signal")
     )
 
 
-def signal_streaks(signals: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def signal_streaks(signals: DataFrame, keys: Sequence[str] = SERIES_KEYS, split: bool = False) -> DataFrame:
     """Maximal runs of consecutive bars with the same label.
 
-    A running count of label changes numbers the runs; the same series
-    window is used, and grouping by (series, run) keeps the series clustering.
+    A running count of label changes numbers the runs, and one aggregate per
+    (series, run), combined map-side, measures them.  Split, the count runs
+    per time block and is offset by the changes in the series' earlier
+    blocks (a table of one row per block), so a run may span many blocks.
     """
-    w = series_window(keys)
-    changed = F.when(F.lag("signal").over(w).eqNullSafe(F.col("signal")), 0).otherwise(1)
-    runs = signals.select(*keys, "ts", "signal", changed.alias("_chg")).withColumn(
-        "_run", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    flagged = _with_previous(signals, keys, split).withColumn(
+        "_chg", F.when(F.col("prev_signal").eqNullSafe(F.col("signal")), 0).otherwise(1))
+    upto = Window.unboundedPreceding, 0
+    if not split:
+        runs = flagged.withColumn("_run", F.sum("_chg").over(series_window(keys).rowsBetween(*upto)))
+    else:
+        staged = with_blocks(flagged)
+        bk = block_keys(keys)
+        before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = staged.groupBy(*bk).agg(F.sum("_chg").alias("_s")).withColumn(
+            "_off", F.coalesce(F.sum("_s").over(before), F.lit(0)))
+        inside = F.sum("_chg").over(Window.partitionBy(*bk).orderBy("ts").rowsBetween(*upto))
+        runs = staged.withColumn("_in", inside).join(offsets.select(*bk, "_off"), bk).withColumn(
+            "_run", F.col("_off") + F.col("_in"))
     return runs.groupBy(*keys, "_run").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
         F.first("signal").alias("signal"), F.count(F.lit(1)).alias("n_bars"),

@@ -194,12 +194,14 @@ def resample_bars(spark: SparkSession, base: str) -> DataFrame:
 
 def signal_changes(spark: SparkSession, base: str) -> DataFrame:
     """Bars whose label differs from the previous bar's."""
-    return S.signal_changes(load_signals(spark, base))
+    bars, split = _store(spark, base)
+    return S.signal_changes(S.signal_table(bars, split=split), split=split)
 
 
 def signal_streaks(spark: SparkSession, base: str) -> DataFrame:
     """Maximal runs of equal labels per series."""
-    return S.signal_streaks(load_signals(spark, base))
+    bars, split = _store(spark, base)
+    return S.signal_streaks(S.signal_table(bars, split=split), split=split)
 
 
 def signal_breadth(spark: SparkSession, base: str) -> DataFrame:
