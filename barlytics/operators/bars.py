@@ -200,7 +200,42 @@ def watchlist_bars(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     return bars.join(requested_series(watchlist), list(SERIES_KEYS), "left_semi")
 
 
-def recent_bars(bars: DataFrame, watchlist: DataFrame, bars_per_page: int = 120) -> DataFrame:
+def newest_ranks(bars: DataFrame, reach: DataFrame | int, keys: Sequence[str] = SERIES_KEYS,
+                 ts: str = "ts", split: bool = False) -> DataFrame:
+    """Bars of each series ranked newest first (``_rank`` 1 is the newest), up to its reach.
+
+    ``reach`` is a number of bars, or a table of ``keys`` and ``_reach``
+    (series absent from it are dropped).  With ``split`` only the time
+    blocks that can hold a series' newest bars are ranked: the per-block
+    counts give the bars in later blocks, and the rank is that plus the
+    rank within the block.
+    """
+    if isinstance(reach, int):
+        staged = bars.withColumn("_reach", F.lit(reach))
+        limits = None
+    else:
+        staged = bars.join(reach.select(*keys, "_reach"), list(keys), "inner")
+        limits = reach.select(*keys, "_reach")
+    newest = F.col(ts).desc()
+    if not split:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(newest))
+        return staged.withColumn("_rank", rank).where(F.col("_rank") <= F.col("_reach"))
+    staged = with_blocks(staged, ts)
+    bk = block_keys(keys)
+    later = Window.partitionBy(*keys).orderBy(F.col(bk[-1]).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = block_offsets(staged, keys).withColumn("_after", F.coalesce(F.sum("_n").over(later), F.lit(0)))
+    blocks = (blocks.join(limits, list(keys), "inner") if limits is not None
+              else blocks.withColumn("_reach", F.lit(reach)))
+    wanted = blocks.where(F.col("_after") < F.col("_reach")).select(*bk, "_after")
+    rank = F.col("_after") + F.row_number().over(Window.partitionBy(*bk).orderBy(newest))
+    return (
+        staged.join(wanted, bk, "inner").withColumn("_rank", rank)
+        .where(F.col("_rank") <= F.col("_reach")).drop("_after", bk[-1])
+    )
+
+
+def recent_bars(bars: DataFrame, watchlist: DataFrame, bars_per_page: int = 120,
+                split: bool = False) -> DataFrame:
     """Per watchlist request, the newest ``bars_per_page * max(pages, 1)`` bars of its series.
 
     Only requested series are ranked (newest first), and each series keeps
@@ -212,13 +247,7 @@ def recent_bars(bars: DataFrame, watchlist: DataFrame, bars_per_page: int = 120)
         (F.greatest(F.col("pages"), F.lit(1)) * F.lit(bars_per_page)).alias("_limit"),
     )
     reach = req.groupBy(*SERIES_KEYS).agg(F.max("_limit").alias("_reach"))
-    ranked = (
-        bars.select(*SERIES_KEYS, "ts", "close")
-        .join(reach, list(SERIES_KEYS), "inner")
-        .withColumn("_rank", F.row_number().over(
-            Window.partitionBy(*SERIES_KEYS).orderBy(F.col("ts").desc())))
-        .where(F.col("_rank") <= F.col("_reach"))
-    )
+    ranked = newest_ranks(bars.select(*SERIES_KEYS, "ts", "close"), reach, SERIES_KEYS, "ts", split)
     return (
         req.join(ranked, list(SERIES_KEYS), "inner")
         .where(F.col("_rank") <= F.col("_limit"))

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barlytics import SERIES_KEYS
+from barlytics.operators.bars import newest_ranks
 from barlytics.operators.blocks import BLOCK
 from barlytics.operators.indicators import blocked_window_indicators, with_window_indicators
 from barlytics.operators.signals import with_signals
@@ -39,8 +40,7 @@ def _cutoff(cutoff: str):
 def state_at(bars: DataFrame, cutoff: str, split: bool = False) -> tuple[DataFrame, DataFrame]:
     """(tail bars, EMA states) of every series as of ``cutoff`` (bars at or before it)."""
     before = bars.where(F.col("ts") <= _cutoff(cutoff)).select(*K, "ts", *PRICE_COLUMNS)
-    newest = Window.partitionBy(*K).orderBy(F.col("ts").desc())
-    tail = before.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= TAIL_BARS).drop("_r")
+    tail = newest_ranks(before, TAIL_BARS, K, "ts", split).drop("_rank", "_reach")
     spans = {f"ema{s}": s for s in STANDARD_SPANS}
     emas = with_emas(before.select(*K, "ts", "close"), {**spans, "_fast": STANDARD_MACD[0],
                                                           "_slow": STANDARD_MACD[1]}, STANDARD_MACD, split=split)

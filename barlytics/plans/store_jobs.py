@@ -184,7 +184,8 @@ def watchlist_bars(spark: SparkSession, base: str) -> DataFrame:
 
 def recent_bars(spark: SparkSession, base: str) -> DataFrame:
     """Newest 120 bars per requested page, per watchlist request."""
-    return B.recent_bars(load_store_bars(spark, base), read_table(spark, base, "watchlist"))
+    bars, split = _store(spark, base)
+    return B.recent_bars(bars, read_table(spark, base, "watchlist"), split=split)
 
 
 def resample_bars(spark: SparkSession, base: str) -> DataFrame:

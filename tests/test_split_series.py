@@ -20,7 +20,7 @@ QUERIES = [
     "bar_positions", "bar_changes", "bar_gaps", "sma_close", "rolling_stddev", "rsi14", "momentum10",
     "bollinger_bands", "true_range", "atr14", "trailing_stop", "ema_close", "macd", "indicator_table",
     "bar_signals", "signal_report", "signal_changes", "signal_streaks", "top_momentum", "volatility_rank",
-    "ema_span_sweep",
+    "ema_span_sweep", "recent_bars",
 ]
 
 
