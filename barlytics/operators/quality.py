@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from barlytics import SERIES_KEYS, SYMBOL_KEYS
-from barlytics.operators.bars import normalize_request
+from barlytics.operators.bars import micros_between, normalize_request
 from barlytics.schemas import PRICE_COLUMNS
 
 PRICES = ("open", "high", "low", "close")
+# The trading session the stored bars are laid out on, local time as HHMMSS: 09:30 to 16:00.
+SESSION = ("093000", "160000")
 _INF = float("inf")
 
 
@@ -103,6 +105,63 @@ def series_freshness(bars: DataFrame) -> DataFrame:
     )
 
 
+def _micros_of_day(hhmmss: str) -> int:
+    return (int(hhmmss[0:2]) * 3600 + int(hhmmss[2:4]) * 60 + int(hhmmss[4:6])) * 1_000_000
+
+
+def session_coverage(bars: DataFrame, session: tuple[str, str] = SESSION) -> DataFrame:
+    """Per series and trading day: the bars present against the bars the session holds.
+
+    A session from ``open`` to ``close`` holds ``ceil(minutes / interval_min)``
+    bar starts, on the grid that begins at ``open``.  A bar is on the grid
+    when it starts inside the session a whole number of intervals after the
+    open; other bars count as off the grid or outside the session, and
+    ``missing_bars`` is the grid starts with no bar.  Trading days are the
+    dates on which the series' exchange has any bar, and each series is
+    reported on every such day from its first to its last bar date, so a
+    day without a single bar shows as wholly missing.
+
+    Bars are combined per series and day map-side before the shuffle; the
+    exchange calendar is one row per exchange and date, so it stays small
+    however many bars there are.
+    """
+    start, end = (_micros_of_day(t) for t in session)
+    tod = micros_between(F.date_trunc("DAY", F.col("ts")), F.col("ts"))
+    step = F.col("interval_min").cast("long") * F.lit(60_000_000)
+    inside = (tod >= F.lit(start)) & (tod < F.lit(end))
+    on_grid = inside & (((tod - F.lit(start)) % step) == 0)
+    keys = list(SERIES_KEYS)
+    # A series needs all its keys.  Filtering them here gives every branch
+    # below the same input, so the bars are shuffled once and reused.
+    keyed = bars.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull() & F.col(keys[2]).isNotNull())
+    days = (
+        keyed.select(*keys, "ts", F.to_date("ts").alias("trade_date"))
+        .groupBy(*keys, "trade_date")
+        .agg(
+            F.count(F.lit(1)).alias("n_bars"),
+            F.count(F.when(on_grid, 1)).alias("on_grid"),
+            F.count(F.when(inside & ~on_grid, 1)).alias("off_grid"),
+            F.count(F.when(~inside, 1)).alias("outside_session"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+    calendar = days.select("exchange", "trade_date").distinct()
+    spans = days.groupBy(*keys).agg(F.min("trade_date").alias("_first"), F.max("trade_date").alias("_last"))
+    wanted = (
+        spans.select(*keys, F.explode(F.sequence("_first", "_last")).alias("trade_date"))
+        .join(calendar, ["exchange", "trade_date"], "left_semi")
+    )
+    expected = F.ceil(F.lit((end - start) / 60_000_000) / F.col("interval_min")).cast("long")
+    counts = ("n_bars", "on_grid", "off_grid", "outside_session")
+    return (
+        wanted.join(days, keys + ["trade_date"], "left")
+        .select(*keys, "trade_date", *(F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts),
+                expected.alias("expected_bars"), "first_ts", "last_ts")
+        .withColumn("missing_bars", F.col("expected_bars") - F.col("on_grid"))
+    )
+
+
 def uncovered_instruments(instruments: DataFrame, *sources: DataFrame) -> DataFrame:
     """Listed instruments that no source mentions (exact text match on exchange and symbol).
 

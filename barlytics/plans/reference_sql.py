@@ -336,3 +336,33 @@ _SIGNAL_FILE_SELECT = """open, high, low, close, volume AS evol, amount AS eamt,
 
 EXPORT_SIGNAL_FILES = _FULL + f"SELECT {KEYS}, {_SIGNAL_FILE_SELECT} FROM signals"
 
+
+# Session 09:30-16:00 in microseconds of the day (34,200 s and 57,600 s).
+SESSION_COVERAGE = _with(STORE_BARS, f"""
+timed AS (
+  SELECT *, CAST(ts AS DATE) AS trade_date,
+         epoch_us(ts) - epoch_us(CAST(CAST(ts AS DATE) AS TIMESTAMP)) AS us_,
+         CAST(interval_min AS BIGINT) * 60000000 AS step_
+  FROM bars
+),
+per_day AS (
+  SELECT {KEYS}, trade_date, count(*) AS n_bars,
+         count(*) FILTER (WHERE us_ >= 34200000000 AND us_ < 57600000000
+                            AND (us_ - 34200000000) % step_ = 0) AS on_grid,
+         count(*) FILTER (WHERE us_ >= 34200000000 AND us_ < 57600000000
+                            AND (us_ - 34200000000) % step_ <> 0) AS off_grid,
+         count(*) FILTER (WHERE us_ < 34200000000 OR us_ >= 57600000000) AS outside_session,
+         min(ts) AS first_ts, max(ts) AS last_ts
+  FROM timed GROUP BY {KEYS}, trade_date
+),
+calendar AS (SELECT DISTINCT exchange, trade_date FROM per_day),
+spans AS (SELECT {KEYS}, min(trade_date) AS first_d, max(trade_date) AS last_d FROM per_day GROUP BY {KEYS})""") + f"""
+SELECT s.exchange, s.symbol, s.interval_min, c.trade_date,
+       coalesce(p.n_bars, 0) AS n_bars, coalesce(p.on_grid, 0) AS on_grid,
+       coalesce(p.off_grid, 0) AS off_grid, coalesce(p.outside_session, 0) AS outside_session,
+       CAST(ceil(390.0 / s.interval_min) AS BIGINT) AS expected_bars, p.first_ts, p.last_ts,
+       CAST(ceil(390.0 / s.interval_min) AS BIGINT) - coalesce(p.on_grid, 0) AS missing_bars
+FROM spans s
+JOIN calendar c ON c.exchange = s.exchange AND c.trade_date BETWEEN s.first_d AND s.last_d
+LEFT JOIN per_day p ON p.exchange = s.exchange AND p.symbol = s.symbol
+  AND p.interval_min = s.interval_min AND p.trade_date = c.trade_date"""

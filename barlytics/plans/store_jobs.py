@@ -239,6 +239,11 @@ def series_freshness(spark: SparkSession, base: str) -> DataFrame:
     return Q.series_freshness(load_store_bars(spark, base))
 
 
+def session_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per series and trading day: bars present against the 09:30-16:00 session grid."""
+    return Q.session_coverage(load_store_bars(spark, base))
+
+
 def conflicting_bar_revisions(spark: SparkSession, base: str) -> DataFrame:
     """Stored keys loaded more than once, and whether the revisions differ."""
     return Q.conflicting_bar_revisions(read_table(spark, base, "bar_history"))

@@ -43,6 +43,7 @@ CASES = {
     "top_momentum": (J.top_momentum, R.TOP_MOMENTUM, ["exchange", "interval_min", "rank"]),
     "volatility_rank": (J.volatility_rank, R.VOLATILITY_RANK, SERIES),
     "series_freshness": (J.series_freshness, R.SERIES_FRESHNESS, SERIES),
+    "session_coverage": (J.session_coverage, R.SESSION_COVERAGE, SERIES + ["trade_date"]),
     "conflicting_bar_revisions": (J.conflicting_bar_revisions, R.CONFLICTING_BAR_REVISIONS, BAR_KEY),
     "bar_sanity_checks": (J.bar_sanity_checks, R.BAR_SANITY_CHECKS, ["row_id"]),
     "resample_bars": (J.resample_bars, R.RESAMPLE_BARS, ["exchange", "symbol", "source_interval", "interval_min", "ts"]),

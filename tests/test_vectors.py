@@ -12,6 +12,7 @@ from barlytics.functions.numeric import parse_decimal
 from barlytics.functions.rules import position_size, signal_label
 from barlytics.functions.timefmt import format_compact_time, minutes, parse_compact_time
 from barlytics.operators import indicators as I
+from barlytics.operators.quality import session_coverage
 from barlytics.operators.smoothing import with_emas
 
 T0 = dt.datetime(2025, 1, 6, 9, 30)
@@ -167,3 +168,29 @@ def test_compact_times_and_cursor(spark):
                     format_compact_time(parse_compact_time("d", "t") - minutes(F.col("n"))).alias("cursor")).collect()
     assert out[0].ts == dt.datetime(2024, 1, 3) and out[0].cursor == "20240102234500"
     assert [r.ts for r in out[1:]] == [None, None, None]
+
+
+def test_session_coverage_counts_grid_and_whole_missing_days(spark):
+    def at(day, hh, mm, ss=0):
+        return dt.datetime(2025, 1, day, hh, mm, ss)
+
+    # 60-minute bars: the 09:30-16:00 session holds 7 starts (09:30 ... 15:30).
+    rows = [
+        ("X", "AAA", 60, at(6, 9, 30)), ("X", "AAA", 60, at(6, 10, 30)),
+        ("X", "AAA", 60, at(6, 11, 0)),    # inside the session, off the grid
+        ("X", "AAA", 60, at(6, 16, 0)),    # the close is outside
+        ("X", "AAA", 60, at(8, 15, 30)),
+        ("X", "BBB", 60, at(7, 9, 30)),    # gives X a trading day on the 7th
+        ("Y", "CCC", 15, at(6, 9, 30, 1)), # one second past the grid
+    ]
+    df = spark.createDataFrame(rows, "exchange string, symbol string, interval_min int, ts timestamp_ntz")
+    got = {(r.symbol, r.trade_date.day): r for r in session_coverage(df).collect()}
+    assert sorted(got) == [("AAA", 6), ("AAA", 7), ("AAA", 8), ("BBB", 7), ("CCC", 6)]
+    a6 = got[("AAA", 6)]
+    assert (a6.n_bars, a6.on_grid, a6.off_grid, a6.outside_session, a6.expected_bars, a6.missing_bars) == (
+        4, 2, 1, 1, 7, 5)
+    assert (a6.first_ts, a6.last_ts) == (at(6, 9, 30), at(6, 16, 0))
+    a7 = got[("AAA", 7)]
+    assert (a7.n_bars, a7.missing_bars, a7.first_ts) == (0, 7, None)
+    c6 = got[("CCC", 6)]
+    assert (c6.on_grid, c6.off_grid, c6.expected_bars, c6.missing_bars) == (0, 1, 26, 26)
