@@ -32,6 +32,16 @@ def test_indicator_plan_has_one_shuffle_before_python(spark):
     assert "Window [" not in plan or "windowspecdefinition(ts" not in plan
 
 
+def test_session_coverage_reads_and_shuffles_bars_once(spark):
+    """Per-day counts, exchange calendar and series spans share one scan and one shuffle of the bars."""
+    df = J.session_coverage(spark, data_dir("sf0.01"))
+    df.collect()
+    plan = _plan(df)
+    final = plan[plan.index("== Final Plan =="):plan.index("== Initial Plan ==")]
+    assert final.count("FileScan parquet") == 1
+    assert final.count("ReusedExchange") == 2
+
+
 def test_scan_pushes_columns_and_filters(spark):
     """A series filter reaches the Parquet scan through the store window; unused columns are not read."""
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
