@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.text import SPACE, WORD, saved, word_hashes
+from barlytics.llm.text import SPACE, UPPER, WORD, saved, word_hashes
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
@@ -28,7 +28,8 @@ FUNCTION_WORDS = (
     "le la les de des et un une que dans el los las en y por con del se"
 ).split()
 
-STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_ends", "n_function"]
+STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_ends",
+         "n_function", "n_capitals", "n_stutter"]
 
 
 def with_text_stats(docs: DataFrame) -> DataFrame:
@@ -74,6 +75,8 @@ def with_text_stats(docs: DataFrame) -> DataFrame:
         "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_ends": F.regexp_count(text, F.lit(r"[.!?](?=[\x20\x09-\x0D]|$)")).cast("long"),
+        "n_capitals": (F.length(text) - F.length(F.translate(text, UPPER, ""))).cast("long"),
+        "n_stutter": F.size(F.expr("filter(_h, (h, i) -> h = get(_h, i - 1))")).cast("long"),
         "n_function": F.size(F.filter("_h", lambda h: F.array_contains(known, h))).cast("long"),
     }).drop("_h", "_lines", "_w", "_s", "_p")
 
@@ -91,11 +94,13 @@ def rule_votes() -> dict[str, Column]:
 
     long_enough = F.col("n_words") >= 30
     return {
-        "symbols": vote(share("n_symbols", "n_words") > 0.2, share("n_symbols", "n_words") < 0.05),
-        "repeated_lines": vote(share("n_dup_lines", "n_lines") > 0.3,
+        "symbols": vote(share("n_symbols", "n_words") > 0.1, share("n_symbols", "n_words") < 0.05),
+        "capitals": vote(share("n_capitals", "word_chars") > 0.4, share("n_capitals", "word_chars") < 0.2),
+        "repeated_lines": vote((F.col("n_dup_lines") >= 3) & (share("n_dup_lines", "n_lines") > 0.3),
                                (F.col("n_lines") >= 3) & (F.col("n_dup_lines") == 0)),
         "repeated_words": vote(share("n_repeat_words", "n_words") > 0.2,
                                long_enough & (share("n_repeat_words", "n_words") < 0.02)),
+        "stutter": vote(share("n_stutter", "n_words") > 0.2, long_enough & (share("n_stutter", "n_words") < 0.02)),
         "word_length": vote((share("word_chars", "n_words") < 2.5) | (share("word_chars", "n_words") > 12),
                             share("word_chars", "n_words").between(3, 9)),
         "sentence_ends": vote(long_enough & (share("n_ends", "n_words") < 0.005), share("n_ends", "n_words") > 0.02),
@@ -104,48 +109,67 @@ def rule_votes() -> dict[str, Column]:
     }
 
 
+VOTES = (-1, 0, 1)
+# Starting chances of each vote, for bad and for good documents, before any document is seen.
+START = {"bad": (0.3, 0.3, 0.4), "good": (0.02, 0.28, 0.7)}
+
+
 @dataclass(frozen=True)
 class LabelModel:
-    """Share of good documents and the accuracy of each rule when it votes."""
+    """Share of good documents, and how often each rule casts each vote on bad and good ones."""
 
     prior: float
-    accuracy: dict[str, float]
+    bad: dict[str, tuple[float, ...]]
+    good: dict[str, tuple[float, ...]]
+
+    def weight(self, rule: str, vote: int) -> float:
+        """Log odds for good that a vote adds. A vote never argues against its own side."""
+        k = VOTES.index(vote)
+        odds = math.log(self.good[rule][k] / self.bad[rule][k])
+        return min(odds, 0.0) if vote < 0 else max(odds, 0.0) if vote > 0 else 0.0
+
+    def probability(self, votes: dict[str, int]) -> float:
+        score = math.log(self.prior / (1 - self.prior)) + sum(self.weight(r, v) for r, v in votes.items())
+        return 1 / (1 + math.exp(-score))
 
     def posterior(self, votes: dict[str, Column]) -> Column:
         """Probability that a document with these votes is good."""
         score = F.lit(math.log(self.prior / (1 - self.prior)))
-        for name, vote in votes.items():
-            score = score + vote * F.lit(math.log(self.accuracy[name] / (1 - self.accuracy[name])))
+        for rule, vote in votes.items():
+            score = score + F.when(vote < 0, self.weight(rule, -1)).when(vote > 0, self.weight(rule, 1)).otherwise(0.0)
         return 1 / (1 + F.exp(-score))
 
 
-def fit_label_model(stats: DataFrame, votes: dict[str, Column] | None = None, steps: int = 12,
-                    prior: float = 0.8, accuracy: float = 0.8) -> LabelModel:
-    """Estimate rule accuracies from votes alone.
+def fit_label_model(stats: DataFrame, steps: int = 30, trust: float = 0.01) -> LabelModel:
+    """Estimate how reliable each rule is from the votes of all documents, without labels.
 
-    Documents with equal votes are counted together, so each step reads at most
-    3 to the power of the number of rules rows, however large the table is.
-    Accuracies stay between 0.55 and 0.98: a rule is never worse than chance and never certain.
+    Spark counts documents with equal votes. There are at most 3 to the power of
+    the number of rules such patterns, however large the table is, so
+    expectation-maximisation runs over these counts alone. The starting chances
+    keep the weight of ``trust`` times the number of documents.
     """
-    votes = votes or rule_votes()
-    names = list(votes)
-    patterns = saved(stats.select(*[v.alias(n) for n, v in votes.items()]).groupBy(*names)
-                     .agg(F.count("*").alias("_n")).coalesce(1))
-    model = LabelModel(prior, dict.fromkeys(names, accuracy))
+    votes = rule_votes()
+    patterns = [
+        ({r: row[r] for r in votes}, row["_n"])
+        for row in stats.select(*[v.alias(r) for r, v in votes.items()]).groupBy(*votes).agg(F.count("*").alias("_n")).collect()
+    ]
+    model = LabelModel(0.85, dict.fromkeys(votes, START["bad"]), dict.fromkeys(votes, START["good"]))
+    total = sum(n for _, n in patterns)
+    if not total:
+        return model
     for _ in range(steps):
-        good = model.posterior({n: F.col(n) for n in names})
-        right = lambda n: F.when(F.col(n) == 1, good).when(F.col(n) == -1, 1 - good)
-        row = patterns.agg(
-            F.sum("_n").alias("_all"), F.sum(F.col("_n") * good).alias("_good"),
-            *[F.sum(F.col("_n") * right(n)).alias(f"right_{n}") for n in names],
-            *[F.sum(F.when(F.col(n) != 0, F.col("_n"))).alias(f"cast_{n}") for n in names],
-        ).first()
-        if not row["_all"]:
-            break
-        clip = lambda x, low, high: min(high, max(low, x))
+        good = [model.probability(v) for v, _ in patterns]
+
+        def chances(start: tuple[float, ...], share: list[float], rule: str) -> tuple[float, ...]:
+            seen = [trust * total * s + sum(n * g for (v, n), g in zip(patterns, share) if v[rule] == vote)
+                    for s, vote in zip(start, VOTES)]
+            return tuple(x / sum(seen) for x in seen)
+
+        bad = [1 - g for g in good]
         model = LabelModel(
-            clip(row["_good"] / row["_all"], 0.05, 0.95),
-            {n: clip(((row[f"right_{n}"] or 0) + 8) / ((row[f"cast_{n}"] or 0) + 10), 0.55, 0.98) for n in names},
+            min(0.98, max(0.5, sum(n * g for (_, n), g in zip(patterns, good)) / total)),
+            {r: chances(START["bad"], bad, r) for r in votes},
+            {r: chances(START["good"], good, r) for r in votes},
         )
     return model
 

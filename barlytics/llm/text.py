@@ -40,6 +40,20 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+# A list of ids up to this length is small enough for every executor's memory.
+SMALL_IDS = 500_000
+
+
+def by_ids(df: DataFrame, ids: DataFrame, how: str = "left_semi", on: str = "doc_id") -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the rows whose id is in ``ids``.
+
+    A short list is sent to every executor, so the texts need no shuffle. ``ids``
+    is counted first; a longer list is joined by shuffling. Both give the same rows.
+    """
+    ids = saved(ids.select(on).distinct())
+    return df.join(F.broadcast(ids) if ids.count() <= SMALL_IDS else ids, on, how)
+
+
 def numbered(df: DataFrame, by: list[str], order: Column, name: str, block_rows: int = 50_000) -> DataFrame:
     """Number the rows of each ``by`` group from 0 without gaps, in no particular order.
 
