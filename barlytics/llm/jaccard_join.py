@@ -11,8 +11,9 @@ Two documents link when the Jaccard similarity of their shingle sets is at least
 4. The rest is an adaptive prefix. A document whose prefix would bring many candidates
    takes a longer one, and its partners then need as many more shared shingles before
    they are compared.
-5. In each group of classes that offer a shingle, all are first compared with the most
-   central one. Only classes that this leaves in different components meet in pairs.
+5. Each class is first compared with the most central class that shares its shingles.
+   Classes around the same centre then meet only where they differ from it alike, and
+   classes around different centres by their prefixes.
 
 Texts without words have an empty set and link with nothing. Repeated rows and null
 texts are allowed, and an empty table gives an empty result.
@@ -84,25 +85,15 @@ def shingle_rows(docs: DataFrame, columns: str, row: Callable) -> DataFrame:
     return hashed.mapInPandas(run, columns)
 
 
-def set_sizes(docs: DataFrame) -> DataFrame:
-    """Per document the size of its shingle set and a 128-bit key that equal sets share."""
+def offered(docs: DataFrame) -> DataFrame:
+    """Per document its set size, a 128-bit key that equal sets share, and the shingles it offers."""
 
     def row(doc_id: int, shingles: np.ndarray) -> tuple:
         x = shingles.view(np.uint64)
         sums = [int(mixed(x + salt).sum(dtype=np.uint64).astype(np.int64)) for salt in MIX[:2]]
-        return doc_id, len(shingles), *sums
-
-    return shingle_rows(docs, "doc_id long, n_shingles long, key1 long, key2 long", row)
-
+        return doc_id, len(shingles), *sums, shingles[: offer_size(len(shingles))]
 
-def offered(docs: DataFrame) -> DataFrame:
-    """One row per class and offered shingle."""
-
-    def row(doc_id: int, shingles: np.ndarray) -> tuple:
-        return doc_id, len(shingles), shingles[: offer_size(len(shingles))]
-
-    rows = shingle_rows(docs, "doc_id long, n long, shingles array<long>", row)
-    return rows.select("doc_id", "n", F.explode("shingles").alias("shingle"))
+    return shingle_rows(docs, "doc_id long, n long, key1 long, key2 long, shingles array<long>", row)
 
 
 def prefixes(offers: DataFrame) -> DataFrame:
@@ -142,26 +133,13 @@ def close_sizes() -> Column:
     return (F.col("n") * 100 >= F.col("n2") * PERCENT) & (F.col("n2") * 100 >= F.col("n") * PERCENT)
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with both whole shingle sets ``x`` and ``y``, and whether they link."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("x", "y")))
     union = F.size("x") + F.size("y") - F.col("shared")
-    return both.where(F.col("shared") * 100 >= union * PERCENT).select("a", "b")
-
-
-def mixed_groups(keys: DataFrame, parts: DataFrame) -> DataFrame:
-    """Keys of the shingles that classes of different components offer, with the largest such component."""
-    labelled = keys.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    main = (
-        labelled.groupBy("shingle", "component").agg(F.count("*").alias("rows"))
-        .groupBy("shingle").agg(F.max(F.struct("rows", "component"))["component"].alias("main"),
-                                F.count("*").alias("components"))
-        .where("components > 1").drop("components")
-    )
-    return labelled.join(main, "shingle")
+    return both.withColumn("linked", F.col("shared") * 100 >= union * PERCENT)
 
 
 def central_pairs(keys: DataFrame) -> DataFrame:
@@ -181,24 +159,63 @@ def central_pairs(keys: DataFrame) -> DataFrame:
     return named.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
 
 
-def crossing_pairs(keys: DataFrame) -> DataFrame:
-    """Candidates from different components that share as many shingles as either requires.
+def with_labels(keys: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """Add the label of each class; a class without one is labelled by itself."""
+    joined = keys.join(labels.toDF("doc_id", name), "doc_id", "left")
+    return joined.withColumn(name, F.coalesce(name, "doc_id"))
 
-    Only members outside a shingle's largest component are paired, with all others, so a
-    large group that is already linked makes no pairs within itself.
+
+def pairs_across(keys: DataFrame, label: str) -> DataFrame:
+    """Candidates of different ``label`` and component that share as many shingles as either requires.
+
+    Only members outside a shingle's most frequent label are paired, with all others, so a
+    large group of one label makes no pairs within itself.
     """
-    other = keys.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("n2"),
-                        F.col("matches").alias("matches2"), F.col("component").alias("component2"))
-    minor = keys.where("component != main").withColumnRenamed("doc_id", "a")
-    once = (F.col("component2") == F.col("main")) | (F.col("a") < F.col("b"))
-    met = minor.join(other, "shingle").where((F.col("component") != F.col("component2")) & once & close_sizes())
+    main = (
+        keys.groupBy("shingle", label).agg(F.count("*").alias("rows"))
+        .groupBy("shingle").agg(F.max_by(label, F.struct("rows", label)).alias("main"), F.count("*").alias("labels"))
+        .where("labels > 1").drop("labels")
+    )
+    mixed = saved(keys.join(main, "shingle"))
+    other = mixed.select("shingle", *[F.col(c).alias(c + "2") for c in ("doc_id", "n", "matches", "component", label)
+                                      if c != "component" or label != c])
+    apart = (F.col("component") != F.col("component2")) & (F.col(label) != F.col(label + "2"))
+    once = (F.col(label + "2") == F.col("main")) | (F.col("doc_id") < F.col("doc_id2"))
+    met = mixed.where(F.col(label) != F.col("main")).join(other, "shingle").where(apart & once & close_sizes())
     return (
-        met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        met.groupBy(F.least("doc_id", "doc_id2").alias("a"), F.greatest("doc_id", "doc_id2").alias("b"))
         .agg(F.count("*").alias("shared"), F.min(F.least("matches", "matches2")).alias("required"))
         .where("shared >= required").select("a", "b")
     )
 
 
+def pairs_around_centres(stars: DataFrame, parts: DataFrame) -> DataFrame:
+    """Candidates among classes compared with the same central class, when one of them missed it.
+
+    Two such classes can only link when they differ from the centre alike. Let D be the
+    shingles in which a class differs from the centre c. If x misses c and links with y,
+    x and y have more than |D(y)| / 2 + (|c| - |y|) / 18 of D(y) in common. So the
+    rarest part of D(y), without that many of its most frequent shingles, meets D(x).
+    """
+    differences = F.array_union(F.array_except("x", "y"), F.array_except("y", "x"))
+    rows = stars.select("a", "b", "linked", F.size("x").alias("n"), F.size("y").alias("centre"),
+                        F.explode(differences).alias("shingle"))
+    missed = rows.where("not linked").select("b").distinct()
+    used = rows.groupBy("b", "shingle").agg(F.count("*").alias("df")).where("df > 1")
+    by_class = Window.partitionBy("a")
+    common = F.floor(F.col("all") / 2 + (F.col("centre") - F.col("n")) / 18)
+    ranked = (
+        rows.withColumn("all", F.count("*").over(by_class)).join(missed, "b", "left_semi").join(used, ["b", "shingle"])
+        .withColumn("place", F.row_number().over(by_class.orderBy(F.desc("df"), "shingle")))
+    )
+    labelled = ranked.join(parts.toDF("a", "component"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    ranked = saved(labelled.select("a", "b", "shingle", "linked", "component", (F.col("place") > common).alias("rare")))
+    left = ranked.where("not linked").select("b", "shingle", "a", "component")
+    right = ranked.where("rare").select("b", "shingle", F.col("a").alias("a2"), F.col("component").alias("component2"))
+    met = left.join(right, ["b", "shingle"]).where("component != component2")
+    return met.select(F.least("a", "a2").alias("a"), F.greatest("a", "a2").alias("b")).distinct()
+
+
 def link_similar(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles and component_id.
 
@@ -206,16 +223,24 @@ def link_similar(docs: DataFrame) -> DataFrame:
     Rows that repeat a doc_id count as one document.
     """
     docs = docs.select("doc_id", "text")
-    sizes = saved(set_sizes(docs))
-    classes = sizes.where("n_shingles > 0").groupBy("n_shingles", "key1", "key2").agg(F.min("doc_id").alias("first"))
-    sizes = saved(sizes.join(classes, ["n_shingles", "key1", "key2"], "left").drop("key1", "key2"))
-    others = sizes.where("first is null or doc_id != first")
-    keys = saved(prefixes(offered(by_ids(docs, others, "left_anti"))))
+    offers = saved(offered(docs))
+    classes = offers.where("n > 0").groupBy("n", "key1", "key2").agg(F.min("doc_id").alias("first"))
+    sizes = saved(offers.drop("shingles").join(classes, ["n", "key1", "key2"], "left").drop("key1", "key2"))
+    copies = sizes.where("first is null or doc_id != first")
+    firsts = by_ids(offers, copies, "left_anti").select("doc_id", "n", F.explode("shingles").alias("shingle"))
+    keys = saved(prefixes(firsts))
     sets = saved(shingle_rows(by_ids(docs, keys), "doc_id long, shingles array<long>", lambda i, s: (i, s)))
 
-    links = saved(similar(central_pairs(keys), sets))
+    stars = saved(compared(central_pairs(keys), sets))
+    links = stars.where("linked").select("a", "b")
+    parts = connected_components(links)
+    around = compared(pairs_around_centres(stars, parts), sets).where("linked").select("a", "b")
+    links = saved(links.union(around))
     parts = connected_components(links)
-    rest = saved(similar(crossing_pairs(saved(mixed_groups(keys, parts))), sets))
-    parts = connected_components(links.union(rest)).withColumnRenamed("node", "first")
+    centres = stars.select("b").distinct()
+    families = stars.select("a", "b").join(centres.toDF("a"), "a", "left_anti")
+    labelled = with_labels(with_labels(keys, families, "family"), parts, "component")
+    across = compared(pairs_across(labelled, "family"), sets).where("linked").select("a", "b")
+    parts = connected_components(links.union(across)).toDF("first", "component")
     component = F.coalesce("component", "first", "doc_id").alias("component_id")
-    return sizes.join(parts, "first", "left").select("doc_id", "n_shingles", component)
+    return sizes.join(parts, "first", "left").select("doc_id", F.col("n").alias("n_shingles"), component)
