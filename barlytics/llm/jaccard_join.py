@@ -125,7 +125,7 @@ def prefixes(offers: DataFrame) -> DataFrame:
     return (
         ranked.withColumn("matches", cheapest)
         .where("place > sure - matches")
-        .select("shingle", "doc_id", "n", "matches", "common")
+        .select("shingle", "doc_id", "n", "matches", "common", "place")
     )
 
 
@@ -134,12 +134,15 @@ def close_sizes() -> Column:
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) with both whole shingle sets ``x`` and ``y``, and whether they link."""
+    """Whether the whole shingle sets of each pair (a, b) link, their sizes, and the shingles only one has."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("x", "y")))
     union = F.size("x") + F.size("y") - F.col("shared")
-    return both.withColumn("linked", F.col("shared") * 100 >= union * PERCENT)
+    return both.select(
+        "a", "b", (F.col("shared") * 100 >= union * PERCENT).alias("linked"), F.size("x").alias("n"),
+        F.size("y").alias("centre"), F.array_union(F.array_except("x", "y"), F.array_except("y", "x")).alias("apart"),
+    )
 
 
 def central_pairs(keys: DataFrame) -> DataFrame:
@@ -177,11 +180,14 @@ def pairs_across(keys: DataFrame, label: str) -> DataFrame:
         .where("labels > 1").drop("labels")
     )
     mixed = saved(keys.join(main, "shingle"))
-    other = mixed.select("shingle", *[F.col(c).alias(c + "2") for c in ("doc_id", "n", "matches", "component", label)
-                                      if c != "component" or label != c])
+    other = mixed.select("shingle", *[F.col(c).alias(c + "2") for c in ("doc_id", "n", "matches", "place", "component", label)])
     apart = (F.col("component") != F.col("component2")) & (F.col(label) != F.col(label + "2"))
     once = (F.col(label + "2") == F.col("main")) | (F.col("doc_id") < F.col("doc_id2"))
-    met = mixed.where(F.col(label) != F.col("main")).join(other, "shingle").where(apart & once & close_sizes())
+    smaller = F.least("n", "n2")
+    sure = F.least(F.ceil(smaller * PERCENT / 100), 16 + F.floor(smaller / 10))
+    # Seen from the rarest shingle they share, no more than ``place`` offered shingles can be common.
+    enough = F.least("place", "place2") >= sure
+    met = mixed.where(F.col(label) != F.col("main")).join(other, "shingle").where(apart & once & close_sizes() & enough)
     return (
         met.groupBy(F.least("doc_id", "doc_id2").alias("a"), F.greatest("doc_id", "doc_id2").alias("b"))
         .agg(F.count("*").alias("shared"), F.min(F.least("matches", "matches2")).alias("required"))
@@ -197,22 +203,23 @@ def pairs_around_centres(stars: DataFrame, parts: DataFrame) -> DataFrame:
     x and y have more than |D(y)| / 2 + (|c| - |y|) / 18 of D(y) in common. So the
     rarest part of D(y), without that many of its most frequent shingles, meets D(x).
     """
-    differences = F.array_union(F.array_except("x", "y"), F.array_except("y", "x"))
-    rows = stars.select("a", "b", "linked", F.size("x").alias("n"), F.size("y").alias("centre"),
-                        F.explode(differences).alias("shingle"))
+    rows = stars.select("a", "b", "linked", "n", "centre", F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
     missed = rows.where("not linked").select("b").distinct()
     used = rows.groupBy("b", "shingle").agg(F.count("*").alias("df")).where("df > 1")
     by_class = Window.partitionBy("a")
     common = F.floor(F.col("all") / 2 + (F.col("centre") - F.col("n")) / 18)
     ranked = (
-        rows.withColumn("all", F.count("*").over(by_class)).join(missed, "b", "left_semi").join(used, ["b", "shingle"])
+        rows.join(missed, "b", "left_semi").join(used, ["b", "shingle"])
         .withColumn("place", F.row_number().over(by_class.orderBy(F.desc("df"), "shingle")))
     )
     labelled = ranked.join(parts.toDF("a", "component"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-    ranked = saved(labelled.select("a", "b", "shingle", "linked", "component", (F.col("place") > common).alias("rare")))
-    left = ranked.where("not linked").select("b", "shingle", "a", "component")
-    right = ranked.where("rare").select("b", "shingle", F.col("a").alias("a2"), F.col("component").alias("component2"))
-    met = left.join(right, ["b", "shingle"]).where("component != component2")
+    ranked = saved(labelled.withColumn("rare", F.col("place") > common))
+    columns = ["a", "n", "all", "place", "component"]
+    left = ranked.where("not linked").select("b", "shingle", *columns)
+    right = ranked.where("rare").select("b", "shingle", *[F.col(c).alias(c + "2") for c in columns])
+    # Seen from the rarest shingle they share, no more than ``place`` shingles can be common.
+    enough = F.least("place", "place2") >= (F.col("all") + F.col("all2")) / 2 - (F.col("n") + F.col("n2")) / 18
+    met = left.join(right, ["b", "shingle"]).where((F.col("component") != F.col("component2")) & enough)
     return met.select(F.least("a", "a2").alias("a"), F.greatest("a", "a2").alias("b")).distinct()
 
 
