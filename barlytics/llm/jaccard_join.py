@@ -251,3 +251,9 @@ def link_similar(docs: DataFrame) -> DataFrame:
     parts = connected_components(links.union(across)).toDF("first", "component")
     component = F.coalesce("component", "first", "doc_id").alias("component_id")
     return sizes.join(parts, "first", "left").select("doc_id", F.col("n").alias("n_shingles"), component)
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The documents without near copies: of each group of linked ones, the smallest doc_id stays."""
+    found = link_similar(docs)
+    return by_ids(docs, found.where("component_id != doc_id"), "left_anti")

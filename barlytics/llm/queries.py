@@ -5,8 +5,10 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barlytics.llm import jaccard_join, quality_rules
+from barlytics.llm import decontamination, jaccard_join, mixing, quality_rules, sharding
+from barlytics.llm.text import saved
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -23,3 +25,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the size of its shingle set and the group of similar documents it is in."""
     return jaccard_join.link_similar(read(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a benchmark passage, with the item and the words they share."""
+    return decontamination.benchmark_overlaps(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its source's target and how many of its words the mix takes."""
+    sizes = mixing.text_sizes(read(spark, folder, "documents"))
+    return mixing.with_copies(sizes, sizes).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, one of 16 shards of equal row counts, with equal texts kept together."""
+    docs = read(spark, folder, "documents")
+    rows = saved(docs.select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")))
+    placed = sharding.balanced_shards(rows, sharding.equal_text_links(docs))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
+                         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
