@@ -1,11 +1,11 @@
 """Find benchmark passages in documents, also when some of their words were replaced.
 
-Fixed masks over ``SPAN`` words skip every third word, each mask another third. The
-words that a mask keeps are hashed at every position of a document and of a benchmark
-item. Where two hashes meet, the item is laid over the document at that offset, and the
+Fixed masks over ``SPAN`` words keep some of them and ignore the others. The kept words
+are hashed at every position of a document and of a benchmark item, so a replaced word
+falls on an ignored place at some position nearby. Where two hashes meet, the item is laid over the document at that offset, and the
 equal words of the whole overlap are counted.
 
-Letters A to Z are lower-cased and common punctuation is ignored. Null and empty texts
+Letters are lower-cased and common punctuation is ignored. Null and empty texts
 match nothing, and an item shorter than ``SPAN`` words is not searched, since so few
 words also meet by chance. Repeated documents are reported alike.
 """
@@ -15,24 +15,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.text import LOWER, SMALL_IDS, UPPER, by_ids, saved, word_hashes
+from barlytics.llm.text import SMALL_IDS, by_ids, saved, word_hashes
 
+MASKS = ("110110110110", "111010011101")
 SPAN = 12
-SKIPS = 3
 ENOUGH_WORDS = 12
 PUNCTUATION = ".,;:!?\"'()"
 
 
 def plain_hashes(text: Column) -> Column:
-    return word_hashes(F.translate(text, UPPER + PUNCTUATION, LOWER))
+    return word_hashes(F.translate(F.lower(text), PUNCTUATION, ""))
 
 
 def seeds(texts: DataFrame, key: str) -> DataFrame:
     """One row per text, position and mask: ``key``, ``at`` and the hash ``seed``."""
     masks = [
-        "transform(sequence(0, size(h) - {span}), i -> xxhash64({skip}, {kept}))".format(
-            span=SPAN, skip=skip, kept=", ".join(f"get(h, i + {k})" for k in range(SPAN) if k % SKIPS != skip))
-        for skip in range(SKIPS)
+        "transform(sequence(0, size(h) - {span}), i -> xxhash64({number}, {kept}))".format(
+            span=SPAN, number=number, kept=", ".join(f"get(h, i + {k})" for k in range(SPAN) if mask[k] == "1"))
+        for number, mask in enumerate(MASKS)
     ]
     hashed = texts.select(key, plain_hashes(F.col("text")).alias("h")).where(F.size("h") >= SPAN)
     rows = hashed.select(key, (F.size("h") - SPAN + 1).alias("places"), F.posexplode(F.expr(f"concat({', '.join(masks)})")))

@@ -33,7 +33,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     cannot take goes to the others by weight. There is one row per source here, so
     ordering them in one task is no burden.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean"))
     order = Window.orderBy(F.asc_nulls_last("source"))
     place = (F.row_number().over(order) - 1) % len(WEIGHTS)
     weighed = sources.withColumn("weight", F.element_at(F.array(*map(F.lit, WEIGHTS)), place + 1))
@@ -44,7 +44,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     open_weight = F.sum("weight").over(full_first.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     level = (F.sum("source_size").over(everything) * SHARE - before) / open_weight
     filled = weighed.withColumn("level", level).withColumn("level", F.max("level").over(everything))
-    return filled.select("source", "source_size", F.least("most", F.col("weight") * F.col("level")).alias("target"))
+    return filled.select("source", "source_size", "mean", F.least("most", F.col("weight") * F.col("level")).alias("target"))
 
 
 def chance(*parts: Column | str) -> Column:
@@ -96,6 +96,25 @@ def rounded(units: DataFrame) -> DataFrame:
     return last
 
 
+def long_then_short(units: DataFrame) -> DataFrame:
+    """Settle the documents longer than their source's mean first, and let the others make up for the rest.
+
+    The last document of a tree is rounded as a whole. If it is a long one, the words it
+    gets too many or too few are spread over the fractions of the short ones.
+    """
+    columns = ["source", "doc_id", "words", "p"]
+    long, short = units.where("words > mean").select(columns), units.where("words <= mean").select(columns)
+    settled = saved(rounded(long))
+    done = settled.toDF("of", "id", "extra")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of"))
+    rest = long.join(done, same).groupBy("of").agg(F.sum(F.col("words") * (F.col("p") - F.col("extra"))).alias("rest"))
+    room = short.groupBy("source").agg(F.sum("words").alias("room")).withColumnRenamed("source", "short_of")
+    shares = room.join(rest, F.col("short_of").eqNullSafe(F.col("of"))).select("short_of", (F.col("rest") / F.col("room")).alias("more"))
+    p = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("p") + F.coalesce("more", F.lit(0.0))))
+    shifted = short.join(shares, F.col("source").eqNullSafe(F.col("short_of")), "left").withColumn("p", p)
+    return settled.unionByName(rounded(saved(shifted.select(columns))))
+
+
 def copies(sizes: DataFrame) -> DataFrame:
     """Per doc_id and source: the source's size and target, and how often the mix takes the document."""
     documents = sizes.groupBy("doc_id", "source").agg(F.greatest(F.sum("size"), F.lit(1)).cast("double").alias("words"))
@@ -103,8 +122,7 @@ def copies(sizes: DataFrame) -> DataFrame:
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     planned = documents.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("wanted", wanted)
     planned = saved(planned.withColumn("whole", F.floor("wanted").cast("int")))
-    fractions = planned.withColumn("p", F.col("wanted") - F.col("whole")).where("p > 0").select("source", "doc_id", "words", "p")
-    extra = rounded(fractions).toDF("of", "id", "extra")
+    extra = long_then_short(planned.withColumn("p", F.col("wanted") - F.col("whole")).where("p > 0")).toDF("of", "id", "extra")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of"))
     return planned.join(extra, same, "left").select(
         "doc_id", "source", "source_size", "target", (F.col("whole") + F.coalesce("extra", F.lit(0))).alias("copies"))

@@ -7,7 +7,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm import decontamination, jaccard_join, mixing, quality_rules, sharding
+from barlytics.llm import decontamination, jaccard_join, lm_scoring, mixing, quality_rules, sharding
+from barlytics.llm.personal_data import find_personal_data as personal_data_spans
 from barlytics.llm.text import saved
 
 
@@ -48,3 +49,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.balanced_shards(rows, sharding.equal_text_links(docs))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how probable a small language model finds its words."""
+    return lm_scoring.score_documents(read(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts of certain personal data, a digest of their places, and all spans."""
+    found = personal_data_spans(read(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
+                        F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
