@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.text import SPACE, UPPER, WORD, saved, word_hashes
+from barlytics.llm.text import SPACE, UPPER, WORD, by_ids, saved, word_hashes
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
@@ -192,11 +192,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns.
 
-    The model is fitted in a first pass. The second pass judges each row by its own
-    text again, which costs less than shuffling texts to join verdicts to them.
+    Only the ids of rejected documents are joined back, so texts are shuffled only when
+    these are too many to send to every executor. Rows that repeat a rejected doc_id go
+    with it; rows without a doc_id stay.
     """
-    columns = docs.columns
-    own = docs.select("doc_id", "text")
-    model = fit_label_model(with_text_stats(own).drop("text"))
-    judged = with_verdict(with_text_stats(docs.select(F.struct(*columns).alias("_doc"), "text")), model)
-    return judged.where("kept").select("_doc.*")
+    return by_ids(docs, judge_quality(docs).where("not kept"), "left_anti")
