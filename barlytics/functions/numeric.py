@@ -10,7 +10,7 @@ from pyspark.sql import Column, functions as F
 # A signed decimal number with an optional exponent, and nothing else:
 # "12", "-0.5", "1.", ".5", "3e-2".  Text such as "", "1,000.5", "NaN",
 # "inf", "-" or "1d" does not convert.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INF = float("inf")
 

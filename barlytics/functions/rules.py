@@ -44,18 +44,18 @@ def position_size(price="close", atr="atr14", capital: float = CAPITAL,
     """Shares whose loss at a stop two ATRs below ``price`` equals ``capital * risk``.
 
     At least one share; one share when the stop is at or below zero; NULL when
-    the price or ATR is missing or the ATR is zero.  The quotient is taken as
+    the price or ATR is missing, or the ATR is zero or too small to change the price.  The quotient is taken as
     ``(m - m mod d) / d`` in double arithmetic and rounded to the nearest
     integer, which is how floor division of two doubles behaves in Python
     (100000 // 0.1 is 999999, where ``floor(m / d)`` gives 1000000).
     """
     p, a = _col(price), _col(atr)
     stop = p - F.lit(SIZING_ATR_MULTIPLE) * a
-    d = p - stop
+    d = F.nullif(p - stop, F.lit(0.0))
     m = F.lit(float(capital) * float(risk))
     quotient = F.round((m - m % d) / d).try_cast("long")
     return (
-        F.when(p.isNull() | a.isNull() | (a == 0), F.lit(None).cast("long"))
+        F.when(p.isNull() | a.isNull() | d.isNull(), F.lit(None).cast("long"))
         .when(stop <= 0, F.lit(1).cast("long"))
         .otherwise(F.greatest(F.lit(1).cast("long"), quotient))
     )

@@ -8,8 +8,7 @@ impossible date or time such as 20250230.
 
 from pyspark.sql import Column, functions as F
 
-_COMPACT = r"^[0-9]{14}$"
-COMPACT_FORMAT = "yyyyMMddHHmmss"
+_COMPACT = r"^[0-9]{12}[0-5][0-9]\z"
 
 
 def _col(c) -> Column:
@@ -30,7 +29,7 @@ def parse_compact_time(date_text, time_text=None) -> Column:
 
 def format_compact_time(ts) -> Column:
     """TIMESTAMP_NTZ to ``yyyyMMddHHmmss`` text."""
-    return F.date_format(_col(ts), COMPACT_FORMAT)
+    return F.regexp_replace(F.substring(_col(ts).cast("string"), 1, 19), "[^0-9]", "")
 
 
 def minutes(n) -> Column:

@@ -181,9 +181,8 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
 
 def normalize_request(watchlist: DataFrame) -> DataFrame:
     """Watchlist names as the tables spell them: trimmed and upper-cased."""
-    return watchlist.withColumn("exchange", F.upper(F.trim("exchange"))).withColumn(
-        "symbol", F.upper(F.trim("symbol"))
-    )
+    name = lambda c: F.upper(F.regexp_replace(c, r"^\s+|\s+\z", "")).alias(c)
+    return watchlist.withColumns({c: name(c) for c in ("exchange", "symbol")})
 
 
 def requested_series(watchlist: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def _differs(c: str) -> Column:
     """True when the group's values of ``c`` are not all equal (NULL equals NULL, NaN equals NaN)."""
     n = F.count(F.lit(1))
     present = F.count(c)
-    return ((present > 0) & (present < n)) | (F.min(c) != F.max(c))
+    return ((present > 0) & (present < n)) | F.coalesce(F.min(c) != F.max(c), F.lit(False))
 
 
 def conflicting_bar_revisions(bar_history: DataFrame) -> DataFrame:

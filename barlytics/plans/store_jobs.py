@@ -346,14 +346,11 @@ def merge_bars(store_rows: DataFrame, incoming: DataFrame) -> DataFrame:
 def bar_store_upsert(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Merge freshly ingested page bars into the stored bar table.
 
-    The first merge starts from ``bar_history``; later merges start from the
-    newest committed store version, so rerunning with the same incoming
-    bars changes nothing.  Each merge is written as a new version and
+    Every merge starts from ``bar_history``, so it sees rows added since the last
+    one, and rerunning with the same incoming bars changes nothing.  Each merge is written as a new version and
     readers switch to it only once it has committed.
     """
     out_dir = out_dir or job_dir(spark, "bar_store", base)
-    current = sinks.read_versioned(spark, out_dir, MERGED_STORE)
-    store_rows = current if current is not None else read_table(spark, base, "bar_history")
-    merged = merge_bars(store_rows, ingested_bars(spark, base))
+    merged = merge_bars(read_table(spark, base, "bar_history"), ingested_bars(spark, base))
     target = sinks.write_versioned(merged, out_dir)
     return spark.read.schema(MERGED_STORE).parquet(target)

@@ -12,7 +12,7 @@ or non-JSON body decodes to NULL fields and marks the page failed).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from barlytics.functions.numeric import is_decimal_text, parse_decimal
 from barlytics.functions.timefmt import format_compact_time, minutes, parse_compact_time
@@ -25,7 +25,9 @@ NUMERIC_FIELDS = (("open", "open"), ("high", "high"), ("low", "low"), ("last", "
 
 def decode_pages(quote_pages: DataFrame) -> DataFrame:
     """Add ``ok``, ``n_records``, ``next`` and the decoded ``output2`` to every page."""
-    body = F.from_json("body", PAGE_BODY)
+    # Read as an array of one, a body with anything after its object does not decode.
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(PAGE_BODY))
+    body = F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0)))
     decoded = quote_pages.withColumn("_body", body)
     records = F.col("_body.output2")
     n = F.coalesce(F.when(records.isNotNull(), F.size(records)), F.lit(0))
