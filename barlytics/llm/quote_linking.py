@@ -48,19 +48,18 @@ def conversations(messages: DataFrame) -> DataFrame:
 
     ``conversation_id`` is the first message, ``depth`` the number of replies before this
     one. Ordering a conversation by depth and ``sent`` puts every reply after its parent.
-    Each round doubles the distance looked back, so long threads need few rounds.
+    Each round doubles the distance looked back, so long threads need few rounds, and
+    only messages that have not reached their first message take part.
     """
     texts = saved(parsed(messages))
     replies = saved(parents(texts))
     known = texts.select("message_id").distinct().join(replies, "message_id", "left")
     up = saved(known.select("message_id", F.coalesce("parent_id", "message_id").alias("top"),
-                            F.col("parent_id").isNotNull().cast("int").alias("depth")))
-    while True:
+                            F.col("parent_id").isNotNull().cast("int").alias("depth"), F.col("parent_id").isNotNull().alias("open")))
+    while not up.where("open").isEmpty():
         above = up.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        up = saved(up.join(above, "top").select("message_id", F.col("next").alias("top"),
-                                                (F.col("depth") + F.col("more")).alias("depth"), "more"))
-        if up.where("more > 0").isEmpty():
-            break
-        up = up.drop("more")
+        moved = up.where("open").join(above, "top").select(
+            "message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("open"))
+        up = saved(up.where("not open").unionByName(moved))
     placed = up.select("message_id", F.col("top").alias("conversation_id"), "depth")
     return texts.drop("lines").join(placed, "message_id").join(replies, "message_id", "left")
