@@ -12,8 +12,9 @@ Two documents link when the Jaccard similarity of their shingle sets is at least
    takes a longer one, and its partners then need as many more shared shingles before
    they are compared.
 5. Each class is first compared with the most central class that shares its shingles.
-   Classes around the same centre then meet only where they differ from it alike, and
-   classes around different centres by their prefixes.
+   Classes around the same centre then meet only where they differ from it alike. Each
+   class is also compared with the centre of the largest other group it shares shingles
+   with. What is still apart after that meets by its prefixes.
 
 Texts without words have an empty set and link with nothing. Repeated rows and null
 texts are allowed, and an empty table gives an empty result.
@@ -162,6 +163,22 @@ def central_pairs(keys: DataFrame) -> DataFrame:
     return named.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
 
 
+def pairs_with_main_family(keys: DataFrame) -> DataFrame:
+    """Each class with the centre of another family, the one that most of its shingles lead to.
+
+    A shingle leads to the family that offers it most often. So a class that first met a
+    neighbour outside a large group still meets the centre of that group.
+    """
+    main = (
+        keys.groupBy("shingle", "family").agg(F.count("*").alias("rows"), F.avg("n").alias("n2")).groupBy("shingle")
+        .agg(F.max(F.struct("rows", F.col("family").alias("b"), "n2")).alias("main"), F.count("*").alias("families"))
+        .where("families > 1").select("shingle", "main.b", "main.n2")
+    )
+    named = keys.join(main, "shingle").where((F.col("family") != F.col("b")) & close_sizes())
+    times = named.groupBy(F.col("doc_id").alias("a"), "b", "component").agg(F.count("*").alias("times"))
+    return times.groupBy("a", "component").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
+
+
 def with_labels(keys: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     """Add the label of each class; a class without one is labelled by itself."""
     joined = keys.join(labels.toDF("doc_id", name), "doc_id", "left")
@@ -171,6 +188,8 @@ def with_labels(keys: DataFrame, labels: DataFrame, name: str) -> DataFrame:
 def pairs_across(keys: DataFrame, label: str) -> DataFrame:
     """Candidates of different ``label`` and component that share as many shingles as either requires.
 
+    Classes that were compared with the same centre, the second one (``also``) included, are no candidates.
+
     Only members outside a shingle's most frequent label are paired, with all others, so a
     large group of one label makes no pairs within itself.
     """
@@ -180,8 +199,11 @@ def pairs_across(keys: DataFrame, label: str) -> DataFrame:
         .where("labels > 1").drop("labels")
     )
     mixed = saved(keys.join(main, "shingle"))
-    other = mixed.select("shingle", *[F.col(c).alias(c + "2") for c in ("doc_id", "n", "matches", "place", "component", label)])
-    apart = (F.col("component") != F.col("component2")) & (F.col(label) != F.col(label + "2"))
+    other = mixed.select("shingle", *[F.col(c).alias(c + "2") for c in ("doc_id", "n", "matches", "place", "component", "also", label)])
+    apart = F.col("component") != F.col("component2")
+    for mine in (label, "also"):
+        for theirs in (label + "2", "also2"):
+            apart &= F.col(mine) != F.col(theirs)
     once = (F.col(label + "2") == F.col("main")) | (F.col("doc_id") < F.col("doc_id2"))
     smaller = F.least("n", "n2")
     sure = F.least(F.ceil(smaller * PERCENT / 100), 16 + F.floor(smaller / 10))
@@ -206,7 +228,7 @@ def pairs_around_centres(stars: DataFrame, parts: DataFrame) -> DataFrame:
     rows = stars.select("a", "b", "linked", "n", "centre", F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
     missed = rows.where("not linked").select("b").distinct()
     used = rows.groupBy("b", "shingle").agg(F.count("*").alias("df")).where("df > 1")
-    by_class = Window.partitionBy("a")
+    by_class = Window.partitionBy("a", "b")
     common = F.floor(F.col("all") / 2 + (F.col("centre") - F.col("n")) / 18)
     ranked = (
         rows.join(missed, "b", "left_semi").join(used, ["b", "shingle"])
@@ -239,14 +261,21 @@ def link_similar(docs: DataFrame) -> DataFrame:
     sets = saved(shingle_rows(by_ids(docs, keys), "doc_id long, shingles array<long>", lambda i, s: (i, s)))
 
     stars = saved(compared(central_pairs(keys), sets))
+    parts = connected_components(stars.where("linked").select("a", "b"))
+    families = stars.select("a", "b").join(stars.select(F.col("b").alias("a")).distinct(), "a", "left_anti")
+    in_families = saved(with_labels(keys, families, "family"))
+    second = with_labels(pairs_with_main_family(with_labels(in_families, parts, "component"))
+                         .withColumnRenamed("b", "doc_id"), parts, "other")
+    second = saved(second.where("component != other").select("a", F.col("doc_id").alias("b")))
+    # A class that is a centre itself may have been compared with the centre of a larger family at first.
+    also = second.union(stars.select("a", "b").join(second.select("a"), "a", "left_anti"))
+    stars = saved(stars.union(compared(second, sets)))
     links = stars.where("linked").select("a", "b")
     parts = connected_components(links)
     around = compared(pairs_around_centres(stars, parts), sets).where("linked").select("a", "b")
     links = saved(links.union(around))
     parts = connected_components(links)
-    centres = stars.select("b").distinct()
-    families = stars.select("a", "b").join(centres.toDF("a"), "a", "left_anti")
-    labelled = with_labels(with_labels(keys, families, "family"), parts, "component")
+    labelled = with_labels(with_labels(in_families, also, "also"), parts, "component")
     across = compared(pairs_across(labelled, "family"), sets).where("linked").select("a", "b")
     parts = connected_components(links.union(across)).toDF("first", "component")
     component = F.coalesce("component", "first", "doc_id").alias("component_id")
