@@ -1,10 +1,9 @@
 """Bar-table operators: the clean store view, positions, changes, gaps,
 resampling, appends and watchlist lookups.
 
-Per-series work in time order is either one window per series (a single
-shuffle and sort shared by chained operators) or, with ``split``, runs over
-time blocks of each series (see :mod:`barlytics.operators.blocks`) so that no
-series, however long, is one task.
+Per-series work in time order is one window per series: a single shuffle and
+sort that chained operators share. A series cannot outgrow a task, since its bars
+are at least a minute apart: about 98,000 a year within trading hours.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from barlytics import SERIES_KEYS
-from barlytics.operators.blocks import block_keys, block_offsets, per_block, with_blocks
 from barlytics.functions.numeric import finite_or_null
 from barlytics.schemas import PRICE_COLUMNS
 
@@ -31,26 +29,15 @@ def trailing(n: int, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts") -> Windo
     return series_window(keys, ts).rowsBetween(-(n - 1), 0)
 
 
-def latest_revision(bar_history: DataFrame, keys: Sequence[str] = SERIES_KEYS, split: bool = False) -> DataFrame:
+def latest_revision(bar_history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """One bar per series and ``ts``: the latest load wins, ties by higher ``row_id``.
 
-    NaN and infinite prices or volumes become NULL.  With ``split`` the
-    reduction is an aggregate keyed by ``(series, ts)`` keeping the row with
-    the greatest ``(loaded_at, row_id)``: it combines map-side, so replayed
-    copies collapse before the shuffle, and a series spreads over many
-    tasks.  Without it, a window over the series ordered by
+    NaN and infinite prices or volumes become NULL.  A window over the series ordered by
     ``(ts, loaded_at desc, row_id desc)`` keeps the first row of each ``ts``;
     its output is clustered by series and sorted by ``ts``, which the
     per-series indicator windows then reuse with no further shuffle.
     """
     kept = (*PRICE_COLUMNS, "source", "loaded_at", "row_id")
-    if split:
-        winner = F.max_by(F.struct(*kept), F.struct("loaded_at", "row_id")).alias("_w")
-        return bar_history.groupBy(*keys, "ts").agg(winner).select(
-            *keys, "ts",
-            *[finite_or_null(F.col("_w")[c]).alias(c) for c in PRICE_COLUMNS],
-            *[F.col("_w")[c].alias(c) for c in kept[len(PRICE_COLUMNS):]],
-        )
     order = Window.partitionBy(*keys).orderBy(
         F.col("ts"), F.col("loaded_at").desc(), F.col("row_id").desc()
     )
@@ -65,49 +52,36 @@ def latest_revision(bar_history: DataFrame, keys: Sequence[str] = SERIES_KEYS, s
     )
 
 
-def store_bars(bar_history: DataFrame, split: bool = False) -> DataFrame:
+def store_bars(bar_history: DataFrame) -> DataFrame:
     """The clean bar view of a stored bar table (see :func:`latest_revision`)."""
-    return latest_revision(bar_history, split=split)
+    return latest_revision(bar_history)
 
 
-def bar_positions(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts",
-                  split: bool = False) -> DataFrame:
-    """0-based position of each bar in time order within its series.
-
-    With ``split``, numbered within time blocks, then offset by the bars of
-    the series' earlier blocks (a table of one row per block).
-    """
-    if not split:
-        return bars.withColumn("pos", (F.row_number().over(series_window(keys, ts)) - 1).cast("long"))
-    staged = with_blocks(bars, ts)
-    bk = block_keys(keys)
-    within = F.row_number().over(Window.partitionBy(*bk).orderBy(ts))
-    offsets = block_offsets(staged, keys).select(*bk, "_off")
-    return (
-        staged.withColumn("_rn", within).join(offsets, bk, "left")
-        .withColumn("pos", (F.col("_off") + F.col("_rn") - 1).cast("long"))
-        .drop("_rn", "_off", bk[-1])
-    )
+def bar_positions(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts") -> DataFrame:
+    """0-based position of each bar in time order within its series."""
+    return bars.withColumn("pos", (F.row_number().over(series_window(keys, ts)) - 1).cast("long"))
 
 
 def bar_changes(bars: DataFrame, col: str = "close", n: int = 1,
-                keys: Sequence[str] = SERIES_KEYS, ts: str = "ts", split: bool = False) -> DataFrame:
+                keys: Sequence[str] = SERIES_KEYS, ts: str = "ts") -> DataFrame:
     """The value ``n`` bars back and the change since then (``prev_close``, ``close_change``)."""
-    def change(d: DataFrame, k: Sequence[str]) -> DataFrame:
-        prev = F.lag(col, n).over(series_window(k, ts))
-        return d.withColumn(f"prev_{col}", prev).withColumn(f"{col}_change", F.col(col) - F.col(f"prev_{col}"))
+    prev = F.lag(col, n).over(series_window(keys, ts))
+    return bars.withColumn(f"prev_{col}", prev).withColumn(f"{col}_change", F.col(col) - F.col(f"prev_{col}"))
+
 
-    return per_block(bars, n, change, keys, ts, split)
+def micros_of_day(t: Column) -> Column:
+    return (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * 1_000_000 + (
+        F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
 
 def micros_between(start, end) -> Column:
-    """Microseconds from ``start`` to ``end`` (zone-less timestamps)."""
+    """Microseconds from ``start`` to ``end`` (zone-less timestamps), whatever the session's time zone."""
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e)
+    return F.date_diff(e, s).cast("long") * 86_400_000_000 + micros_of_day(e) - micros_of_day(s)
 
 
-def bar_gaps(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts", split: bool = False) -> DataFrame:
+def bar_gaps(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts") -> DataFrame:
     """Holes inside a trading day: consecutive bars further apart than one interval.
 
     ``missing`` is the number of whole intervals that fit in the hole.  Pairs
@@ -115,8 +89,7 @@ def bar_gaps(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts",
     """
     step = F.col("interval_min").cast("long") * F.lit(60_000_000)
     d = micros_between("prev_ts", ts)
-    pairs = per_block(bars.select(*keys, ts), 1,
-                      lambda b, k: b.withColumn("prev_ts", F.lag(ts).over(series_window(k, ts))), keys, ts, split)
+    pairs = bars.select(*keys, ts).withColumn("prev_ts", F.lag(ts).over(series_window(keys, ts)))
     return (
         pairs
         .where(F.col("prev_ts").isNotNull()
@@ -131,8 +104,8 @@ def bucket_start(ts: str | Column, minutes: int | Column) -> Column:
     t = F.col(ts) if isinstance(ts, str) else ts
     n = F.lit(minutes) if isinstance(minutes, int) else minutes
     epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    since = F.timestamp_diff("MINUTE", epoch, t)
-    return F.timestamp_add("MINUTE", F.floor(since / n) * n, epoch)
+    since = F.date_diff(t, epoch) * 1440 + F.hour(t) * 60 + F.minute(t)
+    return epoch + F.make_dt_interval(mins=(F.floor(since / n) * n).cast("int"))
 
 
 def resample_bars(bars: DataFrame, source_intervals: Sequence[int] = (1, 5),
@@ -200,53 +173,37 @@ def watchlist_bars(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def newest_ranks(bars: DataFrame, reach: DataFrame | int, keys: Sequence[str] = SERIES_KEYS,
-                 ts: str = "ts", split: bool = False) -> DataFrame:
+                 ts: str = "ts") -> DataFrame:
     """Bars of each series ranked newest first (``_rank`` 1 is the newest), up to its reach.
 
     ``reach`` is a number of bars, or a table of ``keys`` and ``_reach``
-    (series absent from it are dropped).  With ``split`` only the time
-    blocks that can hold a series' newest bars are ranked: the per-block
-    counts give the bars in later blocks, and the rank is that plus the
-    rank within the block.
+    (series absent from it are dropped).
     """
     if isinstance(reach, int):
         staged = bars.withColumn("_reach", F.lit(reach))
-        limits = None
     else:
         staged = bars.join(reach.select(*keys, "_reach"), list(keys), "inner")
-        limits = reach.select(*keys, "_reach")
-    newest = F.col(ts).desc()
-    if not split:
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(newest))
-        return staged.withColumn("_rank", rank).where(F.col("_rank") <= F.col("_reach"))
-    staged = with_blocks(staged, ts)
-    bk = block_keys(keys)
-    later = Window.partitionBy(*keys).orderBy(F.col(bk[-1]).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = block_offsets(staged, keys).withColumn("_after", F.coalesce(F.sum("_n").over(later), F.lit(0)))
-    blocks = (blocks.join(limits, list(keys), "inner") if limits is not None
-              else blocks.withColumn("_reach", F.lit(reach)))
-    wanted = blocks.where(F.col("_after") < F.col("_reach")).select(*bk, "_after")
-    rank = F.col("_after") + F.row_number().over(Window.partitionBy(*bk).orderBy(newest))
-    return (
-        staged.join(wanted, bk, "inner").withColumn("_rank", rank)
-        .where(F.col("_rank") <= F.col("_reach")).drop("_after", bk[-1])
-    )
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(ts).desc()))
+    return staged.withColumn("_rank", rank).where(F.col("_rank") <= F.col("_reach"))
 
 
 def recent_bars(bars: DataFrame, watchlist: DataFrame, bars_per_page: int = 120,
-                split: bool = False) -> DataFrame:
+                until: str | None = None) -> DataFrame:
     """Per watchlist request, the newest ``bars_per_page * max(pages, 1)`` bars of its series.
 
     Only requested series are ranked (newest first), and each series keeps
     the ranks up to its largest request before the requests are joined back
     on the series, so repeated requests never pair with a whole series.
+    With ``until`` only bars at or before that time count.
     """
+    if until is not None:
+        bars = bars.where(F.col("ts") <= F.lit(until).cast("timestamp_ntz"))
     req = normalize_request(watchlist).select(
         "watch_id", *SERIES_KEYS,
         (F.greatest(F.col("pages"), F.lit(1)) * F.lit(bars_per_page)).alias("_limit"),
     )
     reach = req.groupBy(*SERIES_KEYS).agg(F.max("_limit").alias("_reach"))
-    ranked = newest_ranks(bars.select(*SERIES_KEYS, "ts", "close"), reach, SERIES_KEYS, "ts", split)
+    ranked = newest_ranks(bars.select(*SERIES_KEYS, "ts", "close"), reach, SERIES_KEYS, "ts")
     return (
         req.join(ranked, list(SERIES_KEYS), "inner")
         .where(F.col("_rank") <= F.col("_limit"))

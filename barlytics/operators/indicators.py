@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from barlytics import SERIES_KEYS
 from barlytics.operators.bars import series_window, trailing
-from barlytics.operators.blocks import HOME, block_keys, with_blocks, with_halo
 
 _INF = float("inf")
 
@@ -129,18 +128,3 @@ def with_window_indicators(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) ->
     df = with_momentum(df, 10, keys=keys)
     df = with_bollinger(df, 20, 2.0, keys=keys)
     return with_atr(df, 14, keys=keys)
-
-
-# Bars the standard window set looks back (Bollinger's 20-bar frame reaches 19
-# back; RSI and ATR reach 14 through their one-bar change), with one to spare.
-WINDOW_LOOKBACK = 20
-
-
-def blocked_window_indicators(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """:func:`with_window_indicators` over time blocks with halos, so a long series is many tasks.
-
-    Returns each block's own bars with the block column kept, ready for the
-    block-parallel EMA scan to reuse the same partitioning.
-    """
-    staged = with_halo(with_blocks(bars), WINDOW_LOOKBACK, keys)
-    return with_window_indicators(staged, block_keys(keys)).where(F.col(HOME)).drop(HOME)

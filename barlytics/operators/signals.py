@@ -18,8 +18,7 @@ from barlytics.functions.rules import (
     position_size, signal_label, trailing_stop,
 )
 from barlytics.operators.bars import normalize_request, series_window
-from barlytics.operators.blocks import BLOCK, block_keys, per_block, with_blocks
-from barlytics.operators.indicators import blocked_window_indicators, with_window_indicators
+from barlytics.operators.indicators import with_window_indicators
 from barlytics.operators.smoothing import STANDARD_MACD, STANDARD_SPANS, with_emas
 from barlytics.schemas import PRICE_COLUMNS
 
@@ -29,25 +28,19 @@ INDICATOR_COLUMNS = (
 )
 
 
-def indicator_table(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, split: bool = False) -> DataFrame:
+def indicator_table(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The standard indicator set on every bar, each over the whole series.
 
     EMA 10/20/50, RSI14, MOM10, Bollinger (20, 2), MACD (12, 26, 9) and ATR14.
     Input bar columns pass through.  Window indicators come first so the EMA
-    scan reuses their shuffle and sort.  With ``split`` series are cut into
-    time blocks: the window indicators run per block with halos and the EMA
-    runs block-parallel on the same ``(series, block)`` partitioning.
+    scan reuses their shuffle and sort.
     """
     cols = [*keys, "ts", *PRICE_COLUMNS]
-    staged = _window_stage(bars.select(*cols), keys, split)
-    out = with_emas(staged, STANDARD_SPANS, STANDARD_MACD, keys=keys, split=split).drop(BLOCK)
+    staged = with_window_indicators(bars.select(*cols), keys)
+    out = with_emas(staged, STANDARD_SPANS, STANDARD_MACD, keys=keys)
     return out.select(*cols, *INDICATOR_COLUMNS)
 
 
-def _window_stage(bars: DataFrame, keys: Sequence[str], split: bool) -> DataFrame:
-    return blocked_window_indicators(bars, keys) if split else with_window_indicators(bars, keys)
-
-
 def with_signals(indicators: DataFrame, multiplier: float = STOP_MULTIPLIER) -> DataFrame:
     """Add ``trailing_stop`` (close - multiplier * ATR14) and the BUY / SELL / HOLD ``signal``."""
     return indicators.withColumn("trailing_stop", trailing_stop("close", "atr14", multiplier)).withColumn(
@@ -55,9 +48,9 @@ def with_signals(indicators: DataFrame, multiplier: float = STOP_MULTIPLIER) ->
     )
 
 
-def signal_table(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, split: bool = False) -> DataFrame:
+def signal_table(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Every bar with its indicators, stop and label."""
-    return with_signals(indicator_table(bars, keys, split))
+    return with_signals(indicator_table(bars, keys))
 
 
 def with_position_size(df: DataFrame, capital: float = CAPITAL, risk: float = RISK_PER_TRADE,
@@ -123,46 +116,31 @@ def watchlist_orders(watchlist: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous(signals: DataFrame, keys: Sequence[str], split: bool) -> DataFrame:
-    """Labels with the previous bar's ``prev_ts`` and ``prev_signal`` (a one-bar halo when split)."""
-    def previous(d: DataFrame, k: Sequence[str]) -> DataFrame:
-        w = series_window(k)
-        return d.withColumn("prev_ts", F.lag("ts").over(w)).withColumn("prev_signal", F.lag("signal").over(w))
-
-    return per_block(signals.select(*keys, "ts", "signal"), 1, previous, keys, split=split)
+def _with_previous(signals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Labels with the previous bar's ``prev_ts`` and ``prev_signal``."""
+    w = series_window(keys)
+    return signals.select(*keys, "ts", "signal", F.lag("ts").over(w).alias("prev_ts"), F.lag("signal").over(w).alias("prev_signal"))
 
 
-def signal_changes(signals: DataFrame, keys: Sequence[str] = SERIES_KEYS, split: bool = False) -> DataFrame:
+def signal_changes(signals: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Every bar whose label differs from the previous bar's label."""
     return (
-        _with_previous(signals, keys, split)
+        _with_previous(signals, keys)
         .where(F.col("prev_signal").isNotNull() & (F.col("prev_signal") != F.col("signal")))
         .select(*keys, "ts", "prev_ts", "prev_signal", "signal")
     )
 
 
-def signal_streaks(signals: DataFrame, keys: Sequence[str] = SERIES_KEYS, split: bool = False) -> DataFrame:
+def signal_streaks(signals: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Maximal runs of consecutive bars with the same label.
 
     A running count of label changes numbers the runs, and one aggregate per
-    (series, run), combined map-side, measures them.  Split, the count runs
-    per time block and is offset by the changes in the series' earlier
-    blocks (a table of one row per block), so a run may span many blocks.
+    (series, run), combined map-side, measures them.
     """
-    flagged = _with_previous(signals, keys, split).withColumn(
+    flagged = _with_previous(signals, keys).withColumn(
         "_chg", F.when(F.col("prev_signal").eqNullSafe(F.col("signal")), 0).otherwise(1))
     upto = Window.unboundedPreceding, 0
-    if not split:
-        runs = flagged.withColumn("_run", F.sum("_chg").over(series_window(keys).rowsBetween(*upto)))
-    else:
-        staged = with_blocks(flagged)
-        bk = block_keys(keys)
-        before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = staged.groupBy(*bk).agg(F.sum("_chg").alias("_s")).withColumn(
-            "_off", F.coalesce(F.sum("_s").over(before), F.lit(0)))
-        inside = F.sum("_chg").over(Window.partitionBy(*bk).orderBy("ts").rowsBetween(*upto))
-        runs = staged.withColumn("_in", inside).join(offsets.select(*bk, "_off"), bk).withColumn(
-            "_run", F.col("_off") + F.col("_in"))
+    runs = flagged.withColumn("_run", F.sum("_chg").over(series_window(keys).rowsBetween(*upto)))
     return runs.groupBy(*keys, "_run").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
         F.first("signal").alias("signal"), F.count(F.lit(1)).alias("n_bars"),
@@ -230,8 +208,7 @@ def timeframe_agreement(latest: DataFrame, fast: int = 15, slow: int = 30) -> Da
 
 
 def span_sweep(bars: DataFrame, fast_spans: Sequence[int] = (5, 10, 20),
-               slow_spans: Sequence[int] = (20, 50, 100), keys: Sequence[str] = SERIES_KEYS,
-               split: bool = False) -> DataFrame:
+               slow_spans: Sequence[int] = (20, 50, 100), keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Label counts per series when the fast / slow EMA pair of the rule is swapped for each grid pair.
 
     All spans come out of one EMA scan; the grid is unpivoted into rows
@@ -239,8 +216,8 @@ def span_sweep(bars: DataFrame, fast_spans: Sequence[int] = (5, 10, 20),
     """
     spans = sorted(set(fast_spans) | set(slow_spans))
     cols = [*keys, "ts", *PRICE_COLUMNS]
-    staged = _window_stage(bars.select(*cols), keys, split)
-    emas = with_emas(staged, {f"_e{s}": s for s in spans}, STANDARD_MACD, keys=keys, split=split).drop(BLOCK)
+    staged = with_window_indicators(bars.select(*cols), keys)
+    emas = with_emas(staged, {f"_e{s}": s for s in spans}, STANDARD_MACD, keys=keys)
     pairs = [(f, s) for f in fast_spans for s in slow_spans if f < s]
     grid = F.explode(F.array(*[
         F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow"),

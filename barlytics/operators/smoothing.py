@@ -2,13 +2,9 @@
 
 ``y1 = x1``, ``yt = (1 - a) * y(t-1) + a * xt`` with ``a = 2 / (span + 1)``:
 each value depends on the previous output, which no Spark window function
-expresses.  The recursion is affine in the previous mean, so it runs
-block-parallel: every ``(series, time block)`` is smoothed on its own in
-``mapInPandas`` (pandas' exponential mean, ``adjust=False``, carrying state
-across Arrow batches so memory stays one batch), together with each bar's
-sensitivity to the block's starting mean.  A sequential pass over the small
-table of block summaries then finds the mean every block really starts
-from, and a join corrects the bars.  A long series is many tasks, not one.
+expresses.  Each series is one sequential scan in ``mapInPandas`` (pandas'
+exponential mean, ``adjust=False``), over bars clustered by series and sorted by
+time.  State is carried across Arrow batches, so memory stays one batch.
 
 Missing values follow pandas' rule: before the first observation the mean
 is missing; a missing value repeats the previous mean; an observation ``x``
@@ -27,7 +23,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from barlytics import SERIES_KEYS
-from barlytics.operators.blocks import BLOCK, block_keys, with_blocks
 
 # The scan runs in Python workers, which need not have this package
 # installed: its functions travel with the task, pickled by value.
@@ -167,195 +162,19 @@ def _series_emas(df: DataFrame, span_map: dict[str, int], macd, source: str, key
 
 
 
-
-def _local_ewm(x: np.ndarray, group: np.ndarray, span: int, carry):
-    """Block-local means ``L`` and their sensitivity ``P`` to the block's first mean.
-
-    Each group starts afresh at its first observation, except group 0 when
-    ``carry`` = ``(y, gap, p)`` continues it from the previous batch.  After
-    the first observation the recursion is affine in that mean: an
-    observation ``g`` bars after the last scales it by ``c / (c + a)`` with
-    ``c = (1-a)^g`` and a missing bar leaves it alone, so ``P`` is the running
-    product of those factors.  Returns ``(L, P, end)`` with ``end`` the
-    ``(y, gap, p)`` state of the last group, or None before any observation.
-    """
-    a = 2.0 / (span + 1.0)
-    q = 1.0 - a
-    n = len(x)
-    states = {0: (carry[0], carry[1])} if carry is not None else {}
-    L, end = _ewm(x, group, span, states)
-    idx = np.arange(n, dtype="float64")
-    obs = ~np.isnan(x)
-    seen = pd.Series(np.where(obs, idx, np.nan)).groupby(group).ffill()
-    prev = seen.groupby(group).shift(1).to_numpy()
-    if carry is not None:
-        first = group == 0
-        prev = np.where(first & np.isnan(prev), -1.0 - carry[1], prev)
-    with np.errstate(over="ignore", under="ignore", invalid="ignore"):
-        c = np.power(q, idx - prev)
-        factor = np.where(obs & ~np.isnan(prev), c / (c + a), 1.0)
-    P = pd.Series(factor).groupby(group).cumprod().to_numpy()
-    if carry is not None:
-        P = np.where(group == 0, P * carry[2], P)
-    end_state = None if end is None else (end[0], end[1], float(P[-1]))
-    return L, P, end_state
-
-
-def _local_factory(gkeys: Sequence[str], source: str, specs: dict[str, int]):
-    gkeys = list(gkeys)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_key = None
-        carry: dict[str, tuple] = {}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            starts = _series_starts(pdf, gkeys)
-            group = np.cumsum(starts) - 1
-            continues = carry_key is not None and tuple(pdf[k].iloc[0] for k in gkeys) == carry_key
-            x = pdf[source].to_numpy(dtype="float64", na_value=np.nan)
-            out, new_carry = {}, {}
-            for name, span in specs.items():
-                st = carry.get(name) if continues else None
-                out[f"_L_{name}"], out[f"_P_{name}"], new_carry[name] = _local_ewm(x, group, span, st)
-            carry = new_carry
-            carry_key = tuple(pdf[k].iloc[-1] for k in gkeys)
-            yield pdf.assign(**out)
-
-    return scan
-
-
-def _chain_factory(keys: Sequence[str], specs: dict[str, int], seeded: bool):
-    """Walk each series' block summaries in order, carrying the true mean into every block."""
-    keys = list(keys)
-
-    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_key = None
-        state: dict[str, tuple | None] = {}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            key_rows = list(zip(*[pdf[k].tolist() for k in keys]))
-            n = pdf["_n"].to_numpy(dtype="int64")
-            f = pdf["_f"].to_numpy(dtype="float64", na_value=np.nan)
-            lo = pdf["_lo"].to_numpy(dtype="float64", na_value=np.nan)
-            xf = pdf["_xf"].to_numpy(dtype="float64", na_value=np.nan)
-            cols = {}
-            for name, span in specs.items():
-                a = 2.0 / (span + 1.0)
-                q = 1.0 - a
-                lend = pdf[f"_Lend_{name}"].to_numpy(dtype="float64", na_value=np.nan)
-                pend = pdf[f"_Pend_{name}"].to_numpy(dtype="float64", na_value=np.nan)
-                if seeded:
-                    sy = pdf[f"_seed_{name}"].to_numpy(dtype="float64", na_value=np.nan)
-                    sg = pdf[f"_seedgap_{name}"].to_numpy(dtype="float64", na_value=np.nan)
-                yin = np.full(len(pdf), np.nan)
-                yf = np.full(len(pdf), np.nan)
-                prev_key = carry_key
-                st = state.get(name)
-                for i, key in enumerate(key_rows):
-                    if key != prev_key:
-                        st = None
-                        if seeded and not np.isnan(sy[i]):
-                            st = (float(sy[i]), 0 if np.isnan(sg[i]) else int(sg[i]))
-                    prev_key = key
-                    if st is not None:
-                        yin[i] = st[0]
-                    if np.isnan(f[i]):
-                        if st is not None:
-                            st = (st[0], st[1] + int(n[i]))
-                        continue
-                    if st is None or st[0] == xf[i]:
-                        first = xf[i]
-                    else:
-                        c = q ** (st[1] + f[i] + 1.0)
-                        first = (c * st[0] + a * xf[i]) / (c + a)
-                    yf[i] = first
-                    st = (float(lend[i] + pend[i] * (first - xf[i])), int(n[i] - 1 - lo[i]))
-                state[name] = st
-                cols[f"_yin_{name}"] = yin
-                cols[f"_yf_{name}"] = yf
-            carry_key = key_rows[-1]
-            yield pdf[keys + [BLOCK, "_f", "_xf"]].assign(**cols)
-
-    return chain
-
-
-def _blocked_ewm(df: DataFrame, source: str, specs: dict[str, int], keys: Sequence[str],
-                 ts: str, seeds: DataFrame | None) -> DataFrame:
-    """Add one exponential mean of ``source`` per ``specs`` entry, block-parallel and exact.
-
-    1. A scan per ``(series, block)`` (``mapInPandas``) computes means that
-       start afresh in the block and their sensitivity to its first mean.
-    2. One summary row per block (an aggregate over the already partitioned
-       scan output) feeds a sequential pass over each series' blocks, which
-       works out the mean every block really starts from.
-    3. A join on ``(series, block)`` corrects every bar; the bars do not move
-       again, only the block table does.
-    """
-    bk = block_keys(keys)
-    staged = df.withColumn("_i", F.row_number().over(Window.partitionBy(*bk).orderBy(ts)) - F.lit(1))
-    extra = [T.StructField(f"_{p}_{name}", T.DoubleType(), True) for name in specs for p in ("L", "P")]
-    local = staged.mapInPandas(_local_factory(bk, source, specs), T.StructType(list(staged.schema.fields) + extra))
-    obs_i = F.when(F.col(source).isNotNull() & ~F.isnan(F.col(source)), F.col("_i"))
-    aggs = [F.count(F.lit(1)).alias("_n"), F.min(obs_i).alias("_f"), F.max(obs_i).alias("_lo"),
-            F.min_by(F.col(source), obs_i).cast("double").alias("_xf")]
-    for name in specs:
-        aggs += [F.max_by(f"_L_{name}", "_i").alias(f"_Lend_{name}"), F.max_by(f"_P_{name}", "_i").alias(f"_Pend_{name}")]
-    summary = local.groupBy(*bk).agg(*aggs)
-    seeded = seeds is not None
-    if seeded:
-        wanted = [c for name in specs for c in (f"_seed_{name}", f"_seedgap_{name}")]
-        seed_cols = [F.col(c) if c in seeds.columns else F.lit(None).cast("double").alias(c) for c in wanted]
-        summary = summary.join(seeds.select(*keys, *seed_cols), list(keys), "left")
-    out_fields = [summary.schema[c] for c in (*bk, "_f", "_xf")] + [
-        T.StructField(f"_{p}_{name}", T.DoubleType(), True) for name in specs for p in ("yin", "yf")]
-    starts = summary.repartition(*keys).sortWithinPartitions(*bk).mapInPandas(
-        _chain_factory(keys, specs, seeded), T.StructType(out_fields))
-    fixed = local.join(starts, bk, "left")
-    for name in specs:
-        value = F.col(f"_L_{name}") + F.col(f"_P_{name}") * (F.col(f"_yf_{name}") - F.col("_xf"))
-        fixed = fixed.withColumn(name, F.when(F.col("_f").isNull() | (F.col("_i") < F.col("_f")),
-                                              F.col(f"_yin_{name}")).otherwise(value))
-    helper = ["_i", "_xf", "_f"] + [f"_{p}_{name}" for name in specs for p in ("L", "P", "yin", "yf")]
-    return fixed.drop(*helper)
-
-
 def with_emas(df: DataFrame, spans: Sequence[int] | dict[str, int] = STANDARD_SPANS,
               macd: tuple[int, int, int] | None = STANDARD_MACD, source: str = "close",
               keys: Sequence[str] = SERIES_KEYS, ts: str = "ts",
               macd_names: tuple[str, str, str] = ("macd", "macd_signal", "macd_hist"),
-              seeds: DataFrame | None = None, split: bool | None = None) -> DataFrame:
+              seeds: DataFrame | None = None) -> DataFrame:
     """Add ``ema{span}`` columns (or the names given) and, unless ``macd`` is None,
     the MACD line, its signal line and histogram.
 
-    With ``split`` (the default when the input carries a block column) series
-    are cut into time blocks (see :mod:`barlytics.operators.blocks`) so a
-    long series runs as many tasks; the result equals the sequential
-    recursion over the whole series up to floating-point rounding.  Without
-    it each series is one sequential scan, which needs no extra stages.
-
     ``seeds`` (one row per series, from :func:`ema_states`) continues each
     series from a saved state instead of starting it afresh.
     """
     span_map = dict(spans) if isinstance(spans, dict) else {f"ema{s}": int(s) for s in spans}
-    had_block = BLOCK in df.columns
-    if not (had_block if split is None else split):
-        return _series_emas(df, span_map, macd, source, keys, ts, macd_names, seeds)
-    out = df if had_block else with_blocks(df, ts)
-    first = dict(span_map)
-    if macd is not None:
-        first.setdefault("_fast", macd[0])
-        first.setdefault("_slow", macd[1])
-    if first:
-        out = _blocked_ewm(out, source, first, keys, ts, seeds)
-    if macd is not None:
-        line, sig, hist = macd_names
-        out = out.withColumn(line, F.col("_fast") - F.col("_slow"))
-        out = _blocked_ewm(out, line, {"_signal": macd[2]}, keys, ts, seeds)
-        out = out.withColumn(sig, F.col("_signal")).withColumn(hist, F.col(line) - F.col(sig)).drop("_signal")
-        out = out.drop(*[c for c in ("_fast", "_slow") if c not in span_map])
-    return out if had_block else out.drop(BLOCK)
+    return _series_emas(df, span_map, macd, source, keys, ts, macd_names, seeds)
 
 
 def ema_states(emas: DataFrame, spans: dict[str, int], macd: tuple[int, int, int] | None = STANDARD_MACD,
@@ -367,8 +186,7 @@ def ema_states(emas: DataFrame, spans: dict[str, int], macd: tuple[int, int, int
 
     ``emas`` must carry the span columns named in ``spans`` and, with MACD,
     the fast and slow means under ``fast_slow`` as well as the MACD columns.
-    Two aggregations keyed by series, both combined map-side: the last
-    values and last observed time, then the bars after that time.
+    ``pos`` numbers the bars of a series, so one aggregate finds the last values and the gap.
     """
     named = dict(spans)
     if macd is not None:
@@ -377,13 +195,9 @@ def ema_states(emas: DataFrame, spans: dict[str, int], macd: tuple[int, int, int
     last = [F.max_by(F.col(n), F.col(ts)).alias(f"_seed_{n}") for n in named]
     if macd is not None:
         last.append(F.max_by(F.col(macd_names[1]), F.col(ts)).alias("_seed__signal"))
-    observed = F.when(F.col(source).isNotNull() & ~F.isnan(F.col(source)), F.col(ts))
-    ends = emas.groupBy(*keys).agg(*last, F.max(observed).alias("_last_obs_ts"))
-    after = (
-        emas.select(*keys, ts).join(ends.select(*keys, "_last_obs_ts"), list(keys))
-        .groupBy(*keys).agg(F.count(F.when(F.col(ts) > F.col("_last_obs_ts"), 1)).cast("long").alias("_gap"))
-    )
-    out = ends.join(after, list(keys))
+    observed = F.when(F.col(source).isNotNull() & ~F.isnan(F.col(source)), F.col("pos"))
+    gap = F.coalesce(F.max("pos") - F.max(observed), F.lit(0)).cast("long").alias("_gap")
+    out = emas.groupBy(*keys).agg(*last, gap)
     cols = [*keys]
     for n in named:
         cols += [f"_seed_{n}", F.col("_gap").alias(f"_seedgap_{n}")]

@@ -9,6 +9,7 @@ wrote, read back.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -129,10 +130,10 @@ def ingest_quote_pages(spark: SparkSession, base: str, out_dir: str | None = Non
                       posixpath.join(out_dir, "quarantine"))
     bars = G.latest_run_bars(P.record_bars(records), runs)
     table = posixpath.join(out_dir, "bars")
-    sinks.write_partitioned(bars, table, K, order_by=["ts"])
-    written = qp.select(*K).distinct()
-    return sinks.read_partitioned(spark, table, INGESTED_BAR).join(written, K, "left_semi").select(
-        *INGESTED_BAR.fieldNames())
+    load = uuid.uuid4().hex  # tells the rows of this run from those an earlier run left for series without bars now
+    sinks.write_partitioned(bars.withColumn("load", F.lit(load)), table, K, order_by=["ts"])
+    stored = T.StructType([*INGESTED_BAR.fields, T.StructField("load", T.StringType(), True)])
+    return sinks.read_partitioned(spark, table, stored).where(F.col("load") == load).select(*INGESTED_BAR.fieldNames())
 
 
 BAR_FILE_COLUMNS = T.StructType([
@@ -152,7 +153,7 @@ def export_bar_files(spark: SparkSession, base: str, out_dir: str | None = None)
         F.col("amount").alias("eamt"), F.date_format("ts", sinks.TIME_TEXT_FORMAT).alias("datetime"))
     sinks.write_series_csv(bars, out_dir, K, "ts", BAR_FILE_COLUMNS.fieldNames())
     back = sinks.read_series_csv(spark, out_dir, SERIES_SCHEMA, BAR_FILE_COLUMNS)
-    written = read_table(spark, base, "quote_pages").select(*K).distinct()
+    written = bars.select(*K).distinct()
     return back.join(written, K, "left_semi").select(*K, "datetime", "open", "high", "low", "last", "evol", "eamt")
 
 

@@ -1,11 +1,11 @@
 """Incremental indicator refresh: recompute only bars after a cutoff.
 
-The state of every series at the cutoff is saved once below the shared
-folder: its last bars (enough for the longest window plus the previous
-close) and the end state of every exponential mean.  A refresh reads only
-that state and the bars after the cutoff, and gives the same values as a
-computation over the whole history.  A refresh that stops part-way is
-simply run again: the saved state is found and reused.
+The state of every series at the cutoff is saved below the shared folder: its
+last bars (enough for the longest window plus the previous close), the end
+state of every exponential mean, and marks of the stored rows it was made from.
+A refresh continues from that state.  Where rows at or before the cutoff were
+added or revised since, the marks differ and the state of that series is made
+anew, so values always equal those of a computation over the whole history.
 """
 
 from __future__ import annotations
@@ -15,15 +15,14 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barlytics import SERIES_KEYS
-from barlytics.operators.bars import newest_ranks
-from barlytics.operators.blocks import BLOCK
-from barlytics.operators.indicators import blocked_window_indicators, with_window_indicators
+from barlytics.operators.bars import bar_positions, newest_ranks, store_bars
+from barlytics.operators.indicators import with_window_indicators
 from barlytics.operators.signals import with_signals
 from barlytics.operators.smoothing import STANDARD_MACD, STANDARD_SPANS, ema_states, with_emas
-from barlytics.plans.store_jobs import load_store_bars, split_series
 from barlytics.schemas import PRICE_COLUMNS
 from barlytics.session import job_dir
 from barlytics.sources import sinks
+from barlytics.sources.tables import read_table
 
 K = list(SERIES_KEYS)
 # Bars kept per series: the longest window (20 bars) needs 19 earlier bars,
@@ -37,45 +36,57 @@ def _cutoff(cutoff: str):
     return F.lit(cutoff).cast("timestamp_ntz")
 
 
-def state_at(bars: DataFrame, cutoff: str, split: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(tail bars, EMA states) of every series as of ``cutoff`` (bars at or before it)."""
+def state_at(bars: DataFrame, cutoff: str) -> DataFrame:
+    """Per series as of ``cutoff``: its ``tail`` of newest bars and the state of every exponential mean."""
     before = bars.where(F.col("ts") <= _cutoff(cutoff)).select(*K, "ts", *PRICE_COLUMNS)
-    tail = newest_ranks(before, TAIL_BARS, K, "ts", split).drop("_rank", "_reach")
+    newest = newest_ranks(before, TAIL_BARS, K, "ts")
+    tail = newest.groupBy(*K).agg(F.collect_list(F.struct("ts", *PRICE_COLUMNS)).alias("tail"))
     spans = {f"ema{s}": s for s in STANDARD_SPANS}
-    emas = with_emas(before.select(*K, "ts", "close"), {**spans, "_fast": STANDARD_MACD[0],
-                                                          "_slow": STANDARD_MACD[1]}, STANDARD_MACD, split=split)
-    return tail, ema_states(emas, spans, STANDARD_MACD)
+    emas = with_emas(bar_positions(before).select(*K, "ts", "close", "pos"),
+                     {**spans, "_fast": STANDARD_MACD[0], "_slow": STANDARD_MACD[1]}, STANDARD_MACD)
+    return ema_states(emas, spans, STANDARD_MACD).join(tail, K)
 
 
-def saved_state(spark: SparkSession, bars: DataFrame, cutoff: str, state_dir: str,
-                split: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The state at ``cutoff``, computed and saved on first use, read back afterwards."""
-    tag = cutoff.replace("-", "").replace(":", "").replace(" ", "")
-    root = posixpath.join(state_dir, f"cutoff={tag}")
-    tail_path, ema_path = posixpath.join(root, "tail"), posixpath.join(root, "emas")
-    if not sinks.path_exists(spark, posixpath.join(ema_path, "_SUCCESS")):
-        tail, states = state_at(bars, cutoff, split)
-        sinks.write_table(tail, tail_path)
-        sinks.write_table(states, ema_path)
-    return spark.read.parquet(tail_path), spark.read.parquet(ema_path)
+def row_marks(bar_history: DataFrame, cutoff: str) -> DataFrame:
+    """Per series, marks that change whenever stored rows at or before ``cutoff`` do."""
+    rows = bar_history.where(F.col("ts") <= _cutoff(cutoff))
+    content = F.xxhash64("row_id", "ts", "loaded_at", *[F.coalesce(c, F.lit(-1.0)) for c in PRICE_COLUMNS])
+    return rows.groupBy(*K).agg(F.count("*").alias("n_rows"), F.bit_xor(content).alias("content"))
 
 
-def refresh_after(bars: DataFrame, tail: DataFrame, states: DataFrame, cutoff: str,
-                  split: bool = False) -> DataFrame:
+def saved_state(spark: SparkSession, bar_history: DataFrame, cutoff: str, state_dir: str) -> DataFrame:
+    """The state at ``cutoff``; only series whose stored rows changed since it was saved are computed."""
+    tag = cutoff.replace("-", "").replace(":", "").replace(" ", "")
+    path = posixpath.join(state_dir, f"cutoff={tag}")
+    marks = row_marks(bar_history, cutoff)
+    current = sinks.current_version_path(spark, path)
+    if current is None:
+        fresh = state_at(store_bars(bar_history), cutoff).join(marks, K)
+        return spark.read.parquet(sinks.write_versioned(fresh, path))
+    saved = spark.read.parquet(current)
+    same = [*K, "n_rows", "content"]
+    valid = saved.join(marks, same, "left_semi")
+    known = F.col("exchange").isNotNull() & F.col("symbol").isNotNull() & F.col("interval_min").isNotNull()
+    changed = marks.where(known).join(saved, same, "left_anti")
+    if changed.isEmpty():
+        return valid
+    fresh = state_at(store_bars(bar_history.join(changed.select(*K), K, "left_semi")), cutoff).join(marks, K)
+    return spark.read.parquet(sinks.write_versioned(valid.unionByName(fresh), path))
+
+
+def refresh_after(bars: DataFrame, states: DataFrame, cutoff: str) -> DataFrame:
     """Indicators and labels of the bars after ``cutoff``, continuing from the saved state."""
     new = bars.where(F.col("ts") > _cutoff(cutoff)).select(*K, "ts", *PRICE_COLUMNS)
-    recent = tail.select(*K, "ts", *PRICE_COLUMNS).unionByName(new)
-    staged = blocked_window_indicators(recent) if split else with_window_indicators(recent)
-    after = staged.where(F.col("ts") > _cutoff(cutoff))
-    out = with_signals(with_emas(after, STANDARD_SPANS, STANDARD_MACD, seeds=states, split=split).drop(BLOCK))
-    return out.select(*K, "ts", *REFRESH_COLUMNS)
+    recent = states.select(*K, F.inline("tail")).unionByName(new)
+    after = with_window_indicators(recent).where(F.col("ts") > _cutoff(cutoff))
+    seeds = states.drop("tail", "n_rows", "content")
+    return with_signals(with_emas(after, STANDARD_SPANS, STANDARD_MACD, seeds=seeds)).select(*K, "ts", *REFRESH_COLUMNS)
 
 
 def incremental_indicator_refresh(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF,
                                   out_dir: str | None = None) -> DataFrame:
     """Indicators and labels for stored bars after ``cutoff`` from saved per-series state."""
     out_dir = out_dir or job_dir(spark, "indicator_refresh", base)
-    split = split_series(spark, base)
-    bars = load_store_bars(spark, base, split)
-    tail, states = saved_state(spark, bars, cutoff, posixpath.join(out_dir, "state"), split)
-    return refresh_after(bars, tail, states, cutoff, split)
+    history = read_table(spark, base, "bar_history")
+    states = saved_state(spark, history, cutoff, posixpath.join(out_dir, "series_state"))
+    return refresh_after(store_bars(history), states, cutoff)

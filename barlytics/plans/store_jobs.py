@@ -18,7 +18,6 @@ from barlytics.operators import bars as B
 from barlytics.operators import indicators as I
 from barlytics.operators import quality as Q
 from barlytics.operators import signals as S
-from barlytics.operators.blocks import per_block, series_are_long
 from barlytics.operators.smoothing import with_emas
 from barlytics.plans.page_jobs import ingested_bars
 from barlytics.schemas import BAR, PRICE_COLUMNS
@@ -29,118 +28,99 @@ from barlytics.sources.tables import read_table
 K = list(SERIES_KEYS)
 
 
-def split_series(spark: SparkSession, base: str) -> bool:
-    """Whether some stored series is too long for one task, so jobs take the block-split plan."""
-    return series_are_long(read_table(spark, base, "bar_history").select(*K), K)
-
-
-def load_store_bars(spark: SparkSession, base: str, split: bool | None = None) -> DataFrame:
-    """The clean bar view of ``bar_history`` in ``base`` (``split`` decided from the data when None)."""
-    split = split_series(spark, base) if split is None else split
-    return B.store_bars(read_table(spark, base, "bar_history"), split)
-
-
-def _store(spark: SparkSession, base: str) -> tuple[DataFrame, bool]:
-    split = split_series(spark, base)
-    return load_store_bars(spark, base, split), split
-
-
-def _windowed(spark: SparkSession, base: str, lookback: int, fn) -> DataFrame:
-    """Store bars with ``fn(frame, keys)`` -- trailing windows reaching ``lookback`` bars back.
-
-    Long series run per time block, halos supplying the earlier bars."""
-    bars, split = _store(spark, base)
-    return per_block(bars, lookback, fn, K, split=split)
+def load_store_bars(spark: SparkSession, base: str) -> DataFrame:
+    """The clean bar view of ``bar_history`` in ``base``."""
+    return B.store_bars(read_table(spark, base, "bar_history"))
 
 
 def load_signals(spark: SparkSession, base: str) -> DataFrame:
     """Every stored bar with indicators, stop and label."""
-    bars, split = _store(spark, base)
-    return S.signal_table(bars, split=split)
+    bars = load_store_bars(spark, base)
+    return S.signal_table(bars)
 
 
 def bar_positions(spark: SparkSession, base: str) -> DataFrame:
     """0-based position of each bar within its series."""
-    bars, split = _store(spark, base)
-    return B.bar_positions(bars, split=split).select(*K, "ts", "pos")
+    bars = load_store_bars(spark, base)
+    return B.bar_positions(bars).select(*K, "ts", "pos")
 
 
 def bar_changes(spark: SparkSession, base: str) -> DataFrame:
     """Previous close and the change since it, per bar."""
-    bars, split = _store(spark, base)
-    return B.bar_changes(bars, split=split).select(*K, "ts", "close", "prev_close", "close_change")
+    bars = load_store_bars(spark, base)
+    return B.bar_changes(bars).select(*K, "ts", "close", "prev_close", "close_change")
 
 
 def bar_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Holes inside a trading day, per series."""
-    bars, split = _store(spark, base)
-    return B.bar_gaps(bars, split=split)
+    bars = load_store_bars(spark, base)
+    return B.bar_gaps(bars)
 
 
 def sma_close(spark: SparkSession, base: str) -> DataFrame:
     """20-bar simple mean of close."""
-    return _windowed(spark, base, 19, lambda d, k: I.with_sma(d, 20, keys=k)).select(*K, "ts", "sma20")
+    return I.with_sma(load_store_bars(spark, base), 20).select(*K, "ts", "sma20")
 
 
 def rolling_stddev(spark: SparkSession, base: str) -> DataFrame:
     """20-bar sample standard deviation of close."""
-    return _windowed(spark, base, 19, lambda d, k: I.with_std(d, 20, keys=k)).select(*K, "ts", "std20")
+    return I.with_std(load_store_bars(spark, base), 20).select(*K, "ts", "std20")
 
 
 def rsi14(spark: SparkSession, base: str) -> DataFrame:
     """14-bar RSI from simple means of gains and losses."""
-    return _windowed(spark, base, 14, lambda d, k: I.with_rsi(d, 14, keys=k)).select(*K, "ts", "rsi14")
+    return I.with_rsi(load_store_bars(spark, base), 14).select(*K, "ts", "rsi14")
 
 
 def momentum10(spark: SparkSession, base: str) -> DataFrame:
     """Percent change of close over 10 bars."""
-    return _windowed(spark, base, 10, lambda d, k: I.with_momentum(d, 10, keys=k)).select(*K, "ts", "mom10")
+    return I.with_momentum(load_store_bars(spark, base), 10).select(*K, "ts", "mom10")
 
 
 def bollinger_bands(spark: SparkSession, base: str) -> DataFrame:
     """Bollinger bands (20, 2)."""
-    return _windowed(spark, base, 19, lambda d, k: I.with_bollinger(d, 20, 2.0, keys=k)).select(
+    return I.with_bollinger(load_store_bars(spark, base), 20, 2.0).select(
         *K, "ts", "bb_mid", "bb_upper", "bb_lower")
 
 
 def true_range(spark: SparkSession, base: str) -> DataFrame:
     """True range per bar."""
-    return _windowed(spark, base, 1, lambda d, k: I.with_true_range(d, keys=k)).select(*K, "ts", "tr")
+    return I.with_true_range(load_store_bars(spark, base)).select(*K, "ts", "tr")
 
 
 def atr14(spark: SparkSession, base: str) -> DataFrame:
     """14-bar simple mean of the true range."""
-    return _windowed(spark, base, 14, lambda d, k: I.with_atr(d, 14, keys=k)).select(*K, "ts", "atr14")
+    return I.with_atr(load_store_bars(spark, base), 14).select(*K, "ts", "atr14")
 
 
 def trailing_stop(spark: SparkSession, base: str) -> DataFrame:
     """close - 2 * ATR14 per bar."""
-    df = _windowed(spark, base, 14, lambda d, k: I.with_atr(d, 14, keys=k))
+    df = I.with_atr(load_store_bars(spark, base), 14)
     return df.select(*K, "ts", (F.col("close") - F.lit(2.0) * F.col("atr14")).alias("trailing_stop"))
 
 
 def position_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Per-bar risk-sized share quantity."""
-    df = S.with_position_size(_windowed(spark, base, 14, lambda d, k: I.with_atr(d, 14, keys=k)))
+    df = S.with_position_size(I.with_atr(load_store_bars(spark, base), 14))
     return df.select(*K, "ts", "close", "atr14", "qty")
 
 
 def ema_close(spark: SparkSession, base: str) -> DataFrame:
     """Recursive EMAs of close with spans 10, 20 and 50."""
-    bars, split = _store(spark, base)
-    return with_emas(bars.select(*K, "ts", "close"), (10, 20, 50), macd=None, split=split).select(*K, "ts", "ema10", "ema20", "ema50")
+    bars = load_store_bars(spark, base)
+    return with_emas(bars.select(*K, "ts", "close"), (10, 20, 50), macd=None).select(*K, "ts", "ema10", "ema20", "ema50")
 
 
 def macd(spark: SparkSession, base: str) -> DataFrame:
     """MACD (12, 26, 9): line, signal line and histogram."""
-    bars, split = _store(spark, base)
-    return with_emas(bars.select(*K, "ts", "close"), (), macd=(12, 26, 9), split=split).select(*K, "ts", "macd", "macd_signal", "macd_hist")
+    bars = load_store_bars(spark, base)
+    return with_emas(bars.select(*K, "ts", "close"), (), macd=(12, 26, 9)).select(*K, "ts", "macd", "macd_signal", "macd_hist")
 
 
 def indicator_table(spark: SparkSession, base: str) -> DataFrame:
     """The standard indicator set on every stored bar."""
-    bars, split = _store(spark, base)
-    return S.indicator_table(bars, split=split)
+    bars = load_store_bars(spark, base)
+    return S.indicator_table(bars)
 
 
 def bar_signals(spark: SparkSession, base: str) -> DataFrame:
@@ -184,8 +164,8 @@ def watchlist_bars(spark: SparkSession, base: str) -> DataFrame:
 
 def recent_bars(spark: SparkSession, base: str) -> DataFrame:
     """Newest 120 bars per requested page, per watchlist request."""
-    bars, split = _store(spark, base)
-    return B.recent_bars(bars, read_table(spark, base, "watchlist"), split=split)
+    bars = load_store_bars(spark, base)
+    return B.recent_bars(bars, read_table(spark, base, "watchlist"))
 
 
 def resample_bars(spark: SparkSession, base: str) -> DataFrame:
@@ -195,14 +175,14 @@ def resample_bars(spark: SparkSession, base: str) -> DataFrame:
 
 def signal_changes(spark: SparkSession, base: str) -> DataFrame:
     """Bars whose label differs from the previous bar's."""
-    bars, split = _store(spark, base)
-    return S.signal_changes(S.signal_table(bars, split=split), split=split)
+    bars = load_store_bars(spark, base)
+    return S.signal_changes(S.signal_table(bars))
 
 
 def signal_streaks(spark: SparkSession, base: str) -> DataFrame:
     """Maximal runs of equal labels per series."""
-    bars, split = _store(spark, base)
-    return S.signal_streaks(S.signal_table(bars, split=split), split=split)
+    bars = load_store_bars(spark, base)
+    return S.signal_streaks(S.signal_table(bars))
 
 
 def signal_breadth(spark: SparkSession, base: str) -> DataFrame:
@@ -212,13 +192,13 @@ def signal_breadth(spark: SparkSession, base: str) -> DataFrame:
 
 def top_momentum(spark: SparkSession, base: str) -> DataFrame:
     """Ten strongest latest momentums per exchange and interval."""
-    latest = S.latest_per_series(_windowed(spark, base, 10, lambda d, k: I.with_momentum(d, 10, keys=k)), ["mom10"])
+    latest = S.latest_per_series(I.with_momentum(load_store_bars(spark, base), 10), ["mom10"])
     return S.top_momentum(latest)
 
 
 def volatility_rank(spark: SparkSession, base: str) -> DataFrame:
     """Latest ATR as percent of price and its percentile rank."""
-    latest = S.latest_per_series(_windowed(spark, base, 14, lambda d, k: I.with_atr(d, 14, keys=k)), ["close", "atr14"])
+    latest = S.latest_per_series(I.with_atr(load_store_bars(spark, base), 14), ["close", "atr14"])
     return S.volatility_rank(latest)
 
 
@@ -229,8 +209,8 @@ def timeframe_agreement(spark: SparkSession, base: str) -> DataFrame:
 
 def ema_span_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Label counts per series over a grid of fast / slow EMA spans."""
-    bars, split = _store(spark, base)
-    return S.span_sweep(bars, split=split)
+    bars = load_store_bars(spark, base)
+    return S.span_sweep(bars)
 
 
 

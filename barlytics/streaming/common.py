@@ -6,6 +6,8 @@ import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from barlytics.operators.bars import micros_between
+
 EPOCH = "1970-01-01 00:00:00"
 
 
@@ -16,7 +18,7 @@ def event_time(ts: str | Column) -> Column:
     through its microseconds since the epoch.
     """
     t = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), t))
+    return F.timestamp_micros(micros_between(F.lit(EPOCH).cast("timestamp_ntz"), t))
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:

@@ -4,8 +4,8 @@ Two checkpointed hops, each restartable without losing or repeating input:
 
 1. ticks -> the earliest received copy of each trade.  Each micro-batch
    picks its earliest copy per ``seq`` with an aggregation (JVM-side, with
-   map-side combining), drops trades already recorded by earlier batches
-   within the replay window, and writes its on-time trades and, apart, its
+   map-side combining), drops trades already recorded by earlier batches,
+   however long ago, and writes its on-time trades and, apart, its
    late trades into folders named by the batch id -- a batch replayed after
    a failure overwrites exactly its own output.
 2. on-time trades -> one-minute OHLCV bars, a windowed aggregation with a
@@ -30,44 +30,44 @@ from barlytics.session import ensure_checkpoint_dir
 from barlytics.sources import sinks
 from barlytics.streaming.common import event_time, file_stream, run_to_end
 
-_SEEN = T.StructType([T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampNTZType()),
-                      T.StructField("batch", T.LongType())])
+_SEEN = T.StructType([T.StructField("seq", T.LongType()), T.StructField("batch", T.LongType()),
+                      T.StructField("bucket", T.LongType())])
+# Recorded sequence numbers are kept in buckets of this many, so a batch reads only those it touches.
+BUCKET_SEQS = 10_000_000
 
 
-def _record_batch(out_dir: str, late_minutes: int, replay_days: int):
+def _record_batch(out_dir: str, late_minutes: int):
     trades_dir = posixpath.join(out_dir, "trades")
     late_dir = posixpath.join(out_dir, "late")
+    seen_dir = posixpath.join(out_dir, "seen")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
         firsts = first_copies(batch).drop("copies")
-        earliest = batch.agg(F.min("received_at")).first()[0]
-        if earliest is not None:
-            horizon = F.lit(earliest) - F.make_dt_interval(F.lit(replay_days))
-            for folder in (trades_dir, late_dir):
-                if sinks.path_exists(spark, folder):
-                    seen = (spark.read.schema(_SEEN).parquet(folder)
-                            .where((F.col("batch") < batch_id) & (F.col("received_at") >= horizon)))
-                    firsts = firsts.join(seen.select("seq"), "seq", "left_anti")
+        bucket = F.floor(F.col("seq") / BUCKET_SEQS)
+        if sinks.path_exists(spark, seen_dir):
+            touched = [r[0] for r in batch.select(bucket).where("seq is not null").distinct().collect()]
+            seen = (spark.read.schema(_SEEN).parquet(seen_dir)
+                    .where((F.col("batch") < batch_id) & F.col("bucket").isin(touched)))
+            firsts = firsts.join(seen.select("seq"), "seq", "left_anti")
         firsts = firsts.withColumn("_late", is_late(late_minutes)).checkpoint()
         (firsts.where(~F.col("_late")).drop("_late").withColumn("event_time", event_time("ts"))
          .write.mode("overwrite").parquet(posixpath.join(trades_dir, f"batch={batch_id}")))
         (late_trades(firsts.where(F.col("_late")), late_minutes)
          .write.mode("overwrite").parquet(posixpath.join(late_dir, f"batch={batch_id}")))
+        (firsts.where("seq is not null").select("seq", bucket.alias("bucket")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("bucket")
+         .parquet(posixpath.join(seen_dir, f"batch={batch_id}")))
 
     return apply
 
 
 def run_first_copies(spark: SparkSession, ticks_path: str, out_dir: str, late_minutes: int = LATE_AFTER_MINUTES,
-                     replay_days: int = 2, max_files_per_trigger: int | None = None) -> None:
-    """Hop 1: consume the tick files, recording each trade once (on time or late).
-
-    A replay is recognised while it arrives within ``replay_days`` of the
-    batch that recorded its trade.
-    """
+                     max_files_per_trigger: int | None = None) -> None:
+    """Hop 1: consume the tick files, recording each trade once (on time or late)."""
     stream = file_stream(spark, ticks_path, TICKS, max_files_per_trigger)
-    q = (stream.writeStream.foreachBatch(_record_batch(out_dir, late_minutes, replay_days))
+    q = (stream.writeStream.foreachBatch(_record_batch(out_dir, late_minutes))
          .option("checkpointLocation", posixpath.join(out_dir, "_checkpoints", "first_copies"))
          .trigger(availableNow=True).start())
     run_to_end(q)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -87,3 +88,17 @@ def test_label_stream_in_load_order(spark, duck):
     out = tempfile.mkdtemp(prefix="label-stream-")
     actual = ST.run_latest_signals(spark, feed, out, max_files_per_trigger=1).toPandas()
     assert_same_rows(actual, duck.execute(R.LATEST_SIGNAL).df(), key=["exchange", "symbol", "interval_min"])
+
+
+def test_old_replay_adds_no_trade_after_a_restart(spark, tmp_path):
+    """A copy received 30 days later, in a second run, changes neither trades nor late trades."""
+    schema = TS.TICKS
+    day = dt.datetime(2025, 1, 6, 10)
+    trade = {"seq": 7, "exchange": "X", "symbol": "AAA", "ts": day, "price": 5.0, "volume": 1.0, "received_at": day}
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for days in (0, 30):
+        row = trade | {"received_at": day + dt.timedelta(days=days)}
+        spark.createDataFrame([tuple(row[f] for f in schema.fieldNames())], schema).write.mode("append").parquet(feed)
+        TS.run_first_copies(spark, feed, out)
+    assert spark.read.parquet(out + "/trades").count() == 1
+    assert TS.late_trade_table(spark, out).count() == 0
