@@ -12,6 +12,7 @@ from barlytics.functions.numeric import parse_decimal
 from barlytics.functions.rules import position_size, signal_label
 from barlytics.functions.timefmt import format_compact_time, minutes, parse_compact_time
 from barlytics.operators import indicators as I
+from barlytics.operators.bars import bucket_start, micros_between
 from barlytics.operators.quality import session_coverage
 from barlytics.operators.smoothing import with_emas
 
@@ -194,3 +195,15 @@ def test_session_coverage_counts_grid_and_whole_missing_days(spark):
     assert (a7.n_bars, a7.missing_bars, a7.first_ts) == (0, 7, None)
     c6 = got[("CCC", 6)]
     assert (c6.on_grid, c6.off_grid, c6.expected_bars, c6.missing_bars) == (0, 1, 26, 26)
+
+
+def test_buckets_and_gaps_ignore_the_session_zone(spark):
+    """02:45 does not exist in New York on that day, yet zone-less bar times may hold it."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("select timestamp_ntz'2025-03-09 01:45:00' a, timestamp_ntz'2025-03-09 02:50:10.5' b")
+        row = df.select(bucket_start("b", 15).alias("bucket"), micros_between("a", "b").alias("gap")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.bucket == dt.datetime(2025, 3, 9, 2, 45) and row.gap == 3_910_500_000
