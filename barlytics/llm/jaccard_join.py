@@ -111,7 +111,9 @@ def prefixes(offers: DataFrame) -> DataFrame:
     sure = F.least(F.ceil(partner * PERCENT / 100), 16 + F.floor(partner / 10))
     ranked = offers.join(used, "shingle").withColumns({
         "place": F.row_number().over(heavy_first),
-        "entries": F.sum("df").over(heavy_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
+        # From this shingle to the rarest. A frame that runs to the end would be summed anew for every row.
+        "entries": F.sum("df").over(by_doc) + F.col("df")
+        - F.sum("df").over(heavy_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         "common": F.count("*").over(by_doc) / F.col("n"),
         "sure": sure,
     })
