@@ -10,8 +10,8 @@ history ends (no records, no cursor) or the next answer has not landed yet
 
 Each step is one join of the frontier (one row per series still walking)
 with the answers keyed by (series, cursor); the frontier is checkpointed
-every step so the plan never grows.  Each step must reach strictly older
-records, so the walk always ends.
+every step so the plan never grows.  A page that reaches no older record
+ends its walk with the status ``no_progress``, so every walk ends.
 """
 
 from __future__ import annotations
@@ -41,43 +41,54 @@ def landed_answers(quote_pages: DataFrame) -> DataFrame:
     return answers.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "fetched_at")
 
 
-def backfill_walk(spark: SparkSession, quote_pages: DataFrame, target_start: str | None = None) -> DataFrame:
-    """Every step of every series' walk back through landed history."""
+def backfill_walk(spark: SparkSession, quote_pages: DataFrame, target_start: str | None = None,
+                  days: int | None = None) -> DataFrame:
+    """Every step of every series' walk back through landed history.
+
+    A walk ends at ``target_start``, or else ``days`` before the series' newest
+    record; with neither it goes as far back as pages have landed.
+    """
     ensure_checkpoint_dir(spark)
     answers = landed_answers(quote_pages).checkpoint()
-    target = F.lit(target_start).cast("timestamp_ntz") if target_start else None
+    given = F.lit(target_start).cast("timestamp_ntz")
+    target = F.col("_target") if days is None else F.coalesce("_target", F.col("newest_ts") - F.make_dt_interval(F.lit(days)))
     frontier = (answers.where(F.col("keyb") == "").select(*K).distinct()
                 .withColumn("keyb", F.lit("")).withColumn("step", F.lit(1))
-                .withColumn("_prev_oldest", F.lit(None).cast("timestamp_ntz")))
+                .withColumn("_prev_oldest", F.lit(None).cast("timestamp_ntz")).withColumn("_target", given))
     steps = []
     while True:
         frontier = frontier.checkpoint()
         if frontier.isEmpty():
             break
-        hit = frontier.join(answers, [*K, "keyb"], "left").where(
-            F.col("_prev_oldest").isNull() | F.col("oldest_ts").isNull() | (F.col("oldest_ts") < F.col("_prev_oldest")))
-        reached = F.lit(False) if target is None else F.col("oldest_ts") <= target
+        hit = frontier.join(answers, [*K, "keyb"], "left")
         status = (
             F.when(F.col("page_id").isNull(), F.lit("not_landed"))
-            .when(reached, F.lit("reached_target"))
+            .when(F.col("oldest_ts") >= F.col("_prev_oldest"), F.lit("no_progress"))
+            .when(F.col("oldest_ts") <= target, F.lit("reached_target"))
             .when(F.col("cursor").isNull(), F.lit("history_start"))
             .otherwise(F.lit("continue"))
         )
         step = hit.select(
             *K, "step", "keyb", "page_id", "run_id", F.col("n_records").cast("long").alias("records"),
             "oldest_ts", "newest_ts", F.col("cursor").alias("next_keyb"), F.col("next").alias("next_value"),
-            status.alias("status"),
+            status.alias("status"), target.alias("_target"),
         ).checkpoint()
         steps.append(step)
         frontier = step.where(F.col("status") == "continue").select(
             *K, F.col("next_keyb").alias("keyb"), (F.col("step") + 1).alias("step"),
-            F.col("oldest_ts").alias("_prev_oldest"))
+            F.col("oldest_ts").alias("_prev_oldest"), "_target")
     out = steps[0]
     for s in steps[1:]:
         out = out.unionByName(s)
     return out.select(*STEP_COLUMNS)
 
 
-def backfill_history(spark: SparkSession, base: str, target_start: str | None = None) -> DataFrame:
-    """Walk each series back through its landed quote pages (to ``target_start`` when given)."""
-    return backfill_walk(spark, read_table(spark, base, "quote_pages"), target_start)
+def backfill_history(spark: SparkSession, base: str, target_start: str | None = None, days: int = 60) -> DataFrame:
+    """Walk each series back to ``target_start``, or else to ``days`` before its newest record.
+
+    Pages archived outside fetch runs answer older cursors; their ``page_id`` is the
+    archive's and their ``run_id`` is null.
+    """
+    archived = read_table(spark, base, "archive_pages").withColumnRenamed("archive_id", "page_id")
+    pages = read_table(spark, base, "quote_pages").unionByName(archived, allowMissingColumns=True)
+    return backfill_walk(spark, pages, target_start, days)

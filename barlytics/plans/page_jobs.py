@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from barlytics import SERIES_KEYS
 from barlytics.operators import ingest as G
 from barlytics.operators import signals as S
+from barlytics.plans.file_layouts import BAR_FILE_COLUMNS, SIGNAL_FILE_COLUMNS, bar_file_rows, signal_file_rows
 from barlytics.schemas import BAR
 from barlytics.session import job_dir
 from barlytics.sources import pages as P
@@ -136,21 +137,13 @@ def ingest_quote_pages(spark: SparkSession, base: str, out_dir: str | None = Non
     return sinks.read_partitioned(spark, table, stored).where(F.col("load") == load).select(*INGESTED_BAR.fieldNames())
 
 
-BAR_FILE_COLUMNS = T.StructType([
-    T.StructField(n, t, True) for n, t in (
-        ("open", T.DoubleType()), ("high", T.DoubleType()), ("low", T.DoubleType()),
-        ("last", T.DoubleType()), ("evol", T.DoubleType()), ("eamt", T.DoubleType()),
-        ("datetime", T.StringType()))
-])
 SERIES_SCHEMA = T.StructType([BAR[k] for k in K])
 
 
 def export_bar_files(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """The ingested bar table as CSV, one folder per series, in the seven bar-file columns."""
     out_dir = out_dir or job_dir(spark, "bar_files", base)
-    bars = ingested_bars(spark, base).select(
-        *K, "ts", "open", "high", "low", F.col("close").alias("last"), F.col("volume").alias("evol"),
-        F.col("amount").alias("eamt"), F.date_format("ts", sinks.TIME_TEXT_FORMAT).alias("datetime"))
+    bars = bar_file_rows(ingested_bars(spark, base), K)
     sinks.write_series_csv(bars, out_dir, K, "ts", BAR_FILE_COLUMNS.fieldNames())
     back = sinks.read_series_csv(spark, out_dir, SERIES_SCHEMA, BAR_FILE_COLUMNS)
     written = bars.select(*K).distinct()
@@ -174,15 +167,10 @@ def run_signal_report(spark: SparkSession, base: str, out_dir: str | None = None
     bars = dedup_page_bars(spark, base).persist()
     signals = S.signal_table(bars, keys=["run_id"]).persist()
     try:
-        sinks.write_series_csv(
-            signals.withColumn("datetime", F.date_format("ts", sinks.TIME_TEXT_FORMAT)),
-            posixpath.join(out_dir, "signal_files"), ["run_id"], "ts",
-            ["open", "high", "low", "close", "volume", "amount", "datetime", *S.INDICATOR_COLUMNS,
-             "trailing_stop", "signal"])
-        sinks.write_series_csv(
-            bars.withColumn("datetime", F.date_format("ts", sinks.TIME_TEXT_FORMAT)),
-            posixpath.join(out_dir, "bar_files"), ["run_id"], "ts",
-            ["open", "high", "low", "close", "volume", "amount", "datetime"])
+        sinks.write_series_csv(signal_file_rows(signals, ["run_id"]), posixpath.join(out_dir, "signal_files"),
+                               ["run_id"], "ts", [name for name, _ in SIGNAL_FILE_COLUMNS])
+        sinks.write_series_csv(bar_file_rows(bars, ["run_id"]), posixpath.join(out_dir, "bar_files"),
+                               ["run_id"], "ts", BAR_FILE_COLUMNS.fieldNames())
         report = S.signal_report(signals, keys=["run_id"])
         out = runs.select("run_id", *K).join(report, "run_id", "left").select(
             "run_id", *K,

@@ -17,8 +17,10 @@ from barlytics.functions.numeric import finite_or_null
 from barlytics.operators import bars as B
 from barlytics.operators import indicators as I
 from barlytics.operators import quality as Q
+from barlytics.operators import review as R
 from barlytics.operators import signals as S
 from barlytics.operators.smoothing import with_emas
+from barlytics.plans.file_layouts import SIGNAL_FILE_COLUMNS, SIGNAL_FILE_SCHEMA, signal_file_rows
 from barlytics.plans.page_jobs import ingested_bars
 from barlytics.schemas import BAR, PRICE_COLUMNS
 from barlytics.session import job_dir
@@ -236,31 +238,9 @@ def bar_sanity_checks(spark: SparkSession, base: str, out_dir: str | None = None
     return spark.read.parquet(out_dir).select("row_id", "reasons")
 
 
-# Signal files: the export names, in file order, and where each comes from.
-SIGNAL_FILE_COLUMNS = (
-    ("open", "open"), ("high", "high"), ("low", "low"), ("close", "close"),
-    ("evol", "volume"), ("eamt", "amount"), ("datetime", None),
-    ("EMA10", "ema10"), ("EMA20", "ema20"), ("EMA50", "ema50"), ("RSI14", "rsi14"), ("MOM10", "mom10"),
-    ("BB_MID", "bb_mid"), ("BB_UPPER", "bb_upper"), ("BB_LOWER", "bb_lower"),
-    ("MACD", "macd"), ("MACD_SIGNAL", "macd_signal"), ("MACD_HIST", "macd_hist"),
-    ("ATR", "atr14"), ("ATR14", "atr14"), ("trailing_stop", "trailing_stop"), ("signal", "signal"),
-)
-SIGNAL_FILE_SCHEMA = T.StructType([
-    T.StructField(name, T.StringType() if name in ("datetime", "signal") else T.DoubleType(), True)
-    for name, _ in SIGNAL_FILE_COLUMNS
-])
 SERIES_SCHEMA = T.StructType([BAR[k] for k in K])
 
 
-def signal_file_rows(signals: DataFrame) -> DataFrame:
-    """Signal rows under their export names, plus the series keys and ts."""
-    cols = [
-        (F.date_format("ts", sinks.TIME_TEXT_FORMAT) if src is None else F.col(src)).alias(name)
-        for name, src in SIGNAL_FILE_COLUMNS
-    ]
-    return signals.select(*K, "ts", *cols)
-
-
 def write_signal_files(signals: DataFrame, path: str) -> None:
     """Every bar with indicators, stop and label as one CSV folder per series."""
     sinks.write_series_csv(signal_file_rows(signals), path, K, "ts", [n for n, _ in SIGNAL_FILE_COLUMNS])
@@ -295,6 +275,16 @@ def signal_report_with_files(spark: SparkSession, base: str, out_dir: str | None
     return spark.read.parquet(posixpath.join(out_dir, "report"))
 
 
+def strategy_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Every trade the strategy would have made on the stored bars, with its profit."""
+    return R.strategy_trades(S.with_position_size(load_signals(spark, base)))
+
+
+def past_signal_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per fetch run, the label its stored bars gave at its start and the one they give now."""
+    return R.past_signals(read_table(spark, base, "fetch_runs"), read_table(spark, base, "bar_history"))
+
+
 MERGED_STORE = T.StructType(list(BAR.fields) + [T.StructField("source", T.StringType(), True)])
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from barlytics import SERIES_KEYS, SYMBOL_KEYS
 from barlytics.functions.numeric import finite_or_null
 from barlytics.operators import quality as Q
+from barlytics.operators import review as R
 from barlytics.operators import signals as S
+from barlytics.operators.bars import store_bars
 from barlytics.operators import ticks as TK
 from barlytics.plans.page_jobs import ingested_bars
 from barlytics.schemas import PRICE_COLUMNS
@@ -91,6 +93,11 @@ def union_bar_sources(spark: SparkSession, base: str) -> DataFrame:
     return out.select(*cols)
 
 
+def bars_against_trades(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored bar next to the trades in its span, and whether their prices agree."""
+    return R.bars_against_trades(store_bars(read_table(spark, base, "bar_history")), trades(spark, base))
+
+
 def uncovered_instruments(spark: SparkSession, base: str) -> DataFrame:
     """Listed instruments that no source holds any data for."""
     return Q.uncovered_instruments(

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the trade-feed jobs return."""
 
 from barlytics.plans.page_reference_sql import _INGESTED, BARS, PAGES, UNION_BAR_SOURCES_TEMPLATE, _FINITE
-from barlytics.plans.reference_sql import EMAS, INDICATORS, WINDOWED, _qty
+from barlytics.plans.reference_sql import EMAS, INDICATORS, STORE_BARS, WINDOWED, _qty
 
 # One row per trade: the copy received first (ties broken by the copy's values).
 TRADES = """
@@ -85,5 +85,15 @@ SELECT exchange, symbol, n_bars, ts, signal, close, atr14, trailing_stop,
        CASE WHEN signal = 'BUY' THEN {_qty("close", "atr14")} END AS qty
 FROM latest"""
 
+BARS_AGAINST_TRADES = _with(STORE_BARS, TRADES) + """
+SELECT b.exchange, b.symbol, b.interval_min, b.ts, b.open, b.high, b.low, b.close, b.volume, count(t.seq) AS n_trades,
+       first(t.price ORDER BY t.ts, t.seq) AS trade_open, max(t.price) AS trade_high, min(t.price) AS trade_low,
+       last(t.price ORDER BY t.ts, t.seq) AS trade_close, sum(t.volume) AS trade_volume,
+       CASE WHEN count(t.seq) > 0 THEN coalesce(b.open = trade_open AND b.high = trade_high AND b.low = trade_low
+                                                AND b.close = trade_close, false) END AS agrees
+FROM bars b LEFT JOIN trades t ON t.exchange = b.exchange AND t.symbol = b.symbol AND t.ts >= b.ts
+     AND t.ts < b.ts + to_minutes(b.interval_min)
+GROUP BY b.exchange, b.symbol, b.interval_min, b.ts, b.open, b.high, b.low, b.close, b.volume"""
+
 UNION_BAR_SOURCES = _with(PAGES, BARS, f"incoming AS ({_INGESTED})", TRADES, TICK_BARS) + \
     UNION_BAR_SOURCES_TEMPLATE.format(finite=_FINITE)

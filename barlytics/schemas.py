@@ -41,6 +41,11 @@ QUOTE_PAGES = _struct(
     ("body", _S),
 )
 
+ARCHIVE_PAGES = _struct(
+    ("archive_id", _L), ("exchange", _S), ("symbol", _S), ("interval_min", _I), ("keyb", _S),
+    ("next_value", _S), ("fetched_at", _TS), ("status", _I), ("body", _S),
+)
+
 TICKS = _struct(
     ("seq", _L), ("exchange", _S), ("symbol", _S), ("ts", _TS), ("price", _D), ("volume", _D),
     ("received_at", _TS),
@@ -58,6 +63,7 @@ TABLES = {
     "watchlist": WATCHLIST,
     "fetch_runs": FETCH_RUNS,
     "quote_pages": QUOTE_PAGES,
+    "archive_pages": ARCHIVE_PAGES,
     "ticks": TICKS,
     "bar_history": BAR_HISTORY,
 }

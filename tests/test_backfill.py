@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pandas as pd
 
 from barlytics.plans import backfill as BF
+from barlytics.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -40,13 +41,13 @@ def _brute_walk(pages: pd.DataFrame, target=None):
         keyb, prev_oldest, step = "", None, 1
         while True:
             a = answers.get((ex, sy, iv, keyb))
-            if a is not None and prev_oldest is not None and a[1] is not None and not a[1] < prev_oldest:
-                break
             if a is None:
                 out.append((ex, sy, iv, step, keyb, None, "not_landed"))
                 break
             page_id, oldest, cursor = a
-            if target is not None and oldest is not None and oldest <= target:
+            if prev_oldest is not None and oldest is not None and oldest >= prev_oldest:
+                status = "no_progress"
+            elif target is not None and oldest is not None and oldest <= target:
                 status = "reached_target"
             elif cursor is None:
                 status = "history_start"
@@ -64,9 +65,16 @@ def test_walk_matches_plain_python(spark):
         base = data_dir(scale)
         pages = pd.read_parquet(f"{base}/quote_pages.parquet")
         for target in (None, datetime(2025, 2, 1)):
-            got = BF.backfill_history(spark, base, target.isoformat(sep=" ") if target else None).toPandas()
+            got = BF.backfill_walk(spark, read_table(spark, base, "quote_pages"), target.isoformat(sep=" ") if target else None).toPandas()
             rows = sorted(
                 ((r.exchange, r.symbol, r.interval_min, r.step, r.keyb,
                   None if pd.isna(r.page_id) else int(r.page_id), r.status) for r in got.itertuples()),
                 key=lambda r: (r[0], r[1], r[2], r[3]))
             assert rows == _brute_walk(pages, target)
+
+
+def test_archived_pages_lead_further_back(spark):
+    """With the archive, some walks reach their target and none ends in the middle of its way."""
+    steps = BF.backfill_history(spark, data_dir("sf0.01"), days=5).toPandas()
+    last = steps.sort_values("step").groupby(["exchange", "symbol", "interval_min"]).tail(1)
+    assert "continue" not in set(last.status) and "reached_target" in set(last.status)
