@@ -271,15 +271,14 @@ def link_similar(docs: DataFrame) -> DataFrame:
     second = saved(second.where("component != other").select("a", F.col("doc_id").alias("b")))
     # A class that is a centre itself may have been compared with the centre of a larger family at first.
     also = second.union(stars.select("a", "b").join(second.select("a"), "a", "left_anti"))
-    stars = saved(stars.union(compared(second, sets)))
-    links = stars.where("linked").select("a", "b")
-    parts = connected_components(links)
+    more = saved(compared(second, sets))
+    stars = stars.union(more)
+    parts = connected_components(parts.union(more.where("linked").select("a", "b")))
     around = compared(pairs_around_centres(stars, parts), sets).where("linked").select("a", "b")
-    links = saved(links.union(around))
-    parts = connected_components(links)
+    parts = connected_components(parts.union(around))
     labelled = with_labels(with_labels(in_families, also, "also"), parts, "component")
     across = compared(pairs_across(labelled, "family"), sets).where("linked").select("a", "b")
-    parts = connected_components(links.union(across)).toDF("first", "component")
+    parts = connected_components(parts.union(across)).toDF("first", "component")
     component = F.coalesce("component", "first", "doc_id").alias("component_id")
     return sizes.join(parts, "first", "left").select("doc_id", F.col("n").alias("n_shingles"), component)
 
