@@ -209,13 +209,15 @@ def pairs_across(keys: DataFrame, label: str) -> DataFrame:
     once = (F.col(label + "2") == F.col("main")) | (F.col("doc_id") < F.col("doc_id2"))
     smaller = F.least("n", "n2")
     sure = F.least(F.ceil(smaller * PERCENT / 100), 16 + F.floor(smaller / 10))
-    # Seen from the rarest shingle they share, no more than ``place`` offered shingles can be common.
-    enough = F.least("place", "place2") >= sure
-    met = mixed.where(F.col(label) != F.col("main")).join(other, "shingle").where(apart & once & close_sizes() & enough)
+    required, place = F.least("matches", "matches2"), F.least("place", "place2")
+    # Similar classes share ``sure`` offered shingles, and the ``required`` rarest of these have at least such places.
+    counted = place > sure - required
+    met = mixed.where(F.col(label) != F.col("main")).join(other, "shingle").where(apart & once & close_sizes() & counted)
     return (
         met.groupBy(F.least("doc_id", "doc_id2").alias("a"), F.greatest("doc_id", "doc_id2").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(F.least("matches", "matches2")).alias("required"))
-        .where("shared >= required").select("a", "b")
+        # No more offered shingles can be common than the place of the rarest one says.
+        .agg(F.count("*").alias("shared"), F.min(required).alias("required"), F.max(place - sure).alias("spare"))
+        .where("shared >= required and spare >= 0").select("a", "b")
     )
 
 
