@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.llm.text import saved
+
 KEY = r"[A-Za-z0-9_+/=-]{16,}"
 # The word in front, when only an assignment or quotes stand between.
 CANDIDATE = rf"(?<![A-Za-z0-9_+/=-])(?:[A-Za-z_]+[\x20:=\x22']{{1,6}})?{KEY}"
@@ -22,8 +24,6 @@ GROUPS = "the|ing|and|tion|ent|her|for|tha|sch|ich|ein|der|che|ment|que|eau|les|
 CUES = "token|secret|key|password|passwd|pwd|auth|credential"
 HARMLESS = "commit|sha|hash|checksum|digest|revision|uuid|example"
 FEATURES = ["length", "changes", "digits", "covered", "cue", "harmless", "harmless_path"]
-# Labelled findings beyond this number add nothing to so small a forest.
-MOST_LABELLED = 50_000
 
 
 def findings(files: DataFrame) -> DataFrame:
@@ -47,9 +47,10 @@ def with_features(found: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, trees: int = 20) -> RandomForestClassificationModel:
-    """Fit the forest on findings with a ``label`` of 0.0 or 1.0, MOST_LABELLED at most."""
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(labelled.limit(MOST_LABELLED)))
-    return RandomForestClassifier(numTrees=trees, maxDepth=6, seed=5).fit(rows.select("features", "label"))
+    """Fit the forest on all findings, which have a ``label`` of 0.0 or 1.0."""
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(labelled))
+    # Fitting reads the rows several times.
+    return RandomForestClassifier(numTrees=trees, maxDepth=6, seed=5).fit(saved(rows.select("features", "label")))
 
 
 def find_secrets(files: DataFrame, model: RandomForestClassificationModel, threshold: float = 0.5) -> DataFrame:
