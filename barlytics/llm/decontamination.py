@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from barlytics.llm.text import SMALL_IDS, by_ids, saved, word_hashes
 
-MASKS = ("110110110110", "111010011101")
+# Together they ignore every place. They meet an item of 16 words with any two of them replaced,
+# and passages with every fifth word replaced.
+MASKS = ("111010011011", "110111000111", "100101111011", "011111111000")
 SPAN = 12
 ENOUGH_WORDS = 12
 PUNCTUATION = ".,;:!?\"'()"
@@ -29,14 +31,11 @@ def plain_hashes(text: Column) -> Column:
 
 def seeds(texts: DataFrame, key: str) -> DataFrame:
     """One row per text, position and mask: ``key``, ``at`` and the hash ``seed``."""
-    masks = [
-        "transform(sequence(0, size(h) - {span}), i -> xxhash64({number}, {kept}))".format(
-            span=SPAN, number=number, kept=", ".join(f"get(h, i + {k})" for k in range(SPAN) if mask[k] == "1"))
-        for number, mask in enumerate(MASKS)
-    ]
-    hashed = texts.select(key, plain_hashes(F.col("text")).alias("h")).where(F.size("h") >= SPAN)
-    rows = hashed.select(key, (F.size("h") - SPAN + 1).alias("places"), F.posexplode(F.expr(f"concat({', '.join(masks)})")))
-    return rows.select(key, (F.col("pos") % F.col("places")).alias("at"), F.col("col").alias("seed"))
+    hashed = texts.select(key, plain_hashes(F.col("text")).alias("h"))
+    # An inner explode would compute the hashes once more to drop empty texts before it.
+    starts = hashed.select(key, "h", F.posexplode_outer("h").alias("at", "word")).where(F.col("at") <= F.size("h") - SPAN)
+    kept = [[F.get("h", F.col("at") + k) for k in range(SPAN) if mask[k] == "1"] for mask in MASKS]
+    return starts.select(key, "at", F.explode(F.array(*[F.xxhash64(F.lit(n), *words) for n, words in enumerate(kept)])).alias("seed"))
 
 
 def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
