@@ -2,12 +2,14 @@
 
 A quoted line starts with one ``>`` per level. Each quoted passage is normalised and
 hashed, and leads to the message that wrote it as its own text. A reply belongs to the
-message whose passage it quotes at the first level; the rarest and longest passage
-decides. Messages without quotes, or with quotes nobody wrote, start a conversation.
+message whose passages it quotes at the first level, or at the next deeper one when the
+table has no writer of those. All passages of a level vote, and rare ones count most.
+Messages without quotes, or with quotes nobody wrote, start a conversation.
 
-Passages are looked up within one ``subject``. For each passage only its first writer is
-kept, so a line that very many messages share costs one row. Null texts are empty
-messages, and repeated rows are linked alike.
+Passages are looked up among all messages. A writer with the same ``subject`` is
+preferred; subjects may differ or be null. For each passage only its first writer is
+kept, overall and by subject, so a line that very many messages share costs few rows.
+Null texts are empty messages, and repeated rows are linked alike.
 """
 
 from __future__ import annotations
@@ -36,11 +38,16 @@ def parents(messages: DataFrame) -> DataFrame:
     """The message that each reply quotes, from the output of ``parsed``."""
     passages = messages.select("subject", "message_id", "sent", F.inline("lines")).where("passage != ''").select(
         "subject", "message_id", "sent", "level", F.xxhash64("passage").alias("hash"), F.length("passage").alias("size"))
-    written = passages.where("level = 0").groupBy("subject", "hash").agg(
-        F.min(F.struct("sent", "message_id")).alias("first"), F.count("*").alias("writers"))
-    quoted = passages.where("level = 1").join(written, ["subject", "hash"]).where(F.col("first.sent") < F.col("sent"))
-    best = F.struct("writers", -F.col("size"), -F.col("first.sent"))
-    return quoted.groupBy("message_id").agg(F.min_by("first.message_id", best).alias("parent_id"))
+    near = passages.where("level = 0").groupBy("subject", "hash").agg(
+        F.min(F.struct("sent", "message_id")).alias("near"), F.count("*").alias("writers"))
+    written = near.groupBy("hash").agg(F.min("near").alias("first"), F.sum("writers").alias("writers"))
+    quoted = passages.where("level > 0").join(written, "hash").join(near.drop("writers"), ["subject", "hash"], "left")
+    quoted = quoted.withColumn("first", F.when(F.col("near.sent") < F.col("sent"), F.col("near")).otherwise(F.col("first")))
+    quoted = quoted.where(F.col("first.sent") < F.col("sent"))
+    votes = quoted.groupBy("message_id", "level", "first").agg(
+        F.sum(1 / F.col("writers")).alias("votes"), F.sum("size").alias("size"))
+    best = F.struct("level", -F.col("votes"), -F.col("size"), -F.col("first.sent"), "first.message_id")
+    return votes.groupBy("message_id").agg(F.min_by("first.message_id", best).alias("parent_id"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:
