@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm import decontamination, jaccard_join, lm_scoring, mixing, quality_rules, sharding
+from barlytics.llm import decontamination, importance, jaccard_join, lm_scoring, mixing, quality_rules, quality_trees, sharding
 from barlytics.llm.personal_data import find_personal_data as personal_data_spans
 from barlytics.llm.text import saved
 
@@ -63,3 +63,16 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
                         F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def learned_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the quality that boosted trees expect; a third of the labels is held out to measure them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_trees.score_quality(read(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much its wording is like that of the benchmark, and its rank if it is drawn."""
+    return importance.draw_like(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -5,6 +5,11 @@ A word is a run of characters other than ASCII white space. Null texts have no w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,3 +78,37 @@ def numbered(df: DataFrame, by: list[str], order: Column, name: str, block_rows:
         .withColumn(name, F.col("_start") + place - 1)
         .drop("_order", "_block", "_start")
     )
+
+
+def in_order(df: DataFrame, by: list[str], order: list[Column]) -> DataFrame:
+    """Add ``place``, which counts the rows of each ``by`` group from 0 in the given order, and ``members``.
+
+    Rows are sorted over all tasks at once, so a group may hold most of them: it then
+    spans several tasks, and each continues where the one before it stopped. Nulls are
+    a group like others. ``df`` is read twice and should be cheap to read.
+    """
+    keys = [*map(F.col, by), *order]
+    laid = saved(df.repartitionByRange(*keys).sortWithinPartitions(*keys)).withColumn("_at", F.monotonically_increasing_id())
+    # The upper bits of the number tell the task, the lower ones count its rows.
+    laid = laid.withColumn("_task", F.shiftright("_at", 33))
+    runs = laid.groupBy(*by, "_task").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(
+        *[F.col(c).alias(f"_{c}") for c in by], F.col("_task").alias("_run"), F.sum("_rows").over(group).alias("members"),
+        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    same = [laid[c].eqNullSafe(runs[f"_{c}"]) for c in by]
+    joined = laid.join(runs, [laid["_task"] == runs["_run"], *same])
+    return joined.withColumn("place", F.col("_at") + F.col("_shift")).select(*df.columns, "place", "members")
+
+
+# Bytes of text that one piece holds; a longer text is a piece of its own.
+PIECE = 4_000_000
+
+
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a ``text`` column into pieces that fit in memory with all that is computed from them."""
+    for batch in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)) // PIECE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
