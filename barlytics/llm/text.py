@@ -5,6 +5,8 @@ A word is a run of characters other than ASCII white space. Null texts have no w
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.session import ensure_checkpoint_dir
+from barlytics.session import ensure_checkpoint_dir, shared_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -45,6 +47,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``saved``, as a Parquet table: Spark then knows its true size, also after many rounds of joins."""
+    path = posixpath.join(shared_dir(df.sparkSession), "rounds", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # A list of ids up to this length is small enough for every executor's memory.
 SMALL_IDS = 500_000
 
