@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from barlytics import SERIES_KEYS
-from barlytics.functions.numeric import finite_or_null
+from barlytics.functions.numeric import finite_or_null, parse_decimal
 from barlytics.schemas import PRICE_COLUMNS
 
 EPOCH = "1970-01-01 00:00:00"
@@ -209,3 +209,16 @@ def recent_bars(bars: DataFrame, watchlist: DataFrame, bars_per_page: int = 120,
         .where(F.col("_rank") <= F.col("_limit"))
         .select("watch_id", *SERIES_KEYS, "ts", "close")
     )
+
+
+def normalize_close(frame: DataFrame) -> DataFrame:
+    """A bar frame whose closing price is ``close`` and whose prices are finite numbers.
+
+    ``last`` is renamed only where there is no ``close``.  Text becomes a number if it is
+    wholly one; NaN and infinite values become NULL.  Other columns stay as they are.
+    """
+    if "close" not in frame.columns:
+        frame = frame.withColumnRenamed("last", "close")
+    text = {f.name for f in frame.schema.fields if isinstance(f.dataType, T.StringType)}
+    numbers = [c for c in (*PRICE_COLUMNS, "last") if c in frame.columns]
+    return frame.withColumns({c: parse_decimal(c) if c in text else finite_or_null(F.col(c).cast("double")) for c in numbers})

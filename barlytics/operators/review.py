@@ -9,6 +9,7 @@ from barlytics.functions.rules import BUY, NO_DATA, SELL
 from barlytics.operators.bars import latest_revision, series_window
 from barlytics.operators.signals import signal_report, signal_table
 from barlytics.operators.ticks import minute_bars
+from barlytics.schemas import PRICE_COLUMNS
 
 K = list(SERIES_KEYS)
 
@@ -93,3 +94,24 @@ def bars_against_trades(bars: DataFrame, trades: DataFrame) -> DataFrame:
     return bars.join(traded, [*K, "ts"], "left").select(
         *K, "ts", *prices, "volume", F.coalesce("n_trades", F.lit(0).cast("long")).alias("n_trades"),
         *[f"trade_{c}" for c in (*prices, "volume")], F.when(F.col("n_trades") > 0, same).alias("agrees"))
+
+
+def overlapping_fetches(run_bars: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """Per fetch run, how many of its bars an earlier run of the series had, and how many of those came back changed.
+
+    The runs that fetched the same bar are neighbours in one small window, so no run is
+    joined with another.
+    """
+    runs = fetch_runs.select("run_id", *K, "started_at")
+    same_bar = Window.partitionBy(*K, "ts").orderBy("started_at", "run_id")
+    values = F.struct(*PRICE_COLUMNS)
+    before = run_bars.join(runs, "run_id").withColumn("_before", F.lag(values).over(same_bar))
+    changed = F.lit(False)
+    for c in PRICE_COLUMNS:
+        changed |= ~F.col(c).eqNullSafe(F.col(f"_before.{c}"))
+    repeated = F.col("_before").isNotNull()
+    counts = before.groupBy("run_id").agg(
+        F.count("*").alias("n_bars"), F.count_if(repeated).alias("n_repeated"), F.count_if(repeated & changed).alias("n_changed"))
+    none = F.lit(0).cast("long")
+    return runs.join(counts, "run_id", "left").select(
+        "run_id", *K, *[F.coalesce(c, none).alias(c) for c in ("n_bars", "n_repeated", "n_changed")])

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from barlytics import SERIES_KEYS
-from barlytics.sources import sinks
 
 BAR_FILE_COLUMNS = T.StructType([
     T.StructField(n, t, True) for n, t in (
@@ -31,17 +30,22 @@ SIGNAL_FILE_SCHEMA = T.StructType([
 ])
 
 
+def time_text() -> Column:
+    """``ts`` to the second.  It has no zone, and unlike ``date_format`` a cast does not give it the session's."""
+    return F.substring(F.col("ts").cast("string"), 1, 19)
+
+
 def bar_file_rows(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Bars under their export names, plus the keys and ts."""
     return bars.select(
         *keys, "ts", "open", "high", "low", F.col("close").alias("last"), F.col("volume").alias("evol"),
-        F.col("amount").alias("eamt"), F.date_format("ts", sinks.TIME_TEXT_FORMAT).alias("datetime"))
+        F.col("amount").alias("eamt"), time_text().alias("datetime"))
 
 
 def signal_file_rows(signals: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Signal rows under their export names, plus the keys and ts."""
     cols = [
-        (F.date_format("ts", sinks.TIME_TEXT_FORMAT) if src is None else F.col(src)).alias(name)
+        (time_text() if src is None else F.col(src)).alias(name)
         for name, src in SIGNAL_FILE_COLUMNS
     ]
     return signals.select(*keys, "ts", *cols)

@@ -9,7 +9,6 @@ wrote, read back.
 from __future__ import annotations
 
 import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -115,9 +114,9 @@ def ingested_bars(spark: SparkSession, base: str) -> DataFrame:
 def ingest_quote_pages(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Landed pages of all runs into one bar table, unique per series and time.
 
-    Writes the page status, the quarantined records and the bar table
-    (partitioned by series, replacing only the series written), then
-    returns the series just written, read back from the table.
+    Writes the page status, the quarantined records and a new version of the
+    bar table (partitioned by series), in which only the series of this input
+    are replaced, then returns those series, read back from the table.
     """
     out_dir = out_dir or job_dir(spark, "ingest", base)
     qp = read_table(spark, base, "quote_pages")
@@ -131,10 +130,16 @@ def ingest_quote_pages(spark: SparkSession, base: str, out_dir: str | None = Non
                       posixpath.join(out_dir, "quarantine"))
     bars = G.latest_run_bars(P.record_bars(records), runs)
     table = posixpath.join(out_dir, "bars")
-    load = uuid.uuid4().hex  # tells the rows of this run from those an earlier run left for series without bars now
-    sinks.write_partitioned(bars.withColumn("load", F.lit(load)), table, K, order_by=["ts"])
-    stored = T.StructType([*INGESTED_BAR.fields, T.StructField("load", T.StringType(), True)])
-    return sinks.read_partitioned(spark, table, stored).where(F.col("load") == load).select(*INGESTED_BAR.fieldNames())
+    fetched = runs.select(*K).distinct()
+    earlier = sinks.current_version_path(spark, table)
+    whole = bars
+    if earlier is not None:
+        # Series of other inputs stay; those of this one are replaced, also when they have no bars now.
+        stored = sinks.read_partitioned(spark, earlier, INGESTED_BAR)
+        whole = bars.unionByName(stored.join(fetched, K, "left_anti").select(*INGESTED_BAR.fieldNames()))
+    version = sinks.write_versioned(whole, table, K, order_by=["ts"])
+    written = sinks.read_partitioned(spark, version, INGESTED_BAR)
+    return written.join(fetched, K, "left_semi").select(*INGESTED_BAR.fieldNames())
 
 
 SERIES_SCHEMA = T.StructType([BAR[k] for k in K])

@@ -43,10 +43,13 @@ def tick_bars(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ticks_to_bars(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Tick bars written as a bar table partitioned by series, read back."""
+    """Tick bars written as a new version of a bar table partitioned by series, read back.
+
+    A version holds the bars of one run only, so symbols that left the feed leave the table.
+    """
     out_dir = out_dir or job_dir(spark, "tick_bars", base)
-    sinks.write_partitioned(tick_bars(spark, base), out_dir, list(SERIES_KEYS), order_by=["ts"])
-    return sinks.read_partitioned(spark, out_dir, TICK_BAR).select(*TICK_BAR.fieldNames())
+    version = sinks.write_versioned(tick_bars(spark, base), out_dir, list(SERIES_KEYS), order_by=["ts"])
+    return sinks.read_partitioned(spark, version, TICK_BAR).select(*TICK_BAR.fieldNames())
 
 
 def daily_summary(spark: SparkSession, base: str) -> DataFrame:

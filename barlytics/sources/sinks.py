@@ -31,6 +31,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def in_ranges(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Rows as :func:`write_partitioned` lays them out; unchanged without ``order_by``."""
+    keys = [*partition_by, *order_by]
+    return df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys) if order_by else df
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], order_by: Sequence[str] = (),
                       fmt: str = "parquet") -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only the
@@ -43,9 +49,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], ord
     instead of one.  Without it, every task would write a file into every
     partition it holds.
     """
-    if order_by:
-        keys = [*partition_by, *order_by]
-        df = df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    df = in_ranges(df, partition_by, order_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).format(fmt).save(path))
 
@@ -112,16 +116,20 @@ def current_version_path(spark: SparkSession, path: str) -> str | None:
     return posixpath.join(path, f"v={versions[-1]}") if versions else None
 
 
-def write_versioned(df: DataFrame, path: str) -> str:
+def write_versioned(df: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of the table at ``path`` and return its folder.
 
+    With ``partition_by``, the version is laid out as by :func:`write_partitioned`.
+
     The version becomes visible to :func:`read_versioned` only once the
     write has committed, so readers see the old table or the new one.
     """
     spark = df.sparkSession
     taken = _all_versions(spark, path)
     target = posixpath.join(path, f"v={(taken[-1] + 1) if taken else 1}")
-    df.write.mode("errorifexists").parquet(target)
+    # Not as a dynamic overwrite, which leaves no mark of success.
+    in_ranges(df, partition_by, order_by).write.mode("errorifexists").partitionBy(*partition_by).option(
+        "partitionOverwriteMode", "static").parquet(target)
     return target
 
 
