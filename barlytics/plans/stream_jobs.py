@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.session import job_dir
 from barlytics.sources.tables import read_table, table_path
+from barlytics.streaming import alerts
 from barlytics.streaming import store as ST
 from barlytics.streaming import ticks as TS
 
@@ -41,3 +42,8 @@ def stream_page_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The bar table kept current as landed pages arrive."""
     return ST.run_page_ingest(spark, table_path(base, "quote_pages"), read_table(spark, base, "fetch_runs"),
                               job_dir(spark, "page_stream", base))
+
+
+def live_buy_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """One sized order each time the 15-minute label of a symbol turns to BUY."""
+    return alerts.run_buy_alerts(spark, table_path(base, "ticks"), job_dir(spark, "buy_alerts", base))

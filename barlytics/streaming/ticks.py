@@ -36,7 +36,8 @@ _SEEN = T.StructType([T.StructField("seq", T.LongType()), T.StructField("batch",
 BUCKET_SEQS = 10_000_000
 
 
-def _record_batch(out_dir: str, late_minutes: int):
+def record_batch(out_dir: str, late_minutes: int):
+    """What to do with a micro-batch of ticks: record each trade once, on time or late."""
     trades_dir = posixpath.join(out_dir, "trades")
     late_dir = posixpath.join(out_dir, "late")
     seen_dir = posixpath.join(out_dir, "seen")
@@ -67,7 +68,7 @@ def run_first_copies(spark: SparkSession, ticks_path: str, out_dir: str, late_mi
                      max_files_per_trigger: int | None = None) -> None:
     """Hop 1: consume the tick files, recording each trade once (on time or late)."""
     stream = file_stream(spark, ticks_path, TICKS, max_files_per_trigger)
-    q = (stream.writeStream.foreachBatch(_record_batch(out_dir, late_minutes))
+    q = (stream.writeStream.foreachBatch(record_batch(out_dir, late_minutes))
          .option("checkpointLocation", posixpath.join(out_dir, "_checkpoints", "first_copies"))
          .trigger(availableNow=True).start())
     run_to_end(q)

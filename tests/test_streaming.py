@@ -8,12 +8,17 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from barlytics.operators.bars import series_window
+from barlytics.operators.signals import signal_table, with_position_size
+from barlytics.operators.ticks import first_copies, is_late, minute_bars
 from barlytics.plans import page_reference_sql as PR
 from barlytics.plans import reference_sql as R
 from barlytics.plans import stream_jobs as J
 from barlytics.plans import tick_reference_sql as TR
 from barlytics.sources.tables import read_table
+from barlytics.streaming import alerts as AL
 from barlytics.streaming import store as ST
 from barlytics.streaming import ticks as TS
 from tests.compare import assert_same_rows
@@ -102,3 +107,22 @@ def test_old_replay_adds_no_trade_after_a_restart(spark, tmp_path):
         TS.run_first_copies(spark, feed, out)
     assert spark.read.parquet(out + "/trades").count() == 1
     assert TS.late_trade_table(spark, out).count() == 0
+
+
+def test_alerts_over_restarts_equal_one_pass_over_all_settled_bars(spark):
+    """Ticks arrive in five files: two runs with a stop in between, and a run without news."""
+    base = data_dir("odd")
+    feed, staged = _split_by(os.path.join(base, "ticks.parquet"), "received_at", 5), tempfile.mkdtemp(prefix="alerts-")
+    out, files = tempfile.mkdtemp(prefix="alerts-out-"), sorted(os.listdir(feed))
+    for some in (files[:2], files[2:], []):
+        for f in some:
+            os.link(os.path.join(feed, f), os.path.join(staged, f))
+        found = AL.run_buy_alerts(spark, staged, out, max_files_per_trigger=1).toPandas()
+    ticks = read_table(spark, base, "ticks")
+    last = ticks.agg(F.max("received_at")).first()[0] - dt.timedelta(minutes=25)
+    on_time = first_copies(ticks).where(~is_late())
+    bars = minute_bars(on_time, 15).where(F.col("ts") <= F.lit(str(last)).cast("timestamp_ntz"))
+    labels = with_position_size(signal_table(bars)).withColumn("before", F.lag("signal", 1, "").over(series_window()))
+    expected = labels.where("signal = 'BUY' and before != 'BUY'").select(*AL.ALERT.fieldNames()).toPandas()
+    assert len(expected) > 20
+    assert_same_rows(found, expected, key=["exchange", "symbol", "ts"])
