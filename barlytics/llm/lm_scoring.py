@@ -1,14 +1,18 @@
 """Score documents by the pseudo-likelihood of their words.
 
-A small network predicts a word from the two words on either side. It is trained on
-masked words of every document: each task improves the current weights on its own
-documents, and the weights are then averaged. A document's score is the sum of the log
-probabilities of all its words, each given its neighbours.
-
-The vocabulary holds the words that are most frequent in the whole corpus; all others
-share hashed places. Words are predicted in two steps, a class and a member of it.
-Texts without words score 0 with a null mean. Repeated rows score alike, and an empty
-table gives an empty result.
+A small network predicts a word from the two words on either side. Every word of every
+document is masked and predicted once in training: each task improves the current weights
+on its own documents, and the weights are then averaged. A document's score is the sum of
+the log probabilities of all its words, each given its neighbours.
+
+The words that are most frequent in the whole corpus have places of their own in the
+network. The others share hashed places, and the probability of a place is divided among
+its words by how often the corpus has them, so a word that occurs nowhere else is far less
+likely than a usual one. All words of the corpus are counted for that. Words are predicted
+in two steps, a class and a member of it.
+
+Texts without words score 0 with a null mean. Repeated rows score alike, null ids are kept,
+and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,41 +33,57 @@ AROUND = (-2, -1, 1, 2)
 # The place before the first and after the last word has an embedding of its own.
 EDGE = KNOWN + HASHED
 SHAPES = {"context": (len(AROUND), EDGE + 1, WIDTH), "classes": (WIDTH, CLASSES), "members": (CLASSES, WIDTH, MEMBERS)}
-MASKED = 8
-BATCH = 512
+# Counts of the words that share places are kept for so many hashes.
+COUNTED = 1 << 20
+SMALLEST_BATCH, BATCH = 128, 2048
 # Masked words of many documents are shuffled together before they are learned.
-POOL = 64 * BATCH
+POOL = 16 * BATCH
 PIECE = 65_536
+# Each round masks its part of the words, and all rounds together mask every word.
 ROUNDS = 2
 RATE = 0.5
 
 
-def frequent_words(docs: DataFrame) -> list[int]:
-    """Hashes of the KNOWN most frequent words, counted over all documents."""
-    words = docs.select(F.explode(word_hashes(ascii_lower(F.col("text")))).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(KNOWN)
-    return [r["word"] for r in top.collect()]
+def frequent_words(counts: DataFrame) -> list[int]:
+    """Hashes of the KNOWN most frequent words."""
+    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(KNOWN).collect()]
+
 
+def shares(counts: DataFrame, known: list[int]) -> np.ndarray:
+    """The log of a word's part in its shared place, for each of the COUNTED hashes."""
+    rest = counts.where(~F.col("word").isin(known)).groupBy(F.col("word").bitwiseAND(COUNTED - 1).alias("at"))
+    rows = rest.agg(F.sum("count").alias("times"), F.count("*").alias("words")).toPandas()
+    at, times = rows["at"].to_numpy(np.int64), rows["times"].to_numpy(np.float64)
+    place = np.bincount(at % HASHED, times, HASHED)
+    result = np.zeros(COUNTED, np.float32)
+    result[at] = np.log(times / rows["words"].to_numpy(np.float64) / place[at % HASHED])
+    return result
 
-def word_ids(hashes: np.ndarray, known: np.ndarray, places: np.ndarray) -> np.ndarray:
-    ids = KNOWN + hashes.view(np.uint64) % np.uint64(HASHED)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        ids = np.where(known[at] == hashes, places[at], ids)
-    return ids.astype(np.int16)
 
+def encoded(docs: DataFrame, words: list[int], parts: np.ndarray) -> DataFrame:
+    """Per document its words as two-byte numbers, and the sum of their ``parts`` in shared places.
 
-def encoded(docs: DataFrame, words: list[int]) -> DataFrame:
-    """Per document its words as two-byte numbers. Frequent words are spread over the classes."""
+    Frequent words are spread over the classes.
+    """
     order = np.argsort(words)
     known, places = np.array(words, np.int64)[order], (np.arange(len(words)) * CLASSES % KNOWN + np.arange(len(words)) * CLASSES // KNOWN)[order]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = [word_ids(np.asarray(h, np.int64), known, places).tobytes() for h in batch["h"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids})
-
-    return docs.select("doc_id", word_hashes(ascii_lower(F.col("text"))).alias("h")).mapInPandas(run, "doc_id long, ids binary")
+            ids, part = [], []
+            for h in batch["h"]:
+                h = np.asarray(h, np.int64)
+                place = KNOWN + (h & (HASHED - 1))
+                if len(known) and len(h):
+                    at = np.minimum(np.searchsorted(known, h), len(known) - 1)
+                    place = np.where(known[at] == h, places[at], place)
+                ids.append(place.astype(np.int16).tobytes())
+                part.append(float(parts[h[place >= KNOWN] & (COUNTED - 1)].sum(dtype=np.float64)))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "part": part})
+
+    # Ids travel as text, since pandas would round them next to a null.
+    hashed = docs.select(F.col("doc_id").cast("string"), word_hashes(ascii_lower(F.col("text"))).alias("h"))
+    return hashed.mapInPandas(run, "doc_id string, ids binary, part double")
 
 
 class Network:
@@ -112,7 +132,8 @@ class Network:
         if learn:
             back *= (1 - h * h) * (learn * 8 / len(target))
             for k in range(len(AROUND)):
-                np.subtract.at(self.context[k], near[:, k], back)
+                cells = (near[:, k, None] * WIDTH + np.arange(WIDTH)).ravel()
+                self.context[k] -= np.bincount(cells, back.ravel(), (EDGE + 1) * WIDTH).reshape(EDGE + 1, WIDTH)
         return result
 
 
@@ -135,8 +156,10 @@ def improved(texts: DataFrame, weights: np.ndarray, turn: int) -> np.ndarray:
         def train() -> None:
             nonlocal mean, steps, held, pool
             near, target = (np.concatenate(x) for x in zip(*pool))
-            for part in np.array_split(order.permutation(len(target)), -(-len(target) // BATCH)):
-                net.score(near[part], target[part], RATE * len(part) / BATCH)
+            # Small corpora also get a number of steps.
+            size = min(BATCH, max(SMALLEST_BATCH, len(target) // 32))
+            for part in np.array_split(order.permutation(len(target)), -(-len(target) // size)):
+                net.score(near[part], target[part], RATE)
                 steps += 1
                 mean += (net.flat - mean) / steps
             held, pool = 0, []
@@ -144,8 +167,8 @@ def improved(texts: DataFrame, weights: np.ndarray, turn: int) -> np.ndarray:
         for batch in batches:
             for ids in batch["ids"]:
                 for near, target in windows(ids):
-                    first = (turn * 3 + seen) % MASKED
-                    pool.append((near[first::MASKED], target[first::MASKED]))
+                    first = (turn + seen) % ROUNDS
+                    pool.append((near[first::ROUNDS], target[first::ROUNDS]))
                     held, seen = held + len(pool[-1][1]), seen + len(target)
                     if held >= POOL:
                         train()
@@ -175,7 +198,10 @@ def improved(texts: DataFrame, weights: np.ndarray, turn: int) -> np.ndarray:
 def score_documents(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_words, log_probability of the whole text and its mean per word."""
     docs = docs.select("doc_id", "text")
-    texts = saved(encoded(docs, frequent_words(docs)))
+    words = docs.select(F.explode(word_hashes(ascii_lower(F.col("text")))).alias("word"))
+    counts = saved(words.groupBy("word").count())
+    known = frequent_words(counts)
+    texts = saved(encoded(docs, known, shares(counts, known)))
     weights = Network().flat
     for turn in range(ROUNDS):
         weights = improved(texts, weights, turn)
@@ -183,8 +209,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         net = Network(weights)
         for batch in batches:
-            total = [float(sum(net.score(x, y).sum(dtype=np.float64) for x, y in windows(ids))) for ids in batch["ids"]]
+            total = [part + float(sum(net.score(x, y).sum(dtype=np.float64) for x, y in windows(ids)))
+                     for ids, part in zip(batch["ids"], batch["part"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": [len(i) // 2 for i in batch["ids"]], "log_probability": total})
 
-    scored = texts.mapInPandas(run, "doc_id long, n_words long, log_probability double")
-    return scored.withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")))
+    scored = texts.mapInPandas(run, "doc_id string, n_words long, log_probability double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")))
