@@ -82,8 +82,10 @@ def shingle_rows(docs: DataFrame, columns: str, row: Callable) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame([row(i, shingle_set(h)) for i, h in zip(batch["doc_id"], batch["h"])], columns=names)
 
-    hashed = docs.select("doc_id", word_hashes(ascii_lower(F.col("text"))).alias("h"))
-    return hashed.mapInPandas(run, columns)
+    # Ids travel as text, since pandas would round them next to a null.
+    hashed = docs.select(F.col("doc_id").cast("string"), word_hashes(ascii_lower(F.col("text"))).alias("h"))
+    found = hashed.mapInPandas(run, columns.replace("doc_id long", "doc_id string"))
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def offered(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ and an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,7 @@ COUNTED = 1 << 20
 SMALLEST_BATCH, BATCH = 128, 2048
 # Masked words of many documents are shuffled together before they are learned.
 POOL = 16 * BATCH
-PIECE = 65_536
+PIECE = 32_768
 # Each round masks its part of the words, and all rounds together mask every word.
 ROUNDS = 2
 RATE = 0.5
@@ -52,11 +52,11 @@ def frequent_words(counts: DataFrame) -> list[int]:
 def shares(counts: DataFrame, known: list[int]) -> np.ndarray:
     """The log of a word's part in its shared place, for each of the COUNTED hashes."""
     rest = counts.where(~F.col("word").isin(known)).groupBy(F.col("word").bitwiseAND(COUNTED - 1).alias("at"))
-    rows = rest.agg(F.sum("count").alias("times"), F.count("*").alias("words")).toPandas()
-    at, times = rows["at"].to_numpy(np.int64), rows["times"].to_numpy(np.float64)
+    rows = rest.agg(F.sum("count").alias("times"), F.count("*").alias("words")).toArrow()
+    at, times = rows["at"].to_numpy(), rows["times"].to_numpy().astype(np.float64)
     place = np.bincount(at % HASHED, times, HASHED)
     result = np.zeros(COUNTED, np.float32)
-    result[at] = np.log(times / rows["words"].to_numpy(np.float64) / place[at % HASHED])
+    result[at] = np.log(times / rows["words"].to_numpy() / place[at % HASHED])
     return result
 
 
@@ -146,6 +146,20 @@ def windows(ids: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.stack([padded[start + 2 + k : end + 2 + k] for k in AROUND], 1), words[start:end]
 
 
+def together(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The windows of many short texts at once, with the place of the text that each comes from."""
+    pool, held = [], 0
+    for row, ids in enumerate(texts):
+        for near, target in windows(ids):
+            pool.append((near, target, np.full(len(target), row)))
+            held += len(target)
+            if held >= PIECE:
+                yield tuple(map(np.concatenate, zip(*pool)))
+                pool, held = [], 0
+    if pool:
+        yield tuple(map(np.concatenate, zip(*pool)))
+
+
 def improved(texts: DataFrame, weights: np.ndarray, turn: int) -> np.ndarray:
     """Average the weights that all tasks reach on masked words of their documents."""
 
@@ -209,8 +223,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         net = Network(weights)
         for batch in batches:
-            total = [part + float(sum(net.score(x, y).sum(dtype=np.float64) for x, y in windows(ids)))
-                     for ids, part in zip(batch["ids"], batch["part"])]
+            total = batch["part"].to_numpy().copy()
+            for near, target, owner in together(batch["ids"]):
+                total += np.bincount(owner, net.score(near, target), len(total))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": [len(i) // 2 for i in batch["ids"]], "log_probability": total})
 
     scored = texts.mapInPandas(run, "doc_id string, n_words long, log_probability double")
