@@ -1,31 +1,30 @@
 """Find the licence of every file in a source tree.
 
-The lines of a file that speak of licences are compared with licence notices by the
-cosine of their TF-IDF vectors. A file without a licence of its own inherits that of the
-nearest directory above it with a licence file. Null texts have no licence lines, files
-without a path inherit nothing, and repeated rows are judged alike.
+Licence files as a whole, and the passages of other files that speak of licences, are
+compared with licence texts, headers and notices by the cosine of their TF-IDF vectors. A
+file without a licence of its own inherits that of the nearest directory above it with a
+licence file.
+
+Null texts have no licence, files without a path inherit nothing, and repeated rows are
+judged alike. Rows with a null doc_id are judged by their text but inherit by path like
+others. An empty table gives an empty result; columns other than doc_id, path and text are
+ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.llm.license_texts import TEMPLATES
 from barlytics.llm.text import saved, words
 
-# Usual notices, by SPDX name.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms are permitted under the BSD license.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0, Creative Commons Attribution.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0, Creative Commons Attribution NonCommercial.",
-}
 SPEAKS = r"(?i)licen[sc]e|copyright|creative commons|redistribution"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
+# Signs that begin the lines of comments.
+COMMENT = r"(?m)^[\x20\t]*(//|#|\*|/\*|--|;)+"
+# Words of no template tell little: they are names, years and the text around a notice.
+UNKNOWN = 0.5
 
 
 def terms(texts: DataFrame, key: str, text: str) -> DataFrame:
@@ -34,42 +33,58 @@ def terms(texts: DataFrame, key: str, text: str) -> DataFrame:
     return texts.select(key, F.explode(words(plain)).alias("term")).groupBy(key, "term").agg(F.count("*").alias("times"))
 
 
-def own_licenses(files: DataFrame, notices: dict[str, str] = NOTICES, threshold: float = 0.5) -> DataFrame:
-    """Files whose licence lines are close to a notice: doc_id, path, license and similarity.
+def passages(text: Column) -> Column:
+    """The lines that speak of licences, each with up to two lines around it while these are as short as those of a header."""
+    lines = F.split(F.regexp_replace(text, COMMENT, ""), "\n")
+    speaks = F.transform(lines, lambda x: x.rlike(SPEAKS))
+    near = lambda i: F.exists(F.slice(speaks, F.greatest(i - 1, F.lit(1)), 5), lambda x: x)
+    return F.array_join(F.filter(lines, lambda x, i: x.rlike(SPEAKS) | (near(i) & (F.length(x) <= 80))), "\n")
+
+
+def own_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.5) -> DataFrame:
+    """Files with a licence of their own: doc_id, path, license and similarity.
 
-    Equal licence lines are compared once, however many files have them.
+    Equal passages are compared once, however many files have them.
     """
-    lines = F.array_join(F.filter(F.split("text", "\n"), lambda x: x.rlike(SPEAKS)), "\n")
-    marked = saved(files.select("doc_id", "path", lines.alias("notice")).where("notice != ''"))
+    whole = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
+    told = files.where(F.col("text").rlike(SPEAKS))
+    marked = saved(told.select("doc_id", "path", F.when(whole, F.col("text")).otherwise(passages(F.col("text"))).alias("notice")))
     distinct = marked.groupBy("notice").count().withColumn("id", F.xxhash64("notice"))
-    templates = files.sparkSession.createDataFrame(list(notices.items()), "license string, notice string")
-    known = terms(templates, "license", "notice")
-    # Rare terms tell licences apart; terms of no notice count as the rarest.
-    idf = known.groupBy("term").agg((F.log(F.lit(1.0 + len(notices)) / F.count("*")) + 0.1).alias("idf"))
-    rarest = F.lit(0.1) + F.log(F.lit(1.0 + len(notices)))
+    known = files.sparkSession.createDataFrame(
+        [(n, name, text) for n, (name, text) in enumerate(templates)], "template int, license string, notice string")
+    names, known = known.select("template", "license"), terms(known, "template", "notice")
+    # Terms of few templates tell licences apart.
+    idf = known.groupBy("term").agg((F.log(F.lit(1.0 + len(templates)) / F.count("*")) + 0.1).alias("idf"))
     found = saved(terms(distinct, "id", "notice").join(F.broadcast(idf), "term", "left").withColumn(
-        "w", F.col("times") * F.coalesce("idf", rarest)))
-    known = known.join(idf, "term").withColumn("v", F.col("times") * F.col("idf"))
+        "w", F.sqrt("times") * F.coalesce("idf", F.lit(UNKNOWN))))
+    known = known.join(idf, "term").withColumn("v", F.sqrt("times") * F.col("idf"))
     length = lambda rows, key, w, name: rows.groupBy(key).agg(F.sqrt(F.sum(F.col(w) * F.col(w))).alias(name))
-    dots = found.join(F.broadcast(known.select("license", "term", "v")), "term").groupBy("id", "license").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    scored = dots.join(length(found, "id", "w", "a"), "id").join(F.broadcast(length(known, "license", "v", "b")), "license")
+    dots = found.join(F.broadcast(known.select("template", "term", "v")), "term").groupBy("id", "template").agg(
+        F.sum(F.col("w") * F.col("v")).alias("dot"))
+    scored = dots.join(length(found, "id", "w", "a"), "id").join(F.broadcast(length(known, "template", "v", "b").join(names, "template")), "template")
     scored = scored.withColumn("similarity", F.col("dot") / F.col("a") / F.col("b")).where(F.col("similarity") >= threshold)
     best = scored.groupBy("id").agg(F.max_by(F.struct("license", "similarity"), F.struct("similarity", "license")).alias("best"))
     return marked.withColumn("id", F.xxhash64("notice")).join(best, "id").select("doc_id", "path", "best.*")
 
 
-def file_licenses(files: DataFrame) -> DataFrame:
-    """Per file: doc_id, path, license (null when none applies) and the path it comes from."""
-    own = saved(own_licenses(files))
+def file_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+    """Per file: doc_id, path, license (null when none applies) and the path it comes from.
+
+    ``templates`` are pairs of a licence name and a text by which it is recognised.
+    """
+    own = saved(own_licenses(files, templates))
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     folders = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(folder.alias("folder")).agg(
         F.max_by(F.struct("license", F.col("path").alias("from_path")), F.struct("similarity", "path")).alias("given"))
-    # Every directory above a file, from its own to the root.
-    parts = F.split("path", "/")
-    above = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, 1, n), "/").alias("folder")))
-    places = saved(files.select("doc_id", "path").where("path is not null")).select("doc_id", F.inline(above))
-    nearest = places.join(folders, "folder").groupBy("doc_id").agg(F.max_by("given", "depth").alias("given"))
-    mine = own.groupBy("doc_id").agg(F.max_by(F.struct("license", F.col("path").alias("from_path")), F.struct("similarity", "license")).alias("mine"))
+    # Every directory above a file, from its own to the root. Files of a directory share them.
+    directories = files.where("path is not null").select(folder.alias("directory")).distinct()
+    parts = F.split("directory", "/")
+    above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, 1, n), "/").alias("folder")))
+    nearest = directories.select("directory", F.inline(above)).join(folders, "folder").groupBy("directory").agg(F.max_by("given", "depth").alias("given"))
+    mine = own.groupBy("doc_id", "path").agg(F.max_by(F.struct("license", F.col("path").alias("from_path")), F.struct("similarity", "license")).alias("mine"))
+    mine = mine.withColumnsRenamed({"doc_id": "_id", "path": "_path"})
+    rows = files.select("doc_id", "path", folder.alias("directory"))
+    rows = rows.join(mine, rows["doc_id"].eqNullSafe(mine["_id"]) & rows["path"].eqNullSafe(mine["_path"]), "left")
     chosen = F.coalesce("mine", "given")
-    return files.select("doc_id", "path").join(mine, "doc_id", "left").join(nearest, "doc_id", "left").select(
+    return rows.join(nearest, "directory", "left").select(
         "doc_id", "path", chosen["license"].alias("license"), chosen["from_path"].alias("from_path"))
