@@ -1,6 +1,6 @@
 """Find the licence of every file in a source tree.
 
-Licence files as a whole, and the passages of other files that speak of licences, are
+The passages of a file that speak of licences, and licence files also as a whole, are
 compared with licence texts, headers and notices by the cosine of their TF-IDF vectors. A
 file without a licence of its own inherits that of the nearest directory above it with a
 licence file.
@@ -48,7 +48,10 @@ def own_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """
     whole = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
     told = files.where(F.col("text").rlike(SPEAKS))
-    marked = saved(told.select("doc_id", "path", F.when(whole, F.col("text")).otherwise(passages(F.col("text"))).alias("notice")))
+    lines = F.array_join(F.filter(F.split("text", "\n"), lambda x: x.rlike(SPEAKS)), "\n")
+    told_by = [lines, passages(F.col("text"))]
+    notices = F.array_distinct(F.when(whole, F.array("text", *told_by)).otherwise(F.array(*told_by)))
+    marked = saved(told.select("doc_id", "path", F.explode(notices).alias("notice")))
     distinct = marked.groupBy("notice").count().withColumn("id", F.xxhash64("notice"))
     known = files.sparkSession.createDataFrame(
         [(n, name, text) for n, (name, text) in enumerate(templates)], "template int, license string, notice string")
@@ -64,7 +67,8 @@ def own_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     scored = dots.join(length(found, "id", "w", "a"), "id").join(F.broadcast(length(known, "template", "v", "b").join(names, "template")), "template")
     scored = scored.withColumn("similarity", F.col("dot") / F.col("a") / F.col("b")).where(F.col("similarity") >= threshold)
     best = scored.groupBy("id").agg(F.max_by(F.struct("license", "similarity"), F.struct("similarity", "license")).alias("best"))
-    return marked.withColumn("id", F.xxhash64("notice")).join(best, "id").select("doc_id", "path", "best.*")
+    judged = marked.withColumn("id", F.xxhash64("notice")).join(best, "id").groupBy("doc_id", "path")
+    return judged.agg(F.max_by("best", F.struct("best.similarity", "best.license")).alias("best")).select("doc_id", "path", "best.*")
 
 
 def file_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:

@@ -9,7 +9,9 @@ Messages without quotes, or with quotes nobody wrote, start a conversation.
 Passages are looked up among all messages. A writer with the same ``subject`` is
 preferred; subjects may differ or be null. For each passage only its first writer is
 kept, overall and by subject, so a line that very many messages share costs few rows.
-Null texts are empty messages, and repeated rows are linked alike.
+Null texts are empty messages, and repeated rows are linked alike. A message with a null id
+comes back as a first message without a conversation id. An empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -69,4 +71,5 @@ def conversations(messages: DataFrame) -> DataFrame:
             "message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("open"))
         up = saved(up.where("not open").unionByName(moved))
     placed = up.select("message_id", F.col("top").alias("conversation_id"), "depth")
-    return texts.drop("lines").join(placed, "message_id").join(replies, "message_id", "left")
+    linked = texts.drop("lines").join(placed, "message_id", "left").join(replies, "message_id", "left")
+    return linked.withColumn("depth", F.coalesce("depth", F.lit(0)))
