@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from barlytics import SERIES_KEYS
@@ -14,7 +16,7 @@ from barlytics.schemas import PRICE_COLUMNS
 K = list(SERIES_KEYS)
 
 
-def strategy_trades(signals: DataFrame) -> DataFrame:
+def strategy_trades(signals: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Every trade that labels, stops and quantities (``qty``) would have made, one at a time per series.
 
     A BUY bar with a quantity opens a trade at its close. A later bar ends it when it is
@@ -22,14 +24,14 @@ def strategy_trades(signals: DataFrame) -> DataFrame:
     end a trade does not depend on the trade, so running counts replace a loop: a bar that
     can do only one of the two settles the state, and one that can do both flips it.
     """
-    series = series_window(K)
+    series = series_window(keys)
     upto = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sell = F.col("signal") == SELL
     stopped = F.col("close") <= F.lag("trailing_stop").over(series)
     can = lambda rule: F.coalesce(F.col("close").isNotNull() & rule, F.lit(False))
     turns = (
         signals.select(
-            *K, "ts", "close", "qty", can((F.col("signal") == BUY) & F.col("qty").isNotNull()).alias("opens"),
+            *keys, "ts", "close", "qty", can((F.col("signal") == BUY) & F.col("qty").isNotNull()).alias("opens"),
             can(sell | stopped).alias("ends"), F.when(sell, "SELL").otherwise("STOP").alias("reason"))
         .where("opens or ends")
         .withColumn("flips", F.count(F.when(F.col("opens") & F.col("ends"), 1)).over(upto))
@@ -44,23 +46,42 @@ def strategy_trades(signals: DataFrame) -> DataFrame:
     after = lambda name: F.lead(name).over(series)
     return (
         changes.withColumns({"exit_ts": after("ts"), "exit_price": after("close"), "exit": after("reason")}).where("held")
-        .select(*K, F.col("ts").alias("entry_ts"), F.col("close").alias("entry_price"), "qty", "exit_ts", "exit_price",
+        .select(*keys, F.col("ts").alias("entry_ts"), F.col("close").alias("entry_price"), "qty", "exit_ts", "exit_price",
                 F.coalesce("exit", F.lit("OPEN")).alias("reason"),
                 (F.col("qty") * (F.col("exit_price") - F.col("close"))).alias("profit"))
     )
 
 
+def needed_days(runs: DataFrame, bar_history: DataFrame) -> DataFrame:
+    """Per run, the days that can hold the newest ``reach`` bars stored when it started.
+
+    Bars are counted per day and day of their first load, so a run meets a few rows a day.
+    Days count as stored only when they and the load lie wholly before the run; older
+    days are left out once these hold ``reach`` bars.
+    """
+    first_loads = bar_history.groupBy(*K, "ts").agg(F.to_date(F.min("loaded_at")).alias("known"))
+    days = first_loads.groupBy(*K, F.to_date("ts").alias("day"), "known").agg(F.count("*").alias("n"))
+    start = F.to_date("started_at")
+    sure = F.when((F.col("day") < start) & (F.col("known") < start), F.col("n")).otherwise(0)
+    newer = Window.partitionBy("run_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        runs.join(days, K).where(F.col("day") <= start).groupBy(*runs.columns, "day").agg(F.sum(sure).alias("n"))
+        .withColumn("newer", F.coalesce(F.sum("n").over(newer), F.lit(0))).where("newer < reach").drop("n", "newer")
+    )
+
+
 def past_signals(fetch_runs: DataFrame, bar_history: DataFrame, bars_per_page: int = 120) -> DataFrame:
     """What each fetch run's bars advised when it started, and what they advise with later loads.
 
-    A run meets only the rows of its own series, and only its newest bars, as many as it
-    asked for, go through the indicators. Both views of a run share one pass.
+    A run meets only the rows of its own series and of the days it can need, and only its newest
+    bars, as many as it asked for, go through the indicators. Both views of a run share one pass.
     """
     reach = F.greatest("pages_requested", F.lit(1)) * bars_per_page
     runs = fetch_runs.select("run_id", *K, "started_at", reach.alias("reach"))
     stored = F.col("loaded_at") <= F.col("started_at")
     views = F.explode(F.when(stored, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1))))
-    rows = bar_history.join(runs, K).where("ts <= started_at").withColumn("later", views)
+    rows = bar_history.withColumn("day", F.to_date("ts")).join(needed_days(runs, bar_history), [*K, "day"])
+    rows = rows.where("ts <= started_at").withColumn("later", views)
     by_run = ["run_id", "later", "reach"]
     newest = F.row_number().over(Window.partitionBy(*by_run).orderBy(F.desc("ts")))
     bars = latest_revision(rows, by_run).withColumn("place", newest).where("place <= reach")
@@ -75,8 +96,8 @@ def past_signals(fetch_runs: DataFrame, bar_history: DataFrame, bars_per_page: i
         F.col("now.close").alias("close_now"), (signal != now).alias("changed"))
 
 
-def bars_against_trades(bars: DataFrame, trades: DataFrame) -> DataFrame:
-    """Each bar with the prices and volume of the trades in its span, and whether the prices agree.
+def traded_spans(bars: DataFrame, trades: DataFrame) -> DataFrame:
+    """Prices, volume and number of the trades in each bar's span; no row where there are none.
 
     Bars start on whole minutes, so trades are first combined to minutes, which also
     thins out a busy symbol before it moves. Each bar then meets the minutes it covers.
@@ -84,9 +105,16 @@ def bars_against_trades(bars: DataFrame, trades: DataFrame) -> DataFrame:
     minutes = minute_bars(trades).drop("interval_min").withColumnRenamed("ts", "minute")
     covered = F.explode(F.sequence(F.lit(0), F.col("interval_min") - 1))
     spans = bars.select(*K, "ts", covered.alias("offset")).withColumn("minute", F.col("ts") + F.make_dt_interval(mins="offset"))
-    traded = spans.join(minutes, ["exchange", "symbol", "minute"]).groupBy(*K, "ts").agg(
-        F.sum("ticks").alias("n_trades"), F.min_by("open", "minute").alias("trade_open"), F.max("high").alias("trade_high"),
-        F.min("low").alias("trade_low"), F.max_by("close", "minute").alias("trade_close"), F.sum("volume").alias("trade_volume"))
+    return spans.join(minutes, ["exchange", "symbol", "minute"]).groupBy(*K, "ts").agg(
+        F.min_by("open", "minute").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "minute").alias("close"), F.sum("volume").alias("volume"), F.sum("amount").alias("amount"),
+        F.sum("ticks").alias("n_trades"))
+
+
+def bars_against_trades(bars: DataFrame, trades: DataFrame) -> DataFrame:
+    """Each bar with the prices and volume of the trades in its span, and whether the prices agree."""
+    traded = traded_spans(bars, trades).drop("amount").withColumnsRenamed(
+        {c: f"trade_{c}" for c in ("open", "high", "low", "close", "volume")})
     prices = ("open", "high", "low", "close")
     same = F.lit(True)
     for c in prices:

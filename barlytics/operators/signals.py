@@ -157,6 +157,19 @@ def signal_breadth(signals: DataFrame) -> DataFrame:
     )
 
 
+def signal_cube(signals: DataFrame) -> DataFrame:
+    """Bars per exchange, interval, day and label, with every subtotal.
+
+    A dimension that a row sums over is NULL and named in ``summed_over``. Bars are counted
+    before the subtotals are formed, so only counts are multiplied.
+    """
+    sides = ["exchange", "interval_min", "day", "signal"]
+    counts = signals.groupBy("exchange", "interval_min", F.to_date("ts").alias("day"), "signal").agg(F.count("*").alias("n"))
+    names = F.array_compact(F.array(*[F.when(F.grouping(c) == 1, c) for c in sides]))
+    return counts.cube(*sides).agg(F.array_join(names, ",").alias("summed_over"), F.sum("n").alias("n_bars")).select(
+        *sides, "summed_over", "n_bars")
+
+
 def label_counts(df: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
     """Per group, how many rows carry each label."""
     s = F.col(label)
@@ -207,24 +220,32 @@ def timeframe_agreement(latest: DataFrame, fast: int = 15, slow: int = 30) -> Da
     )
 
 
-def span_sweep(bars: DataFrame, fast_spans: Sequence[int] = (5, 10, 20),
-               slow_spans: Sequence[int] = (20, 50, 100), keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Label counts per series when the fast / slow EMA pair of the rule is swapped for each grid pair.
+FAST_SPANS, SLOW_SPANS = (5, 10, 20), (20, 50, 100)
+
+
+def span_pairs(fast_spans: Sequence[int], slow_spans: Sequence[int]) -> list[tuple[int, int]]:
+    return [(f, s) for f in fast_spans for s in slow_spans if f < s]
+
 
-    All spans come out of one EMA scan; the grid is unpivoted into rows
-    before a single count per (series, fast, slow), combined map-side.
+def span_labels(bars: DataFrame, fast_spans: Sequence[int], slow_spans: Sequence[int], keep: Sequence[str] = (),
+                keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """The ``label`` of every bar when the EMA pair of the rule is swapped for each ``fast``, ``slow`` pair.
+
+    All spans come out of one EMA scan; the grid is unpivoted into rows. ``keep`` names
+    further columns of the bars or their indicators.
     """
     spans = sorted(set(fast_spans) | set(slow_spans))
-    cols = [*keys, "ts", *PRICE_COLUMNS]
-    staged = with_window_indicators(bars.select(*cols), keys)
+    staged = with_window_indicators(bars.select(*keys, "ts", *PRICE_COLUMNS), keys)
     emas = with_emas(staged, {f"_e{s}": s for s in spans}, STANDARD_MACD, keys=keys)
-    pairs = [(f, s) for f in fast_spans for s in slow_spans if f < s]
     grid = F.explode(F.array(*[
         F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow"),
                  signal_label(f"_e{f}", f"_e{s}").alias("label"))
-        for f, s in pairs
+        for f, s in span_pairs(fast_spans, slow_spans)
     ])).alias("_g")
-    return label_counts(
-        emas.select(*keys, grid).select(*keys, "_g.fast", "_g.slow", "_g.label"),
-        "label", [*keys, "fast", "slow"],
-    )
+    return emas.select(*keys, *keep, grid).select(*keys, *keep, "_g.fast", "_g.slow", "_g.label")
+
+
+def span_sweep(bars: DataFrame, fast_spans: Sequence[int] = FAST_SPANS,
+               slow_spans: Sequence[int] = SLOW_SPANS, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Label counts per series under each pair of spans, in one aggregate combined map-side."""
+    return label_counts(span_labels(bars, fast_spans, slow_spans, keys=keys), "label", [*keys, "fast", "slow"])

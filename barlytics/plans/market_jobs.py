@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barlytics import SERIES_KEYS
-from barlytics.operators import asof, market, review
+from barlytics.operators import asof, market, periods, review
 from barlytics.plans.page_jobs import dedup_page_bars
 from barlytics.plans.store_jobs import load_signals, load_store_bars
 from barlytics.plans.tick_jobs import trades
-from barlytics.session import ensure_checkpoint_dir
+from barlytics.session import ensure_checkpoint_dir, job_dir
+from barlytics.sources import sinks
 from barlytics.sources.tables import read_table
 
 
@@ -39,3 +40,15 @@ def volatility_breaks(spark: SparkSession, base: str) -> DataFrame:
 def overlapping_fetches(spark: SparkSession, base: str) -> DataFrame:
     """Per fetch run, how many of its bars had been fetched before, and how many came back changed."""
     return review.overlapping_fetches(dedup_page_bars(spark, base), read_table(spark, base, "fetch_runs"))
+
+
+def period_statistics(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Per symbol and month, distinct prices and typical prices and volumes, from stored daily sketches."""
+    out_dir = out_dir or job_dir(spark, "daily_sketches", base)
+    stored = spark.read.parquet(sinks.write_versioned(periods.daily_sketches(trades(spark, base)), out_dir))
+    return periods.period_statistics(stored, F.to_date(F.date_trunc("month", "day")))
+
+
+def trading_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol, the runs of trades that no pause of more than five minutes separates."""
+    return periods.trading_bursts(trades(spark, base))

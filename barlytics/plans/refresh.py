@@ -36,9 +36,9 @@ def _cutoff(cutoff: str):
     return F.lit(cutoff).cast("timestamp_ntz")
 
 
-def state_at(bars: DataFrame, cutoff: str) -> DataFrame:
-    """Per series as of ``cutoff``: its ``tail`` of newest bars and the state of every exponential mean."""
-    before = bars.where(F.col("ts") <= _cutoff(cutoff)).select(*K, "ts", *PRICE_COLUMNS)
+def state_after(bars: DataFrame) -> DataFrame:
+    """Per series after its last bar: its ``tail`` of newest bars and the state of every exponential mean."""
+    before = bars.select(*K, "ts", *PRICE_COLUMNS)
     newest = newest_ranks(before, TAIL_BARS, K, "ts")
     tail = newest.groupBy(*K).agg(F.collect_list(F.struct("ts", *PRICE_COLUMNS)).alias("tail"))
     spans = {f"ema{s}": s for s in STANDARD_SPANS}
@@ -59,9 +59,10 @@ def saved_state(spark: SparkSession, bar_history: DataFrame, cutoff: str, state_
     tag = cutoff.replace("-", "").replace(":", "").replace(" ", "")
     path = posixpath.join(state_dir, f"cutoff={tag}")
     marks = row_marks(bar_history, cutoff)
+    early = bar_history.where(F.col("ts") <= _cutoff(cutoff))
     current = sinks.current_version_path(spark, path)
     if current is None:
-        fresh = state_at(store_bars(bar_history), cutoff).join(marks, K)
+        fresh = state_after(store_bars(early)).join(marks, K)
         return spark.read.parquet(sinks.write_versioned(fresh, path))
     saved = spark.read.parquet(current)
     same = [*K, "n_rows", "content"]
@@ -70,13 +71,13 @@ def saved_state(spark: SparkSession, bar_history: DataFrame, cutoff: str, state_
     changed = marks.where(known).join(saved, same, "left_anti")
     if changed.isEmpty():
         return valid
-    fresh = state_at(store_bars(bar_history.join(changed.select(*K), K, "left_semi")), cutoff).join(marks, K)
+    fresh = state_after(store_bars(early.join(changed.select(*K), K, "left_semi"))).join(marks, K)
     return spark.read.parquet(sinks.write_versioned(valid.unionByName(fresh), path))
 
 
 def refresh_after(bars: DataFrame, states: DataFrame, cutoff: str) -> DataFrame:
-    """Indicators and labels of the bars after ``cutoff``, continuing from the saved state."""
-    new = bars.where(F.col("ts") > _cutoff(cutoff)).select(*K, "ts", *PRICE_COLUMNS)
+    """Indicators and labels of ``bars``, all after ``cutoff``, continuing from the saved state."""
+    new = bars.select(*K, "ts", *PRICE_COLUMNS)
     recent = states.select(*K, F.inline("tail")).unionByName(new)
     after = with_window_indicators(recent).where(F.col("ts") > _cutoff(cutoff))
     seeds = states.drop("tail", "n_rows", "content")
@@ -89,4 +90,5 @@ def incremental_indicator_refresh(spark: SparkSession, base: str, cutoff: str =
     out_dir = out_dir or job_dir(spark, "indicator_refresh", base)
     history = read_table(spark, base, "bar_history")
     states = saved_state(spark, history, cutoff, posixpath.join(out_dir, "series_state"))
-    return refresh_after(store_bars(history), states, cutoff)
+    # Revisions of a bar share its time, so older rows can go before the latest ones are chosen.
+    return refresh_after(store_bars(history.where(F.col("ts") > _cutoff(cutoff))), states, cutoff)

@@ -19,11 +19,12 @@ from barlytics.operators import indicators as I
 from barlytics.operators import quality as Q
 from barlytics.operators import review as R
 from barlytics.operators import signals as S
+from barlytics.operators import tuning
 from barlytics.operators.smoothing import with_emas
 from barlytics.plans.file_layouts import SIGNAL_FILE_COLUMNS, SIGNAL_FILE_SCHEMA, signal_file_rows
 from barlytics.plans.page_jobs import ingested_bars
 from barlytics.schemas import BAR, PRICE_COLUMNS
-from barlytics.session import job_dir
+from barlytics.session import ensure_checkpoint_dir, job_dir
 from barlytics.sources import sinks
 from barlytics.sources.tables import read_table
 
@@ -280,6 +281,19 @@ def strategy_backtest(spark: SparkSession, base: str) -> DataFrame:
     return R.strategy_trades(S.with_position_size(load_signals(spark, base)))
 
 
+def walk_forward_tuning(spark: SparkSession, base: str) -> DataFrame:
+    """Per series and month, the EMA spans that past trades favour and what they then earned."""
+    ensure_checkpoint_dir(spark)
+    bars = load_store_bars(spark, base)
+    # The trades are few and used twice; making them takes a pass through Python.
+    return tuning.walk_forward(bars, tuning.pair_trades(bars).checkpoint())
+
+
+def signal_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Bars per exchange, interval, day and label, with every subtotal."""
+    return S.signal_cube(load_signals(spark, base))
+
+
 def past_signal_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per fetch run, the label its stored bars gave at its start and the one they give now."""
     return R.past_signals(read_table(spark, base, "fetch_runs"), read_table(spark, base, "bar_history"))

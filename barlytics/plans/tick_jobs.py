@@ -13,9 +13,10 @@ from barlytics.operators import review as R
 from barlytics.operators import signals as S
 from barlytics.operators.bars import store_bars
 from barlytics.operators import ticks as TK
+from barlytics.operators.repair import repaired_bars
 from barlytics.plans.page_jobs import ingested_bars
-from barlytics.schemas import PRICE_COLUMNS
-from barlytics.session import job_dir
+from barlytics.schemas import BAR, PRICE_COLUMNS
+from barlytics.session import ensure_checkpoint_dir, job_dir
 from barlytics.sources import sinks
 from barlytics.sources.tables import read_table
 
@@ -101,6 +102,22 @@ def bars_against_trades(spark: SparkSession, base: str) -> DataFrame:
     return R.bars_against_trades(store_bars(read_table(spark, base, "bar_history")), trades(spark, base))
 
 
+REPAIRED_BAR = T.StructType([*BAR.fields, T.StructField("origin", T.StringType())])
+
+
+def repair_bar_store(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stored bars with missing and impossible ones replaced by fetched bars or by trades.
+
+    Written as a new version of the repaired store and read back from it.
+    """
+    out_dir = out_dir or job_dir(spark, "repaired_bars", base)
+    ensure_checkpoint_dir(spark)
+    bars = store_bars(read_table(spark, base, "bar_history")).checkpoint()
+    mended = repaired_bars(bars, ingested_bars(spark, base), trades(spark, base))
+    version = sinks.write_versioned(mended.select(*REPAIRED_BAR.fieldNames()), out_dir)
+    return spark.read.schema(REPAIRED_BAR).parquet(version)
+
+
 def uncovered_instruments(spark: SparkSession, base: str) -> DataFrame:
     """Listed instruments that no source holds any data for."""
     return Q.uncovered_instruments(

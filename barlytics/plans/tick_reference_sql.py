@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the trade-feed jobs return."""
 
-from barlytics.plans.page_reference_sql import _INGESTED, BARS, PAGES, UNION_BAR_SOURCES_TEMPLATE, _FINITE
-from barlytics.plans.reference_sql import EMAS, INDICATORS, STORE_BARS, WINDOWED, _qty
+from barlytics.plans.page_reference_sql import INGEST_QUOTE_PAGES, _INGESTED, BARS, PAGES, UNION_BAR_SOURCES_TEMPLATE, _FINITE
+from barlytics.plans.reference_sql import BAR_GAPS, EMAS, INDICATORS, STORE_BARS, WINDOWED, _qty
 
 # One row per trade: the copy received first (ties broken by the copy's values).
 TRADES = """
@@ -97,3 +97,31 @@ GROUP BY b.exchange, b.symbol, b.interval_min, b.ts, b.open, b.high, b.low, b.cl
 
 UNION_BAR_SOURCES = _with(PAGES, BARS, f"incoming AS ({_INGESTED})", TRADES, TICK_BARS) + \
     UNION_BAR_SOURCES_TEMPLATE.format(finite=_FINITE)
+
+_SOUND = """coalesce(least({0}.open, {0}.high, {0}.low, {0}.close) > 0 AND {0}.open BETWEEN {0}.low AND {0}.high
+                      AND {0}.close BETWEEN {0}.low AND {0}.high AND {0}.open + {0}.high + {0}.low + {0}.close IS NOT NULL, false)"""
+
+REPAIR_BAR_STORE = _with(STORE_BARS, TRADES, f"gaps AS ({BAR_GAPS})", f"fetched AS ({INGEST_QUOTE_PAGES})", """
+wanted AS (
+  SELECT exchange, symbol, interval_min, ts, open, high, low, close, volume, amount, true AS stored FROM bars
+  UNION ALL
+  SELECT exchange, symbol, interval_min, prev_ts + to_minutes(k * interval_min), NULL, NULL, NULL, NULL, NULL, NULL, false
+  FROM (SELECT *, unnest(range(1, missing + 1)) AS k FROM gaps)
+)""", """
+traded AS (
+  SELECT w.exchange, w.symbol, w.interval_min, w.ts, first(t.price ORDER BY t.ts, t.seq) AS open, max(t.price) AS high,
+         min(t.price) AS low, last(t.price ORDER BY t.ts, t.seq) AS close, sum(t.volume) AS volume,
+         sum(t.price * t.volume) AS amount
+  FROM wanted w JOIN trades t ON t.exchange = w.exchange AND t.symbol = w.symbol AND t.ts >= w.ts
+       AND t.ts < w.ts + to_minutes(w.interval_min)
+  GROUP BY w.exchange, w.symbol, w.interval_min, w.ts
+)""", f"""
+chosen AS (
+  SELECT w.*, p AS page, t AS trade,
+         CASE WHEN {_SOUND.format("w")} THEN 'store' WHEN {_SOUND.format("p")} THEN 'pages'
+              WHEN {_SOUND.format("t")} THEN 'ticks' WHEN stored THEN 'broken' END AS origin
+  FROM wanted w LEFT JOIN fetched p USING (exchange, symbol, interval_min, ts)
+       LEFT JOIN traded t USING (exchange, symbol, interval_min, ts)
+)""") + "SELECT exchange, symbol, interval_min, ts, " + ", ".join(
+    f"CASE origin WHEN 'pages' THEN page.{c} WHEN 'ticks' THEN trade.{c} ELSE {c} END AS {c}"
+    for c in ("open", "high", "low", "close", "volume", "amount")) + ", origin FROM chosen WHERE origin IS NOT NULL"

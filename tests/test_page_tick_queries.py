@@ -40,6 +40,7 @@ CASES = {
     "union_bar_sources": (T.union_bar_sources, TR.UNION_BAR_SOURCES,
                           ["origin"] + SERIES + ["ts", "open", "high", "low", "close", "volume", "run_id"]),
     "bars_against_trades": (T.bars_against_trades, TR.BARS_AGAINST_TRADES, SERIES + ["ts"]),
+    "repair_bar_store": (T.repair_bar_store, TR.REPAIR_BAR_STORE, SERIES + ["ts"]),
     "bar_store_upsert": (S.bar_store_upsert, PR.BAR_STORE_UPSERT, SERIES + ["ts"]),
     "export_signal_files": (S.export_signal_files, R.EXPORT_SIGNAL_FILES, SERIES + ["datetime"]),
     "run_signal_report": (P.run_signal_report, PR.RUN_SIGNAL_REPORT, ["run_id"]),
