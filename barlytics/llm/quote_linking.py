@@ -9,7 +9,8 @@ Messages without quotes, or with quotes nobody wrote, start a conversation.
 Passages are looked up among all messages. A writer with the same ``subject`` is
 preferred; subjects may differ or be null. For each passage only its first writer is
 kept, overall and by subject, so a line that very many messages share costs few rows.
-Null texts are empty messages, and repeated rows are linked alike. A message with a null id
+Null texts are empty messages, and repeated rows are linked alike. Where rows of one id have
+different times, a parent must have begun before its reply did. A message with a null id
 comes back as a first message without a conversation id. An empty table gives an empty
 result.
 """
@@ -49,7 +50,11 @@ def parents(messages: DataFrame) -> DataFrame:
     votes = quoted.groupBy("message_id", "level", "first").agg(
         F.sum(1 / F.col("writers")).alias("votes"), F.sum("size").alias("size"))
     best = F.struct("level", -F.col("votes"), -F.col("size"), -F.col("first.sent"), "first.message_id")
-    return votes.groupBy("message_id").agg(F.min_by("first.message_id", best).alias("parent_id"))
+    found = votes.groupBy("message_id").agg(F.min_by("first.message_id", best).alias("parent_id"))
+    # Rows of one id may have different times. By its earliest, no message can come to answer itself.
+    begun = messages.groupBy("message_id").agg(F.min("sent").alias("begun"))
+    return found.join(begun, "message_id").join(begun.toDF("parent_id", "above"), "parent_id").where("above < begun").select(
+        "message_id", "parent_id")
 
 
 def conversations(messages: DataFrame) -> DataFrame:
