@@ -173,7 +173,7 @@ def run_signal_report(spark: SparkSession, base: str, out_dir: str | None = None
     signals = S.signal_table(bars, keys=["run_id"]).persist()
     try:
         sinks.write_series_csv(signal_file_rows(signals, ["run_id"]), posixpath.join(out_dir, "signal_files"),
-                               ["run_id"], "ts", [name for name, _ in SIGNAL_FILE_COLUMNS])
+                               ["run_id"], "ts", [name for name, _ in SIGNAL_FILE_COLUMNS], clustered=True)
         sinks.write_series_csv(bar_file_rows(bars, ["run_id"]), posixpath.join(out_dir, "bar_files"),
                                ["run_id"], "ts", BAR_FILE_COLUMNS.fieldNames())
         report = S.signal_report(signals, keys=["run_id"])

@@ -244,7 +244,7 @@ SERIES_SCHEMA = T.StructType([BAR[k] for k in K])
 
 def write_signal_files(signals: DataFrame, path: str) -> None:
     """Every bar with indicators, stop and label as one CSV folder per series."""
-    sinks.write_series_csv(signal_file_rows(signals), path, K, "ts", [n for n, _ in SIGNAL_FILE_COLUMNS])
+    sinks.write_series_csv(signal_file_rows(signals), path, K, "ts", [n for n, _ in SIGNAL_FILE_COLUMNS], clustered=True)
 
 
 def read_signal_files(spark: SparkSession, path: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 * Partitioned writes use dynamic partition overwrite, so rewriting replaces
   only the partitions (series) present in the data being written.
-* Per-series CSV folders are range-partitioned by (series, time) before the
-  write: a very long series is split over several tasks, each writing its
-  time range in order, instead of one task writing it all.
+* Per-series CSV folders hold one file each, in time order. Rows move to the
+  series' task once, and not at all where the plan has clustered them already.
 * Versioned tables give readers the old or the new table, never a mix:
   each write goes to a fresh version folder, and readers take the newest
   version whose write committed (Spark's ``_SUCCESS`` marker).
@@ -65,17 +64,16 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def write_series_csv(df: DataFrame, path: str, keys: Sequence[str], ts: str, columns: Sequence[str]) -> None:
+def write_series_csv(df: DataFrame, path: str, keys: Sequence[str], ts: str, columns: Sequence[str],
+                     clustered: bool = False) -> None:
     """One CSV folder per series under ``path``: header row, UTF-8, rows in time order.
 
     ``columns`` are written in the given order (the series keys go into the
-    folder names).  Rewriting replaces only the series written.
+    folder names).  Rewriting replaces only the series written.  ``clustered``
+    says that each series lies in one partition, as windows over the series leave it.
     """
-    out = (
-        df.repartitionByRange(*[F.col(k) for k in keys], F.col(ts))
-        .sortWithinPartitions(*keys, ts)
-        .select(*keys, *columns)
-    )
+    placed = df if clustered else df.repartition(*keys)
+    out = placed.sortWithinPartitions(*keys, ts).select(*keys, *columns)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("header", True).option("encoding", "UTF-8")
         .option("timestampNTZFormat", TIME_TEXT_FORMAT)

@@ -32,8 +32,8 @@ from barlytics.streaming.common import event_time, file_stream, run_to_end
 
 _SEEN = T.StructType([T.StructField("seq", T.LongType()), T.StructField("batch", T.LongType()),
                       T.StructField("bucket", T.LongType())])
-# Recorded sequence numbers are kept in buckets of this many, so a batch reads only those it touches.
-BUCKET_SEQS = 10_000_000
+# Neighbouring sequence numbers share one of a fixed number of buckets, so a batch reads only those it touches.
+BUCKET_SEQS, BUCKETS = 10_000_000, 1024
 
 
 def record_batch(out_dir: str, late_minutes: int):
@@ -46,7 +46,7 @@ def record_batch(out_dir: str, late_minutes: int):
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
         firsts = first_copies(batch).drop("copies")
-        bucket = F.floor(F.col("seq") / BUCKET_SEQS)
+        bucket = F.pmod(F.floor(F.col("seq") / BUCKET_SEQS), F.lit(BUCKETS)).cast("long")
         if sinks.path_exists(spark, seen_dir):
             touched = [r[0] for r in batch.select(bucket).where("seq is not null").distinct().collect()]
             seen = (spark.read.schema(_SEEN).parquet(seen_dir)

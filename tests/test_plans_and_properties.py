@@ -114,3 +114,21 @@ def test_signals_have_no_nan_at_scale(spark):
         cond = F.isnan(c)
         nan_any = cond if nan_any is None else nan_any | cond
     assert sig.where(nan_any).count() == 0
+
+
+def test_signal_files_hold_each_series_once_and_in_order(spark, tmp_path):
+    """Also in a session whose zone has daylight saving; the report beside them counts the same bars."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        report = J.signal_report_with_files(spark, data_dir("sf0.001"), str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert report
+    for r in report:
+        folder = tmp_path / "signal_files" / f"exchange={r.exchange}" / f"symbol={r.symbol}" / f"interval_min={r.interval_min}"
+        (file,) = folder.glob("*.csv")
+        header, *lines = file.read_text("utf-8").splitlines()
+        at = header.split(",").index("datetime")
+        times = [line.split(",")[at] for line in lines]
+        assert len(times) == r.n_bars and times == sorted(times) and times[-1] == str(r.ts)
