@@ -61,20 +61,46 @@ def correlations(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         return n, (n * (a @ b.T) - sum_a * sum_b) / np.sqrt(spread_a * spread_b), unsure
 
 
-def exact_correlation(x: np.ndarray, y: np.ndarray) -> float | None:
-    """Correlation over the common days; None if one of the two never varies there."""
+def exact_correlations(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Correlation of each row of ``x`` with the same row of ``y`` over their common days; NaN if one never varies there."""
     common = ~np.isnan(x) & ~np.isnan(y)
-    x, y = x[common], y[common]
-    if np.ptp(x) == 0 or np.ptp(y) == 0:
-        return None
-    x, y = x - x.mean(), y - y.mean()
-    return float(x @ y / math.sqrt((x @ x) * (y @ y)))
+    centred, varies = [], np.ones(len(x), dtype=bool)
+    for v in (x, y):
+        varies &= np.where(common, v, -np.inf).max(axis=1) > np.where(common, v, np.inf).min(axis=1)
+        mean = np.where(common, v, 0).sum(axis=1) / np.maximum(1, common.sum(axis=1))
+        centred.append(np.where(common, v - mean[:, None], 0))
+    a, b = centred
+    with np.errstate(all="ignore"):
+        r = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+    return np.where(varies, r, np.nan)
+
+
+def best_partners(x: np.ndarray, y: np.ndarray, itself: np.ndarray, most: int, least_days: int, pairs: int = 50_000):
+    """For rows of ``x`` the ``most`` rows of ``y`` that correlate best, ties by their order: row, partner, days, correlation.
+
+    ``itself`` is the row of ``y`` that is the same symbol, or -1.  Matrix products find
+    the few pairs that can be among the best; only these are computed exactly, ``pairs`` at a time.
+    """
+    n, near, unsure = correlations(x, y)
+    allowed = n >= least_days
+    allowed[np.flatnonzero(itself >= 0), itself[itself >= 0]] = False
+    near = np.where(allowed & ~unsure, near, -np.inf)
+    # Rounding may change the order of near ties, so all of them are computed anew.
+    limit = np.partition(near, -most, axis=1)[:, -most] - 1e-6 if near.shape[1] > most else np.full(len(x), -np.inf)
+    row, other = np.nonzero(allowed & (unsure | (near >= limit[:, None])))
+    r = np.concatenate([np.empty(0), *(exact_correlations(x[row[k:k + pairs]], y[other[k:k + pairs]])
+                                       for k in range(0, len(row), pairs))])
+    row, other, r = row[~np.isnan(r)], other[~np.isnan(r)], r[~np.isnan(r)]
+    order = np.lexsort((other, -r, row))
+    row, other, r = row[order], other[order], r[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < most
+    return row[best], other[best], n[row[best], other[best]].astype(int), r[best]
 
 
 SIMILAR = "exchange string, symbol string, other_exchange string, other_symbol string, n_days long, correlation double"
 
 
-def similar_symbols(trades: DataFrame, most: int = 5, least_days: int = 20, block: int = 2000) -> DataFrame:
+def similar_symbols(trades: DataFrame, most: int = 5, least_days: int = 20, block: int = 4000) -> DataFrame:
     """For each symbol the ``most`` others whose daily changes correlate best with its own.
 
     Symbols are dealt to blocks of about ``block``.  Each pair of blocks is compared by
@@ -82,37 +108,36 @@ def similar_symbols(trades: DataFrame, most: int = 5, least_days: int = 20, bloc
     are never rows.  The result is exact.
     """
     ensure_checkpoint_dir(trades.sparkSession)
-    changes = daily_changes(trades).checkpoint()  # few rows, read several times
-    days = [r["day"] for r in changes.select("day").distinct().orderBy("day").collect()]
-    place = {day: k for k, day in enumerate(days)}
-    vectors = changes.groupBy(*S).agg(F.collect_list("day").alias("days"), F.collect_list("change").alias("changes"))
-    vectors = vectors.where(F.size("days") >= least_days)
+    changes = daily_changes(trades).select(*S, F.unix_date("day").alias("day"), "change").checkpoint()  # few rows, read several times
+    days = np.array(sorted(r["day"] for r in changes.select("day").distinct().collect()))
+    vectors = changes.groupBy(*S).agg(F.collect_list(F.struct("day", "change")).alias("c"))
+    # A symbol whose changes are all equal correlates with none.
+    vectors = vectors.select(*S, F.col("c.day").alias("days"), F.col("c.change").alias("changes")).where(
+        (F.size("days") >= least_days) & (F.array_min("changes") < F.array_max("changes")))
     blocks = 1 + changes.select(*S).distinct().count() // block
     dealt = vectors.withColumn("own", F.pmod(F.xxhash64(*S), F.lit(blocks)).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    columns = [c.split()[0] for c in SIMILAR.split(", ")]
 
     def matrix(rows: pd.DataFrame) -> np.ndarray:
         out = np.full((len(rows), len(days)), np.nan)
-        for k, (when, change) in enumerate(zip(rows["days"], rows["changes"])):
-            out[k, [place[d] for d in when]] = change
+        at = np.searchsorted(days, np.concatenate(rows["days"].tolist()))
+        out[np.repeat(np.arange(len(rows)), rows["days"].map(len)), at] = np.concatenate(rows["changes"].tolist())
         return out
 
     def compare(pair: pd.DataFrame) -> pd.DataFrame:
+        pair = pair.sort_values(S)
         left, right = pair[pair["asks"]], pair[~pair["asks"]]
         if not len(left) or not len(right):  # a block without symbols
-            return pd.DataFrame(columns=[c.split()[0] for c in SIMILAR.split(", ")])
-        names = list(zip(right["exchange"], right["symbol"]))
+            return pd.DataFrame(columns=columns)
         x, y, found = matrix(left), matrix(right), []
-        n, near, unsure = correlations(x, y)
-        near = np.where((n >= least_days) & ~unsure, near, -np.inf)
-        for k, own in enumerate(zip(left["exchange"], left["symbol"])):
-            # Rounding may change the order of near ties, so all of them are computed anew.
-            limit = max(-2, np.sort(near[k])[-(most + 1):].min(initial=0) - 1e-6)
-            close = np.flatnonzero((near[k] >= limit) | (unsure[k] & (n[k] >= least_days)))
-            exact = [(-r, names[j], int(n[k, j])) for j in close if names[j] != own
-                     and (r := exact_correlation(x[k], y[j])) is not None]
-            found += [(*own, *other, days_, -r) for r, other, days_ in sorted(exact)[:most]]
-        return pd.DataFrame(found, columns=[c.split()[0] for c in SIMILAR.split(", ")])
+        # A block compared with itself has the same symbols in the same order on both sides.
+        itself = np.arange(len(x)) if pair["own"].iloc[0] == pair["other"].iloc[0] else np.full(len(x), -1)
+        for k in range(0, len(x), 64):  # arrays of pairs stay small enough for the processor's cache
+            row, other, n, r = best_partners(x[k:k + 64], y, itself[k:k + 64], most, least_days)
+            names = [side[c].to_numpy()[at] for side, at in ((left, row + k), (right, other)) for c in S]
+            found.append(pd.DataFrame(dict(zip(columns, [*names, n, r]))))
+        return pd.concat(found)
 
     asking = dealt.withColumns({"other": every, "asks": F.lit(True)})
     asked = dealt.withColumnRenamed("own", "other").withColumns({"own": every, "asks": F.lit(False)})

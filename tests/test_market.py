@@ -105,6 +105,15 @@ def test_most_similar_symbols_equal_all_pairs(spark, block):
     assert all(math.isclose(r.correlation, best[r.symbol, r.other_symbol][1], abs_tol=1e-9) for r in found)
 
 
+def test_only_the_best_partners_are_compared_exactly(monkeypatch):
+    changes, exact, compared = np.random.default_rng(7).normal(0, 0.02, (300, 60)), market.exact_correlations, []
+    monkeypatch.setattr(market, "exact_correlations", lambda x, y: (compared.append(len(x)), exact(x, y))[1])
+    row, other, days, r = market.best_partners(changes, changes, np.arange(300), 5, 20)
+    every = np.corrcoef(changes) - 2 * np.eye(300)
+    assert np.array_equal(other.reshape(300, 5), np.argsort(-every, axis=1)[:, :5]) and set(days) == {60}
+    assert np.allclose(r, every[row, other]) and sum(compared) < 300 * 6
+
+
 def test_stretches_of_calm_and_wild_days():
     draw = np.random.default_rng(2)
     returns = np.concatenate([draw.normal(0, s, 300) for s in (0.01, 0.05, 0.01)])
