@@ -49,8 +49,8 @@ def ticks_to_bars(spark: SparkSession, base: str, out_dir: str | None = None) ->
     A version holds the bars of one run only, so symbols that left the feed leave the table.
     """
     out_dir = out_dir or job_dir(spark, "tick_bars", base)
-    version = sinks.write_versioned(tick_bars(spark, base), out_dir, list(SERIES_KEYS), order_by=["ts"])
-    return sinks.read_partitioned(spark, version, TICK_BAR).select(*TICK_BAR.fieldNames())
+    version = sinks.write_series_versioned(tick_bars(spark, base), out_dir, SERIES_KEYS, "ts")
+    return spark.read.schema(TICK_BAR).parquet(version).select(*TICK_BAR.fieldNames())
 
 
 def daily_summary(spark: SparkSession, base: str) -> DataFrame:

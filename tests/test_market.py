@@ -172,6 +172,15 @@ def test_outputs_of_earlier_runs_do_not_come_back(spark, tmp_path):
     assert latest != table and kept.count() > 0 and kept.exceptAll(spark.read.parquet(latest)).isEmpty()
 
 
+def test_bar_table_has_few_folders_and_each_series_in_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SERIES_PARTITIONS", 4)
+    bars = tick_jobs.ticks_to_bars(spark, data_dir("sf0.001"), str(tmp_path / "bars"))
+    table = spark.read.parquet(sinks.current_version_path(spark, str(tmp_path / "bars")))
+    held = table.groupBy("exchange", "symbol", "interval_min").agg(F.count_distinct("series_partition").alias("n"))
+    assert held.count() > 4 and held.where("n > 1").isEmpty() and table.select("series_partition").distinct().count() <= 4
+    assert bars.exceptAll(tick_jobs.tick_bars(spark, data_dir("sf0.001")).select(*bars.columns)).isEmpty()
+
+
 def test_file_times_do_not_depend_on_the_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
