@@ -5,10 +5,10 @@ Replays share a sequence number.  The counted copy of a trade is the one
 received first; it is chosen by an aggregation keyed by ``seq`` whose
 map-side partial step already collapses copies that land in the same input
 split, so even a trade replayed very many times is combined before it is
-shuffled.  Bars are first built at one minute, with map-side partial
-aggregation per (symbol, minute), and the coarser widths are rolled up from
-the one-minute bars: every width divides the hour, so each minute lies
-wholly inside one bucket of every width.
+shuffled.  Bars are first built at one minute, and the coarser widths are
+rolled up from the one-minute bars: every width divides the hour, so each
+minute lies wholly inside one bucket of every width, and the trades of an hour
+that lie together need no other shuffle.
 """
 
 from __future__ import annotations
@@ -49,13 +49,16 @@ def late_trades(trades: DataFrame, minutes: int = LATE_AFTER_MINUTES) -> DataFra
     )
 
 
-def minute_bars(trades: DataFrame, width: int = 1) -> DataFrame:
-    """``width``-minute OHLCV bars from trades; open and close by (ts, seq)."""
+def minute_bars(trades: DataFrame, width: int = 1, within: Sequence[str] = ()) -> DataFrame:
+    """``width``-minute OHLCV bars from trades; open and close by (ts, seq).
+
+    Columns ``within`` that are the same for all trades of a bar are kept.
+    """
     order = F.struct("ts", "seq")
     vol = F.col("volume")
     return (
         trades.withColumn("_bucket", bucket_start("ts", width))
-        .groupBy(*SYMBOL_KEYS, "_bucket")
+        .groupBy(*SYMBOL_KEYS, *within, "_bucket")
         .agg(
             F.min_by("price", order).alias("open"),
             F.max("price").alias("high"),
@@ -66,18 +69,21 @@ def minute_bars(trades: DataFrame, width: int = 1) -> DataFrame:
             F.count(F.lit(1)).alias("ticks"),
         )
         .select(*SYMBOL_KEYS, F.lit(width).cast("int").alias("interval_min"),
-                F.col("_bucket").alias("ts"), "open", "high", "low", "close", "volume", "amount", "ticks")
+                F.col("_bucket").alias("ts"), "open", "high", "low", "close", "volume", "amount", "ticks", *within)
     )
 
 
-def roll_up(bars: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Coarser bars from finer bars of one width whose buckets nest in every target width."""
+def roll_up(bars: DataFrame, widths: Sequence[int], within: Sequence[str] = ()) -> DataFrame:
+    """Coarser bars from finer bars of one width whose buckets nest in every target width.
+
+    Columns ``within`` that are the same for all bars of a coarser one are kept.
+    """
     tagged = bars.select(
-        *SYMBOL_KEYS, "ts", "open", "high", "low", "close", "volume", "amount", "ticks",
+        *SYMBOL_KEYS, *within, "ts", "open", "high", "low", "close", "volume", "amount", "ticks",
         F.explode(F.array(*[F.lit(w) for w in widths])).alias("interval_min"),
     ).withColumn("_bucket", bucket_start("ts", F.col("interval_min")))
     return (
-        tagged.groupBy(*SYMBOL_KEYS, "interval_min", "_bucket")
+        tagged.groupBy(*SYMBOL_KEYS, *within, "interval_min", "_bucket")
         .agg(
             F.min_by("open", "ts").alias("open"),
             F.max("high").alias("high"),
@@ -88,7 +94,7 @@ def roll_up(bars: DataFrame, widths: Sequence[int]) -> DataFrame:
             F.sum("ticks").alias("ticks"),
         )
         .select(*SYMBOL_KEYS, F.col("interval_min").cast("int").alias("interval_min"),
-                F.col("_bucket").alias("ts"), "open", "high", "low", "close", "volume", "amount", "ticks")
+                F.col("_bucket").alias("ts"), "open", "high", "low", "close", "volume", "amount", "ticks", *within)
     )
 
 
@@ -97,9 +103,12 @@ def ticks_to_bars(trades: DataFrame, widths: Sequence[int] = BAR_WIDTHS) -> Data
 
     One pipeline: trades -> one-minute bars -> one roll-up into every width
     (the one-minute width included), so the trades are read and aggregated
-    once whatever the number of widths.
+    once whatever the number of widths.  They are shuffled once, by symbol and
+    hour; rows of trades are smaller than half-made bars, and few share a minute.
     """
-    return roll_up(minute_bars(trades, 1), widths)
+    hour = bucket_start("ts", 60)
+    together = trades.select(*SYMBOL_KEYS, "ts", "seq", "price", "volume", hour.alias("_hour")).repartition(*SYMBOL_KEYS, "_hour")
+    return roll_up(minute_bars(together, 1, ["_hour"]), widths, ["_hour"]).drop("_hour")
 
 
 def daily_summary(trades: DataFrame) -> DataFrame:

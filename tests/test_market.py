@@ -181,6 +181,11 @@ def test_bar_table_has_few_folders_and_each_series_in_one(spark, tmp_path, monke
     assert bars.exceptAll(tick_jobs.tick_bars(spark, data_dir("sf0.001")).select(*bars.columns)).isEmpty()
 
 
+def test_bars_of_all_widths_need_two_shuffles(spark):
+    bars = tick_jobs.tick_bars(spark, data_dir("sf0.001"))
+    assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_file_times_do_not_depend_on_the_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
