@@ -120,9 +120,16 @@ def current_minute_bars(spark: SparkSession, out_dir: str) -> DataFrame:
 
     Open bars are rebuilt from the on-time trades whose minute has no
     finished bar yet, so once the feed is consumed the result holds every bar.
+    Bars finish in time order: if the finished ones hold all trades up to the
+    last of them, only later trades are looked at.
     """
     finished = spark.read.schema(BAR_ROW).parquet(posixpath.join(out_dir, "bars"))
     trades = spark.read.schema(TRADE_ROW).parquet(posixpath.join(out_dir, "trades"))
+    last, counted = finished.agg(F.max("ts"), F.sum("ticks")).first()
+    if last is not None:
+        later = bucket_start("ts", 1) > F.lit(str(last)).cast("timestamp_ntz")
+        if trades.where(~later).count() == counted:
+            return finished.unionByName(minute_bars(trades.where(later), 1).select(*BAR_ROW.fieldNames()))
     keys = ["exchange", "symbol", "interval_min", "ts"]
     open_bars = minute_bars(trades.drop("event_time", "batch"), 1).join(finished.select(*keys), keys, "left_anti")
     return finished.unionByName(open_bars.select(*BAR_ROW.fieldNames()))

@@ -17,6 +17,7 @@ from barlytics.plans import page_reference_sql as PR
 from barlytics.plans import reference_sql as R
 from barlytics.plans import stream_jobs as J
 from barlytics.plans import tick_reference_sql as TR
+from barlytics.schemas import TICKS
 from barlytics.sources.tables import read_table
 from barlytics.streaming import alerts as AL
 from barlytics.streaming import store as ST
@@ -126,3 +127,17 @@ def test_alerts_over_restarts_equal_one_pass_over_all_settled_bars(spark):
     expected = labels.where("signal = 'BUY' and before != 'BUY'").select(*AL.ALERT.fieldNames()).toPandas()
     assert len(expected) > 20
     assert_same_rows(found, expected, key=["exchange", "symbol", "ts"])
+
+
+def test_open_bars_come_from_later_trades_unless_a_bar_is_missing(spark, tmp_path):
+    start = dt.datetime(2025, 3, 3, 10)
+    trades = [(k, "X", "a", start + dt.timedelta(minutes=k), 1.0 + k, 5.0, start + dt.timedelta(minutes=k)) for k in range(3)]
+    ticks = spark.createDataFrame(trades, TICKS)
+    bars = minute_bars(ticks).select(*TS.BAR_ROW.fieldNames())
+    for name, finished, joins in (("all", (0, 1), False), ("missing", (1,), True)):
+        out = str(tmp_path / name)
+        ticks.withColumn("event_time", F.lit(None).cast("timestamp")).write.parquet(f"{out}/trades/batch=0")
+        bars.where((F.col("open") - 1).isin(*finished)).write.parquet(f"{out}/bars")
+        current = TS.current_minute_bars(spark, out)
+        assert sorted(current.collect()) == sorted(bars.collect())
+        assert ("Join" in current._jdf.queryExecution().optimizedPlan().toString()) == joins
