@@ -41,12 +41,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, one of 16 shards of equal row counts, with equal texts kept together."""
+    """Per document, one of 16 shards of equal row counts, with equal texts and those with common lines kept together."""
     docs = read(spark, folder, "documents")
     rows = saved(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")))
-    placed = sharding.balanced_shards(rows, sharding.equal_text_links(docs))
+    # Equal texts start together; common lines then bring different texts to the same shard.
+    links = sharding.equal_text_links(docs).unionByName(sharding.shared_line_links(docs))
+    placed = sharding.balanced_shards(rows, links)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlytics.llm import (
-    decontamination, jaccard_join, license_scan, license_texts, lm_scoring, mixing, personal_data, quality_rules, quote_linking, secret_scan, sharding,
+    decontamination, jaccard_join, license_scan, license_texts, lm_scoring, mixing, personal_data, quality_rules, queries, quote_linking, secret_scan, sharding,
 )
 
 DOCS = "doc_id long, text string, source string, h string"
@@ -306,3 +306,14 @@ def test_shards_keep_repeated_rows_and_null_ids(spark):
     slots = {s: sorted(r.slot for r in found if r.shard == s) for s in range(4)}
     assert sorted(map(len, slots.values())) == [2, 2, 2, 3]
     assert all(v == list(range(len(v))) for v in slots.values())
+
+
+def test_texts_with_common_lines_come_to_one_shard(spark, tmp_path):
+    """Invented texts: forty subjects with a line of their own, each in five pairs of texts that share another line."""
+    line = lambda *words: " ".join(map(str, words)) + " in a line that is long enough to count"
+    rows = [(k, f"{line('subject', k % 40)}\n{line('pair', k % 200)}\n{k}") for k in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    placed = queries.document_shards(spark, str(tmp_path)).collect()
+    held = Counter((r.doc_id % 40, r.shard) for r in placed)
+    most = sum(max(n for (subject, _), n in held.items() if subject == s) for s in range(40))
+    assert set(Counter(r.shard for r in placed).values()) == {25} and most > 240
