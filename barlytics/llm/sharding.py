@@ -29,6 +29,8 @@ from barlytics.llm.text import in_order, saved, stored
 LEAST_GAIN = 0.02
 # Units that share a key are dealt over tasks in parts of this size.
 PART = 10_000
+# A table up to this many rows is sent to every task of a round instead of being shuffled.
+SMALL = 100_000
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def shared_keys(links: DataFrame) -> DataFrame:
     """The links whose key more than one row has: doc_id, key, its ``rows`` and those ``sharing`` the key."""
     links = saved(links.where("doc_id is not null").groupBy("doc_id", "key").agg(F.count("*").alias("rows")))
     shared = links.groupBy("key").agg(F.sum("rows").alias("sharing")).where("sharing > 1")
-    return links.join(shared, "key").select("doc_id", "key", "rows", "sharing")
+    return stored(links.join(shared, "key").select("doc_id", "key", "rows", "sharing"))
 
 
 def looked_up(values: Sequence[float], place: Column) -> Column:
@@ -68,47 +70,53 @@ def first_units(links: DataFrame, shards: int, full: int) -> DataFrame:
 
 
 def propagate(links: DataFrame, shards: int, full: int) -> DataFrame:
-    """A unit and a shard for every linked document; a shard takes about its part of all linked rows."""
-    docs = saved(first_units(links, shards, full))
+    """A unit and a shard for every linked document; a shard takes about its part of all linked rows.
+
+    There may be many rounds, so each one writes a single table in few files: what every
+    unit wishes. Who moves follows from that table and a few sums, without another join.
+    """
+    docs = stored(first_units(links, shards, full))
     # How many rows of a unit have a key; keys within a single unit move with it anyway.
     held = links.join(docs, "doc_id").groupBy("unit", "key").agg(F.sum("rows").alias("rows"), F.first("sharing").alias("sharing"))
-    held = saved(held.where("rows < sharing").withColumn("part", F.pmod(F.xxhash64("unit"), F.ceil(F.col("sharing") / PART))))
+    held = stored(held.where("rows < sharing").withColumn("part", F.pmod(F.xxhash64("unit"), F.ceil(F.col("sharing") / PART))))
+    own = held.groupBy("unit").agg(F.sum(F.col("rows") * F.col("rows")).alias("own"))
     sizes = links.groupBy("doc_id").agg(F.max("rows").alias("rows")).join(docs, "doc_id").groupBy("unit")
-    units = stored(sizes.agg(F.sum("rows").alias("size"), F.first("shard").alias("shard")))
+    units = stored(sizes.agg(F.sum("rows").alias("size"), F.first("shard").alias("shard")).join(own, "unit", "left"))
     docs = docs.drop("shard")
-    if held.isEmpty():
-        return docs.join(units.drop("size"), "unit")
-    limit = 1.05 * units.agg(F.sum("size")).first()[0] / shards
-    gained, together, turn = [], None, 0
+    n_held, n_units = held.count(), units.count()
+    if not n_held:
+        return docs.join(units.select("unit", "shard"), "unit")
+    met = held.drop("sharing") if n_held > SMALL else F.broadcast(held.drop("sharing"))
+    limit, gained, together, turn = None, [], None, 0
     while True:
-        votes = held.join(units, "unit").groupBy("key", "shard").agg(F.sum("rows").alias("votes"), F.first("sharing").alias("sharing"))
-        ballots = votes.groupBy("key").agg(F.collect_list(F.struct("shard", "votes")).alias("ballot"), F.first("sharing").alias("sharing"))
+        places = units.select("unit", "shard")
+        votes = held.join(places if n_units > SMALL else F.broadcast(places), "unit").groupBy("key", "shard").agg(
+            F.sum("rows").alias("votes"), F.first("sharing").alias("sharing"))
         parts = F.explode(F.sequence(F.lit(0), F.ceil(F.col("sharing") / PART) - 1))
         # At most one entry per shard, key and part, however many units share the key.
-        heard = held.drop("sharing").join(ballots.select("key", "ballot", parts.alias("part")), ["key", "part"])
-        heard = heard.select("unit", "rows", F.inline("ballot")).groupBy("unit", "shard").agg(F.sum(F.col("rows") * F.col("votes")).alias("votes"))
-        own = held.groupBy("unit").agg(F.sum(F.col("rows") * F.col("rows")).alias("own"))
+        heard = votes.select("key", "shard", "votes", parts.alias("part")).join(met, ["key", "part"])
+        heard = heard.groupBy("unit", "shard").agg(F.sum(F.col("rows") * F.col("votes")).alias("votes"))
         loads = {r["shard"]: r["size"] for r in units.groupBy("shard").agg(F.sum("size").alias("size")).collect()}
+        limit = limit or 1.05 * sum(loads.values()) / shards
         room = [limit - loads.get(s, 0) for s in range(shards)]
-        here = units.withColumnRenamed("shard", "old").join(own, "unit").join(heard, "unit")
+        here = units.withColumnRenamed("shard", "old").join(heard, "unit", "left")
         stay = F.max(F.when(F.col("shard") == F.col("old"), F.col("votes") - F.col("own"))).alias("stay")
         # Neighbours would swap places for ever, so one round moves up and the next one down.
         ahead = F.col("shard") > F.col("old") if turn % 2 else F.col("shard") < F.col("old")
         open_to = ahead & (looked_up(room, F.col("shard")) >= F.col("size"))
         wish = F.max(F.when(open_to, F.struct("votes", "shard"))).alias("wish")
-        wishes = saved(here.groupBy("unit", "old", "size").agg(stay, wish))
+        wishes = stored(here.groupBy("unit", "old", "size", "own").agg(stay, wish).coalesce(1 + n_units // PART))
         moving = F.col("wish.votes") > F.col("stay")
         totals = wishes.groupBy(F.when(moving, F.col("wish.shard")).alias("new")).agg(F.sum("size").alias("size"), F.sum("stay").alias("stay")).collect()
-        now = sum(r["stay"] for r in totals)
+        now = sum(r["stay"] or 0 for r in totals)
         gained.append(now - together if together is not None else now + 1)
         together, turn = now, turn + 1
         if turn > 2 and sum(gained[-2:]) <= LEAST_GAIN * together:
-            return docs.join(units.drop("size"), "unit")
+            return docs.join(units.select("unit", "shard"), "unit")
         wanted = {r["new"]: r["size"] for r in totals}
         accepted = [max(0.0, room[s]) / wanted.get(s, 1) for s in range(shards)]
-        moves = wishes.where(moving).select("unit", F.col("wish.shard").alias("new")).where(
-            chance("unit", F.lit(turn)) < looked_up(accepted, F.col("new")))
-        units = stored(units.join(moves, "unit", "left").select("unit", "size", F.coalesce("new", "shard").alias("shard")))
+        moves = moving & (chance("unit", F.lit(turn)) < looked_up(accepted, F.col("wish.shard")))
+        units = wishes.select("unit", "size", "own", F.when(moves, F.col("wish.shard")).otherwise(F.col("old")).alias("shard"))
 
 
 def line(loads: list[int], free: int, total: int) -> tuple[list[int], list[int], list[int]]:

@@ -317,3 +317,23 @@ def test_texts_with_common_lines_come_to_one_shard(spark, tmp_path):
     held = Counter((r.doc_id % 40, r.shard) for r in placed)
     most = sum(max(n for (subject, _), n in held.items() if subject == s) for s in range(40))
     assert set(Counter(r.shard for r in placed).values()) == {25} and most > 240
+
+
+def test_rounds_of_moves_between_shards_run_few_tasks(spark):
+    ids = spark.range(80).withColumnRenamed("id", "doc_id")
+    links = ids.withColumn("key", F.explode(F.array(F.col("doc_id") % 20, 1000 + F.col("doc_id") % 10)))
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    spark.sparkContext.setJobGroup("moves", "moves between shards")
+    try:
+        placed = sharding.propagate(sharding.shared_keys(links), 2, 40).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("moves") for s in tracker.getJobInfo(job).stageIds}
+    # The shuffle files of every task stay on disk while the rounds go on.
+    assert len(placed) == 80 and sum(i.numCompletedTasks for s in stages if (i := tracker.getStageInfo(s))) < 650
